@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from txrisk.operators.slicing import SLICE, Slicing
 from txrisk.session import persisted, ship_with_tasks
@@ -87,9 +88,11 @@ def _sweep(events: DataFrame, key: str, part: str, measures: Sequence[str], shar
     """Add to each question the changes of its key and part. Many groups share a shard and one call."""
     ship_with_tasks(__name__)
     sharded = events.withColumn("_shard", F.pmod(F.xxhash64(key, part), shards))
+    # Timestamps reach the function labelled with the session's zone, but have to leave it labelled as UTC.
+    result_schema = to_arrow_schema(sharded.schema)
 
     def answer(shard: pa.Table) -> pa.Table:
-        return _answer_questions(shard, key, part, measures)
+        return _answer_questions(shard, key, part, measures).cast(result_schema)
 
     return sharded.groupBy("_shard").applyInArrow(answer, sharded.schema).drop("_shard")
 

@@ -4,6 +4,8 @@ Sums of doubles depend on the order of the rows, so they change with the partiti
 or a rule over by a cent. Amounts are therefore taken to whole cents first and added as decimals.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from txrisk.functions.columns import ColumnOrName, as_column, is_finite, quotien
 # 18 digits is the widest decimal that Spark stores in a machine word; sums widen by themselves.
 CENTS_TYPE = "decimal(18,0)"
 TOTAL_CENTS_TYPE = "decimal(38,0)"
-_MAX_CENTS = 10**18 - 1
+_MAX_CENTS = math.nextafter(1e18, 0)
 
 
 @reusable
@@ -21,8 +23,9 @@ def to_cents(amount: ColumnOrName) -> Column:
 
     An amount beyond 10^16 dollars counts as that much, so that one absurd message cannot stop a job.
     """
-    magnitude = F.least(F.floor(F.least(F.abs(amount) * 100 + 0.5, F.lit(1e18))), F.lit(_MAX_CENTS))
-    return F.when(is_finite(amount), (magnitude * F.signum(amount).try_cast("bigint")).cast(CENTS_TYPE))
+    half_further_out = as_column(amount) * 100 + F.signum(amount) * 0.5
+    bounded = F.greatest(F.least(half_further_out, F.lit(_MAX_CENTS)), F.lit(-_MAX_CENTS))
+    return F.when(is_finite(amount), bounded.cast("bigint").cast(CENTS_TYPE))
 
 
 def to_dollars(cents: ColumnOrName) -> Column:

@@ -2,15 +2,14 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.money import exact_total
 from txrisk.functions.times import parse_event_time
-from txrisk.operators.cleaning import validate_messages
+from txrisk.operators.cleaning import REJECT_REASONS, validate_messages
 from txrisk.operators.messages import decode_transactions, encode_transactions
 from txrisk.schemas import TABLES, TRANSACTION_FIELDS
-from txrisk.session import persisted
 from txrisk.sources.commits import CommittedTable, KeyedTable
 from txrisk.sources.tables import replace_table, write_partitions
 from txrisk.sources.topics import Topic
@@ -29,14 +28,23 @@ def publish_transactions(transactions: DataFrame, topic: Topic) -> None:
     topic.publish(encode_transactions(transactions))
 
 
-def clean_messages(messages: DataFrame, valid_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
-    """Store the valid transactions, and the others with their reason and original payload. Returns both."""
-    with persisted(validate_messages(messages)) as checked:
-        valid = checked.where("reject_reason IS NULL").drop("reject_reason", "payload")
-        stored = replace_table(valid, valid_path), replace_table(checked.dropna(subset="reject_reason"), quarantine_path)
-        counts = checked.groupBy(F.coalesce("reject_reason", F.lit("valid"))).count().collect()
-    log.info("Messages by outcome: %s", dict(sorted(counts)))
-    return stored
+def clean_messages(messages: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Store the valid transactions, and the others with their reason and original payload. Returns both.
+
+    They go to the folders ``outcome=valid`` and ``outcome=quarantine`` under ``path``. One pass parses each
+    message once, writes both and counts the reasons.
+    """
+    tally = Observation()
+    counts = (F.count_if(F.col("reject_reason") == reason).alias(reason) for reason in REJECT_REASONS)
+    checked = (
+        validate_messages(messages)
+        .withColumn("outcome", F.expr("if(reject_reason IS NULL, 'valid', 'quarantine')"))
+        .observe(tally, F.count_if(F.isnull("reject_reason")).alias("valid"), *counts)
+    )
+    stored = replace_table(checked, path, partition_by=["outcome"])
+    log.info("Messages by outcome: %s", tally.get)
+    valid = stored.where("outcome = 'valid'").drop("outcome", "reject_reason", "payload")
+    return valid, stored.where("outcome = 'quarantine'").drop("outcome")
 
 
 def mergeable_archive(spark: SparkSession, path: str) -> KeyedTable:

@@ -85,7 +85,11 @@ def validate_out_of_time(
 
 
 def retrain_and_promote(
-    labelled: DataFrame, registry: ModelRegistry, runs: RunTable, settings: Boosting = Boosting()
+    labelled: DataFrame,
+    registry: ModelRegistry,
+    runs: RunTable,
+    settings: Boosting = Boosting(),
+    inputs: Sequence[str] = MODEL_INPUTS,
 ) -> DataFrame:
     """Save a challenger, and let it go live only if its held-out PR-AUC beats that of the live model.
 
@@ -94,7 +98,7 @@ def retrain_and_promote(
     champion = registry.load()
     weight = fraud_weight(labelled)
     divided = stratified_split(labelled, seed=settings.random_state)
-    fitted = train_classifier(divided.where("split = 'train'"), weight, settings, champion.inputs)
+    fitted = train_classifier(divided.where("split = 'train'"), weight, settings, inputs)
     challenger = registry.save(fitted, live=False)
 
     scores = {"champion_probability": champion.probability(), "challenger_probability": challenger.probability()}

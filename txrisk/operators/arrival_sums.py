@@ -68,16 +68,17 @@ def _add_earlier_slices(events: DataFrame, key: str, measures: Sequence[str], sh
 
 def _chunk_openings(events: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
     """For each arrival chunk, one change per time slice that sums up all earlier chunks."""
-    whole_key = Window.partitionBy(key)
     along_chunks = Window.partitionBy(key, "_second").orderBy("_chunk")
     chunk = F.col("_chunk")
     grid = events.groupBy(key, "_second", "_chunk").agg(*(F.sum(name).alias(name) for name in measures))
-    running = grid.select(
+    # Only hot keys are here, so there are no more of them than cuts.
+    extents = grid.groupBy(key).agg(F.min(F.when(chunk >= 0, chunk)).alias("_first"), F.max(chunk).alias("_last"))
+    running = grid.join(F.broadcast(extents), key).select(
         key,
         "_second",
         *(F.sum(name).over(along_chunks).alias(name) for name in measures),
-        F.greatest(chunk + 1, F.min(F.when(chunk >= 0, chunk)).over(whole_key)).alias("_from"),
-        F.coalesce(F.lead(chunk).over(along_chunks), F.max(chunk).over(whole_key)).alias("_until"),
+        F.greatest(chunk + 1, "_first").alias("_from"),
+        F.coalesce(F.lead(chunk).over(along_chunks), "_last").alias("_until"),
     )
     return running.where("_from <= _until").selectExpr(
         key, "_second", f"{LONG_AGO} AS _arrival", "0L AS tx_id", *measures, "explode(sequence(_from, _until)) AS _chunk"

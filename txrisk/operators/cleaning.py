@@ -9,6 +9,9 @@ from txrisk.functions.times import parse_event_time
 from txrisk.operators.messages import with_record
 from txrisk.schemas import TRANSACTION
 
+# Why a message can be rejected, in the order in which that is checked.
+REJECT_REASONS = ("corrupt_json", "bad_time", "no_user", "bad_amount")
+
 
 def with_event_time(transactions: DataFrame) -> DataFrame:
     """Add ``tx_timestamp``, null where the ``timestamp`` text is unreadable."""

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.columns import ColumnOrName, finite_or_null, holds, is_finite
+from txrisk.functions.columns import ColumnOrName, computed_once, finite_or_null, holds, is_finite
 from txrisk.functions.formats import round_metric
 from txrisk.functions.money import rounded_mean, to_cents, to_dollars
 from txrisk.functions.times import DAY, HOUR, THIRTY_DAYS, WEEK, epoch_seconds
@@ -35,14 +35,21 @@ def _spend(span: int) -> Sum:
     return Sum("_cents", span)
 
 
+def _mean(name: str) -> Column:
+    """The mean of ``_total`` over ``_payments``. Copied into a rule's filter, it would outgrow the JIT compiler."""
+    return computed_once(rounded_mean("_total", "_payments")).alias(name)
+
+
 def _with_second(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_second", F.coalesce(epoch_seconds("tx_timestamp"), F.lit(_NO_TIME)))
 
 
-def _per_user(rows: DataFrame, measures: Mapping[str, Sum | Distinct], *features: ColumnOrName) -> DataFrame:
-    """The rows plus ``features``, which are expressions over the user's trailing ``measures``."""
+def _measured(
+    rows: DataFrame, measures: Mapping[str, Sum | Distinct], *features: ColumnOrName, per: str = "user_id"
+) -> DataFrame:
+    """The rows plus ``features``, which are expressions over the trailing ``measures`` of the row's user."""
     weights = {"_cents": to_cents("amount"), "_counted": is_finite("amount").cast("int")}
-    measured = trailing(_with_second(rows).withColumns(weights), ["user_id"], "_second", measures, "tx_id")
+    measured = trailing(_with_second(rows).withColumns(weights), [per], "_second", measures, "tx_id")
     return measured.select(*rows.columns, *features)
 
 
@@ -53,20 +60,19 @@ def _with_previous_payment(featured: DataFrame, rows: DataFrame, column: str) ->
 
 def trailing_count(rows: DataFrame, seconds: int = HOUR, name: str = "user_tx_count_1h") -> DataFrame:
     """Add the number of the user's amounts in the trailing frame."""
-    return _per_user(rows, {name: _count(seconds)}, name)
+    return _measured(rows, {name: _count(seconds)}, name)
 
 
 def trailing_average(rows: DataFrame, seconds: int = THIRTY_DAYS, name: str = "user_avg_amount_30d") -> DataFrame:
     """Add the user's mean amount in the trailing frame, to the cent; null without amounts."""
     measures = {"_total": _spend(seconds), "_payments": _count(seconds)}
-    return _per_user(rows, measures, rounded_mean("_total", "_payments").alias(name))
+    return _measured(rows, measures, _mean(name))
 
 
 def trailing_features(rows: DataFrame) -> DataFrame:
     """Add the two features that rules and models read: ``user_tx_count_1h`` and ``user_avg_amount_30d``."""
     measures = {"user_tx_count_1h": _count(HOUR), "_total": _spend(THIRTY_DAYS), "_payments": _count(THIRTY_DAYS)}
-    mean = rounded_mean("_total", "_payments").alias("user_avg_amount_30d")
-    return _per_user(rows, measures, "user_tx_count_1h", mean)
+    return _measured(rows, measures, "user_tx_count_1h", _mean("user_avg_amount_30d"))
 
 
 def trailing_horizons(rows: DataFrame, horizons: Mapping[str, int] = HORIZONS) -> DataFrame:
@@ -74,12 +80,12 @@ def trailing_horizons(rows: DataFrame, horizons: Mapping[str, int] = HORIZONS) -
     counts = {f"count_{label}": _count(span) for label, span in horizons.items()}
     totals = {f"_total_{label}": _spend(span) for label, span in horizons.items()}
     means = (rounded_mean(f"_total_{label}", f"count_{label}").alias(f"avg_{label}") for label in horizons)
-    return _per_user(rows, counts | totals, *counts, *means)
+    return _measured(rows, counts | totals, *counts, *means)
 
 
 def user_velocity(rows: DataFrame, seconds: int = HOUR, name: str = "user_spend_1h") -> DataFrame:
     """Add the user's trailing spend, and ``seconds_since_previous`` in the order of time, then ``tx_id``."""
-    spending = _per_user(rows, {"_total": _spend(seconds)}, to_dollars("_total").alias(name))
+    spending = _measured(rows, {"_total": _spend(seconds)}, to_dollars("_total").alias(name))
     pause = F.col("_second") - F.col("previous._second")
     paced = _with_previous_payment(spending, rows, "_second")
     return paced.select(*spending.columns, pause.alias("seconds_since_previous"))
@@ -87,7 +93,7 @@ def user_velocity(rows: DataFrame, seconds: int = HOUR, name: str = "user_spend_
 
 def merchant_diversity(rows: DataFrame, seconds: int = DAY, name: str = "distinct_merchants_24h") -> DataFrame:
     """Add the exact number of distinct merchants in the trailing frame. No set of merchants is ever held."""
-    return _per_user(rows, {name: Distinct("merchant", seconds)}, name)
+    return _measured(rows, {name: Distinct("merchant", seconds)}, name)
 
 
 def geographic_variance(rows: DataFrame, seconds: int = DAY, name: str = "distinct_locations_24h") -> DataFrame:
@@ -95,7 +101,7 @@ def geographic_variance(rows: DataFrame, seconds: int = DAY, name: str = "distin
 
     Locations are names without coordinates, so variance is measured by variety and change, not distance.
     """
-    located = _per_user(rows, {name: Distinct("location", seconds)}, name)
+    located = _measured(rows, {name: Distinct("location", seconds)}, name)
     before = F.col("previous.location")
     return _with_previous_payment(located, rows, "location").select(
         *located.columns,
@@ -114,17 +120,31 @@ def behaviour_features(rows: DataFrame) -> DataFrame:
         "distinct_merchants_24h": Distinct("merchant", DAY),
         "distinct_locations_24h": Distinct("location", DAY),
     }
-    return _per_user(
+    return _measured(
         rows,
         measures,
         "user_tx_count_1h",
-        rounded_mean("_total", "_payments").alias("user_avg_amount_30d"),
+        _mean("user_avg_amount_30d"),
         to_dollars("_hour_total").alias("user_spend_1h"),
         "distinct_merchants_24h",
         "distinct_locations_24h",
     )
 
 
+def merchant_activity(rows: DataFrame) -> DataFrame:
+    """Add the same view from the other side: the merchant's payments and takings in an hour, and payers in a day.
+
+    Stolen cards are often tried out at one merchant, which no single user's history shows.
+    """
+    measures = {
+        "merchant_tx_count_1h": _count(HOUR),
+        "_total": _spend(HOUR),
+        "merchant_users_24h": Distinct("user_id", DAY),
+    }
+    takings = to_dollars("_total").alias("merchant_amount_1h")
+    return _measured(rows, measures, "merchant_tx_count_1h", takings, "merchant_users_24h", per="merchant")
+
+
 def proxy_average(amount: ColumnOrName, factor: float = PROXY_AVERAGE_FACTOR) -> Column:
     """The placeholder for the 30-day mean: a fixed share of the amount itself, to two decimals."""
     return round_metric(finite_or_null(amount) * factor, 2)

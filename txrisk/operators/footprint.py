@@ -62,3 +62,9 @@ class Footprint:
         user = F.xxhash64("user_id").alias("_user")
         spans = self._batch.groupBy(user).agg(*span)
         return rows.select("*", user).join(F.broadcast(spans), "_user").drop("_user")
+
+
+def not_stored(batch: DataFrame, table: DataFrame) -> DataFrame:
+    """The rows of a cached batch whose ``tx_id`` the table lacks. Parquet skips all ids outside the batch's range."""
+    lowest, highest = batch.agg(F.min("tx_id"), F.max("tx_id")).first()
+    return batch.join(table.where(F.col("tx_id").between(lowest, highest)), "tx_id", "left_anti")

@@ -1,10 +1,10 @@
 """Leads for analysts: an alert's background, the transaction behind it, and users that alerts tie together."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.money import rounded_mean, to_cents
-from txrisk.functions.times import HOUR, MICROS, MINUTE, THIRTY_DAYS, epoch_seconds, period_number
+from txrisk.functions.times import HOUR, MICROS, MINUTE, THIRTY_DAYS, epoch_seconds, period_number, utc_date
 from txrisk.operators.cleaning import with_event_time
 from txrisk.operators.components import connected_components
 from txrisk.operators.ordered import running
@@ -107,9 +107,37 @@ def linked_alert_groups(alerts: DataFrame, span: int = 10 * MINUTE) -> DataFrame
         F.min("user_id").alias("hub"), F.min("second").alias("first"), F.max("second").alias("last")
     )
     within = visits.join(slots, [*place, "slot"]).select("hub", "user_id")
-    previous = F.lag(F.struct("hub", "last")).over(Window.partitionBy(*place).orderBy("slot"))
-    across = slots.withColumn("previous", previous).where(f"first - previous.last <= {span}")
+    before = slots.selectExpr(*place, "slot + 1 AS slot", "struct(hub, last) AS previous")
+    across = slots.join(before, [*place, "slot"]).where(f"first - previous.last <= {span}")
 
     members = connected_components(within.union(across.select("hub", "previous.hub")))
     sizes = members.groupBy("component").agg(F.count("*").alias("group_size"))
     return members.join(sizes, "component").selectExpr("node AS user_id", "component AS group_id", "group_size")
+
+
+def common_purchase_points(alerts: DataFrame, valid: DataFrame, days: int = 7) -> DataFrame:
+    """Per merchant, its customers and those whose first alert came in the ``days`` days after a payment there.
+
+    Cards that are copied at one merchant are misused soon afterwards. ``z_score`` tells by how many standard
+    errors the merchant lies above the share of such customers over all merchants.
+    """
+    first_alerts = alerts.dropna(subset="user_id").groupBy("user_id").agg(utc_date(F.min("arrival_ts")).alias("alerted"))
+    days_before = first_alerts.selectExpr("*", f"explode(sequence(1, {days})) AS gap").withColumn(
+        "day", F.date_sub("alerted", "gap")
+    )
+    visits = valid.dropna(subset="merchant").select("merchant", "user_id", utc_date("tx_timestamp").alias("day"))
+    merchants = materialize(
+        visits.distinct()
+        .join(days_before, ["user_id", "day"], "left")
+        .groupBy("merchant", "user_id")
+        .agg(F.max("alerted").alias("alerted"))
+        .groupBy("merchant")
+        .agg(F.count("*").alias("customers"), F.count("alerted").alias("alerted_customers")),
+        "purchase-points",
+    )
+    usual_share = merchants.select(F.try_divide(F.sum("alerted_customers"), F.sum("customers"))).scalar()
+    return merchants.withColumn("expected_customers", F.col("customers") * usual_share).selectExpr(
+        "*",
+        "try_divide(alerted_customers - expected_customers, "
+        "sqrt(expected_customers * (1 - expected_customers / customers))) AS z_score",
+    )

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.columns import ColumnOrName, share
-from txrisk.functions.money import to_cents, total_dollars
+from txrisk.functions.money import exact_total, to_cents, total_dollars
 from txrisk.functions.risk import ALERT_THRESHOLD, is_probability
+from txrisk.functions.times import utc_date
 from txrisk.schemas import LABEL, PROBABILITY
 
 
@@ -118,6 +119,32 @@ def threshold_sweep(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def review_queue_quality(scored: DataFrame, capacity: int = 100) -> DataFrame:
+    """Per version and arrival day, what analysts would find who can check only the ``capacity`` highest scores.
+
+    Equal scores go by ``tx_id``. Spark applies a rank limit of up to 1,000 in every task before the shuffle, so
+    a busy day sends only its leaders to the window.
+    """
+    keys, fraud = ["model_version", "arrival_day"], F.col(LABEL) == 1
+    daily = scored.withColumn("arrival_day", utc_date("arrival_ts"))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(PROBABILITY), "tx_id"))
+    queues = (
+        daily.withColumn("place", place)
+        .where(F.col("place") <= capacity)
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("queued"),
+            F.count_if(fraud).alias("frauds_queued"),
+            exact_total(F.when(fraud, F.col("amount"))).alias("caught_amount"),
+            F.min(PROBABILITY).alias("lowest_queued_score"),
+        )
+    )
+    days = daily.groupBy(*keys).agg(F.count("*").alias("row_count"), F.count_if(fraud).alias("frauds"))
+    return days.join(queues, keys).withColumns(
+        {"precision": share("frauds_queued", "queued"), "recall": share("frauds_queued", "frauds")}
+    )
+
+
 def compare_versions(log: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """For each older and newer version, how their decisions differ on the transactions that both scored.
 

@@ -125,13 +125,15 @@ def _frame_totals(events: DataFrame, group: Sequence[str], time: str, flows: Map
 
     def total(weight: str, delay: int) -> str:
         counted = f"if(_role IN ({_OWN}, {delay}), {weight}, NULL)"
-        return f"coalesce(sum({counted}) {_growing_frame(group, time, delay)}, 0)"
+        return f"coalesce(sum({counted}) {_growing_frame(['_hash', *group], time, delay)}, 0)"
 
     in_frame = {
         name: F.expr(f"{total(flow.enters, 0)} - {total(flow.leaves, flow.delay)}") for name, flow in flows.items()
     }
-    # Shuffling first keeps the window's masked copies of the weights out of the shuffle.
-    return events.repartition(*group).withColumns(in_frame).where("_wanted")
+    # Shuffling first keeps the window's masked copies of the weights out of the shuffle. The hash leads the
+    # sort because Spark compares only the first eight bytes of a key quickly, and ids tend to share those.
+    grouped = events.repartition(*group).withColumn("_hash", F.xxhash64(*group))
+    return grouped.withColumns(in_frame).where("_wanted")
 
 
 def _sliced_totals(events: DataFrame, slicing: Slicing, flows: Mapping[str, _Flow], row_id: str) -> DataFrame:

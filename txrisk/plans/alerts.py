@@ -91,3 +91,9 @@ def alert_history_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_alert_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of users whose alerts fall at the same merchant and place within minutes: leads on organised fraud."""
     return investigation.linked_alert_groups(captured_alerts(spark, data_dir))
+
+
+def common_purchase_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants by how often their customers raise a first alert in the following week: where cards may leak."""
+    valid = valid_payments(spark, data_dir, "merchant")
+    return investigation.common_purchase_points(captured_alerts(spark, data_dir), valid)

@@ -96,3 +96,15 @@ LINKED_ALERT_GROUPS = f"""
             SELECT partner, origin FROM reached JOIN links USING (user_id) WHERE origin < partner)
     SELECT user_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size
     FROM (SELECT user_id, min(origin) AS group_id FROM reached GROUP BY user_id)"""
+
+COMMON_PURCHASE_POINTS = f"""
+    WITH first_alerts AS (SELECT user_id, CAST(min(arrival_ts) AS DATE) AS alerted FROM {ALERTS} GROUP BY ALL),
+    merchants AS (
+        SELECT merchant, count(DISTINCT user_id) AS customers,
+               count(DISTINCT user_id) FILTER (alerted - CAST(tx_timestamp AS DATE) BETWEEN 1 AND 7) AS alerted_customers
+        FROM {valid(ARCHIVE)} LEFT JOIN first_alerts USING (user_id)
+        WHERE merchant IS NOT NULL
+        GROUP BY ALL)
+    SELECT merchant, customers, alerted_customers, customers * p AS expected_customers,
+           (alerted_customers - customers * p) / nullif(sqrt(customers * p * (1 - p)), 0) AS z_score
+    FROM (SELECT *, sum(alerted_customers) OVER () / sum(customers) OVER () AS p FROM merchants)"""

@@ -74,6 +74,11 @@ def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.threshold_sweep(_usable(spark, data_dir), _PER_VERSION)
 
 
+def review_queue_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per version and day, the fraud that analysts would find among the 100 highest scores."""
+    return scores.review_queue_quality(_usable(spark, data_dir))
+
+
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stated probabilities against observed fraud rates, per version and tenth of the score range."""
     return calibration.calibration_table(_usable(spark, data_dir))

@@ -93,6 +93,18 @@ ALERT_THRESHOLD_SWEEP = f"""
           FROM (SELECT *, unnest(range(100)) AS pct FROM {USABLE_SCORES}))
     GROUP BY model_version, pct"""
 
+REVIEW_QUEUE_QUALITY = f"""
+    SELECT model_version, arrival_day, count(*) AS row_count, count(*) FILTER (fraud) AS frauds,
+           count(*) FILTER (in_queue) AS queued, count(*) FILTER (in_queue AND fraud) AS frauds_queued,
+           {dollars(f"sum({cents('amount')}) FILTER (in_queue AND fraud)")} AS caught_amount,
+           min(fraud_probability) FILTER (in_queue) AS lowest_queued_score,
+           {share("frauds_queued", "queued")} AS "precision", {share("frauds_queued", "frauds")} AS recall
+    FROM (SELECT *, CAST(arrival_ts AS DATE) AS arrival_day, is_fraudulent_claim = 1 AS fraud,
+                 row_number() OVER (PARTITION BY model_version, arrival_day ORDER BY fraud_probability DESC, tx_id)
+                     <= 100 AS in_queue
+          FROM {USABLE_SCORES})
+    GROUP BY model_version, arrival_day"""
+
 CALIBRATION_TABLE = f"""
     SELECT model_version, {_BIN} AS score_bin, count(*) AS row_count, count(*) FILTER (is_fraudulent_claim = 1) AS positives,
            avg(fraud_probability) AS mean_probability, avg(is_fraudulent_claim) AS fraud_rate,

@@ -63,6 +63,16 @@ def geographic_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.geographic_variance(valid_payments(spark, data_dir, "location")).drop("amount")
 
 
+def merchant_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction with how busy its merchant was: payments and takings in the hour, and payers in the day."""
+    return features.merchant_activity(valid_payments(spark, data_dir, "merchant").dropna(subset="merchant"))
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's trailing features from only what had arrived by then: training inputs without hindsight."""
+    return jobs.build_point_in_time_table(open_table(spark, data_dir, "tx_archive"), fresh_folder(spark, "features"))
+
+
 def behaviour_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of all five behavioural features. Invalid rows go to a quarantine."""
     folder, archive = fresh_folder(spark, "behaviour"), open_table(spark, data_dir, "tx_archive")

@@ -7,6 +7,7 @@ from txrisk.plans.shared_sql import (
     TRANSACTION_FIELDS,
     dollars,
     featured,
+    featured_on_arrival,
     flagged,
     frame,
     mean_cents,
@@ -64,6 +65,17 @@ GEOGRAPHIC_VARIANCE = f"""
            coalesce(location <> lag(location) {_IN_ORDER}, false) AS location_changed
     FROM {_VALID}"""
 
+MERCHANT_ACTIVITY = f"""
+    SELECT tx_id, user_id, tx_timestamp, amount, merchant, count(*) {frame(3600, "merchant")} AS merchant_tx_count_1h,
+           {dollars(f"sum(cents) {frame(3600, 'merchant')}")} AS merchant_amount_1h,
+           count(DISTINCT user_id) {frame(86_400, "merchant")} AS merchant_users_24h
+    FROM {_VALID}
+    WHERE merchant IS NOT NULL"""
+
+POINT_IN_TIME_FEATURES = f"""
+    SELECT tx_id, user_id, tx_timestamp, amount, user_tx_count_1h, user_avg_amount_30d
+    FROM {featured_on_arrival(_VALID)}"""
+
 BEHAVIOUR_FEATURE_TABLE = f"""
     SELECT tx_id, user_id, tx_timestamp, amount, user_tx_count_1h, user_avg_amount_30d,
            {dollars(f"sum(cents) {frame(3600)}")} AS user_spend_1h,

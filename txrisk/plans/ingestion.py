@@ -49,7 +49,7 @@ def resume_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message from the valid table or the quarantine, with the reason why it was rejected, if it was."""
     folder, messages = fresh_folder(spark, "cleaning"), captured_messages(spark, data_dir, "tx_messages")
-    valid, rejected = archive.clean_messages(messages, f"{folder}/valid", f"{folder}/quarantine")
+    valid, rejected = archive.clean_messages(messages, folder)
     return valid.unionByName(rejected, allowMissingColumns=True).select("tx_id", *TRANSACTION_FIELDS, "reject_reason")
 
 

@@ -8,6 +8,8 @@ from txrisk.jobs import scoring as jobs
 from txrisk.jobs.system import run_system
 from txrisk.models import diagnostics
 from txrisk.models.boosting import Boosting
+from txrisk.models.ensemble import score
+from txrisk.models.explanations import typical_inputs, with_effects
 from txrisk.models.registry import ModelRegistry
 from txrisk.operators.features import trailing_features
 from txrisk.operators.messages import alert_payload, with_record
@@ -82,6 +84,14 @@ def rules_versus_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.rules_versus_model(trailing_features(valid_payments(spark, data_dir)), model)
 
 
+def explain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived transactions that the live model alerts on, with each input's part in the decision."""
+    model = ModelRegistry(spark, data_dir).load()
+    typical = typical_inputs(open_table(spark, data_dir, "training_rows"), model.inputs)
+    alerts = score(trailing_features(valid_payments(spark, data_dir)), model).where(risk.is_alert())
+    return with_effects(alerts, model, typical).drop("is_fraud")
+
+
 def logged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_replays(open_table(spark, data_dir, "score_log"))
 

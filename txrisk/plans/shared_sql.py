@@ -33,9 +33,9 @@ def share(part: str, whole: str) -> str:
     return f"coalesce(CAST({part} AS DOUBLE) / nullif({whole}, 0), 0)"
 
 
-def frame(seconds: int) -> str:
-    """The user's rows in the trailing frame."""
-    return f"OVER (PARTITION BY user_id ORDER BY t RANGE BETWEEN {seconds} PRECEDING AND CURRENT ROW)"
+def frame(seconds: int, key: str = "user_id") -> str:
+    """The rows of the same key in the trailing frame."""
+    return f"OVER (PARTITION BY {key} ORDER BY t RANGE BETWEEN {seconds} PRECEDING AND CURRENT ROW)"
 
 
 ARRIVAL = "make_timestamp(epoch_us(arrival_ts))"

@@ -27,9 +27,9 @@ def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return scan_table(spark, table_path(data_dir, name), TABLES[name])
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
+def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make the rows the whole content of a table, and return them as read back."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return scan_table(rows.sparkSession, path, rows.schema)
 
 

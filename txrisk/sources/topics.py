@@ -3,8 +3,8 @@
 Both transports deliver :data:`txrisk.schemas.MESSAGE`, so no job knows which one it is reading.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from typing import Literal, Protocol
 from urllib.parse import urlsplit
 
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from txrisk.schemas import MESSAGE
-from txrisk.session import persisted
+from txrisk.session import configured, persisted
 from txrisk.sources.commits import CommittedTable
 from txrisk.sources.files import FileSystem
 
@@ -127,7 +127,8 @@ class Subscription:
     """One job's place on a topic: where it starts, where it keeps its checkpoint and how it is triggered.
 
     With ``until_caught_up`` the job handles what is there and stops. Otherwise it runs on, with a batch
-    every ``interval``.
+    every ``interval``. ``settings`` are session settings for the job's queries alone. ``state_partitions``
+    sizes a stream with state, which adaptive execution cannot do and a checkpoint fixes for good.
     """
 
     topic: Topic
@@ -135,17 +136,19 @@ class Subscription:
     starting: Position = "latest"
     until_caught_up: bool = False
     interval: str = "0 seconds"
+    state_partitions: int | None = None
+    settings: Mapping[str, object] = field(default_factory=dict)
 
     def messages(self, spark: SparkSession) -> DataFrame:
         return self.topic.stream(spark, self.starting, self.checkpoint)
 
     def append_to(self, stream: DataFrame, path: str, branch: str = "main") -> StreamingQuery:
         """Append to Parquet exactly once. Spark's readers of the folder see finished batches only."""
-        return self._start(stream.writeStream.format("parquet").option("path", path), branch)
+        return self._start(stream, stream.writeStream.format("parquet").option("path", path), branch)
 
     def for_each_batch(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Call ``handle(batch, batch_id)`` for every micro-batch of a stateless stream, and again after a failure."""
-        return self._start(stream.writeStream.foreachBatch(handle), "main")
+        return self._start(stream, stream.writeStream.foreachBatch(handle))
 
     def for_each_update(self, stream: DataFrame, handle: BatchHandler, mode: str = "update") -> StreamingQuery:
         """Like :meth:`for_each_batch`, for a stream with state.
@@ -159,15 +162,18 @@ class Subscription:
                 batch.write.format("noop").mode("append").save()
                 handle(batch, batch_id)
 
-        return self._start(stream.writeStream.outputMode(mode).foreachBatch(computed_first), "main")
+        sizing = {"spark.sql.shuffle.partitions": self.state_partitions} if self.state_partitions else {}
+        with configured(stream.sparkSession, sizing):
+            return self._start(stream, stream.writeStream.outputMode(mode).foreachBatch(computed_first))
 
     def query_checkpoint(self, branch: str = "main") -> str:
         """Where Spark keeps the offsets and state of one of the job's queries."""
         return f"{self.checkpoint}/{branch}"
 
-    def _start(self, writer: DataStreamWriter, branch: str) -> StreamingQuery:
+    def _start(self, stream: DataFrame, writer: DataStreamWriter, branch: str = "main") -> StreamingQuery:
         trigger = {"availableNow": True} if self.until_caught_up else {"processingTime": self.interval}
-        return writer.option("checkpointLocation", self.query_checkpoint(branch)).trigger(**trigger).start()
+        with configured(stream.sparkSession, self.settings):
+            return writer.option("checkpointLocation", self.query_checkpoint(branch)).trigger(**trigger).start()
 
 
 def await_all(*queries: StreamingQuery) -> None:

@@ -89,7 +89,7 @@ class AlertMatcher:
         def match(batch: DataFrame, batch_id: int) -> None:
             with persisted(batch.unionByName(self._waiting.latest(before=batch_id))) as rows:
                 newest = rows.agg(F.max(F.when(is_alert, arrival)), F.max(F.when(~is_alert, arrival))).first()
-                if None in newest:
+                if any(moment is None for moment in newest):
                     self._waiting.snapshot(rows, batch_id)
                     return
                 # Each stream's newest row is never settled, so the waiting rows also remember both streams' progress.

@@ -14,6 +14,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from txrisk.models.ensemble import NODE_COLUMNS
 from txrisk.schemas import TABLES, TRANSACTION_FIELDS
 
 START = datetime(2025, 1, 1, tzinfo=UTC)
@@ -183,6 +184,5 @@ def _models() -> dict[str, list[dict]]:
             leaves = [0.11, -1.5, 0.21 * version, 2.0, 0.7 - tree_no]
             tree = [(*split, 0.0) for split in splits] + [("leaf", 0.0, -1, -1, -1, value) for value in leaves]
             for node_no, node in enumerate(tree):
-                names = ("feature", "threshold", "yes_node", "no_node", "missing_node", "leaf_value")
-                nodes.append({"model_version": version, "tree_no": tree_no, "node_no": node_no} | dict(zip(names, node)))
+                nodes.append(dict(zip(NODE_COLUMNS, (tree_no, node_no, *node)), model_version=version))
     return {"model_versions": versions, "model_nodes": nodes}

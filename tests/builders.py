@@ -33,8 +33,8 @@ def table_of(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFra
 
 def payment(tx_id: int, second: int, amount: float | None = 10.0, arrives: float | None = None, **fields) -> dict:
     """An archive row of user ``A`` that arrives the moment it happens, unless told otherwise."""
-    arrival = at(second if arrives is None else arrives)
-    return {"tx_id": tx_id, "timestamp": wire_time(second), "user_id": "A", "amount": amount, "arrival_ts": arrival} | fields
+    times = {"timestamp": wire_time(second), "arrival_ts": at(second if arrives is None else arrives)}
+    return {"tx_id": tx_id, "user_id": "A", "amount": amount} | times | fields
 
 
 class Feed:

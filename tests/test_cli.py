@@ -64,7 +64,8 @@ def test_a_failed_stage_stops_the_later_ones(spark, run, tmp_path, caplog):
     FolderTopic(f"{tmp_path}/topic").publish(spark.sql("SELECT 1L AS message_id, binary('{}') AS payload"))
     assert run("run-all --topic ~/topic --output ~/system") == 1
     assert "training table is empty" in caplog.text
-    assert {path.name for path in (tmp_path / "system").iterdir()} == {"checkpoints", "archive", "quarantine", "features"}
+    written = {path.name for path in (tmp_path / "system").iterdir()}
+    assert written == {"checkpoints", "archive", "quarantine", "features"}
 
 
 def test_scoring_without_a_model_says_so(run, caplog):

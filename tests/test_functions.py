@@ -55,7 +55,8 @@ def test_rounding_follows_the_binary_value(spark, numbers):
         (formats.format_percent, {0.962: "96.2%", 0.9: "90.0%", 0.63044: "63.04%", None: None}),
         (lambda x: formats.format_percent(x, pad=True), {0.962: "96.20%", 1.0: "100.00%"}),
         (formats.format_money, {177500.0: "$177,500.00", -3.1: "$-3.10", 0.0: "$0.00"}),
-        (risk.risk_level, {0.962: "HIGH", 0.9: "MEDIUM", 0.5: "LOW", 0.0: "LOW", 1.1: None, math.nan: None, None: None}),
+        (risk.risk_level, {0.962: "HIGH", 0.9: "MEDIUM", 0.5: "LOW", 0.0: "LOW"}),
+        (risk.risk_level, {1.1: None, math.nan: None, None: None}),
     ],
 )
 def test_display_text(spark, text_of, expected):

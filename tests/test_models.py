@@ -55,7 +55,8 @@ def test_a_missing_or_half_written_model_cannot_be_loaded(spark, model, tmp_path
 
 def test_importance_is_close_to_its_mean_over_all_shuffles(spark, model):
     kinds = [(5000.0, 1, 100.0, 1), (10.0, 1, 300.0, 0), (10.0, 5, None, 0), (None, 5, 100.0, 1)]
-    rows = literal_table(spark, [kind for kind in kinds for _ in range(2500)], f"{INPUTS}, {LABEL} int")
+    numbered = [(number, *kinds[number // 2500]) for number in range(10_000)]
+    rows = literal_table(spark, numbered, f"tx_id bigint, {INPUTS}, {LABEL} int")
 
     def loss(kind: tuple, **changed: float | None) -> float:
         return np.logaddexp(0, (1 - 2 * kind[-1]) * walked_margin(model, dict(zip(MODEL_INPUTS, kind)) | changed))

@@ -81,12 +81,13 @@ def test_starting_at_the_latest_skips_the_backlog_only_once(spark, tmp_path):
 
 
 def test_addresses_choose_the_transport():
-    assert topics.topic_at("kafka://one:9092,two:9092/payments", 5) == topics.KafkaTopic("one:9092,two:9092", "payments", 5)
+    assert topics.topic_at("kafka://a:9092,b:9092/payments", 5) == topics.KafkaTopic("a:9092,b:9092", "payments", 5)
     assert topics.topic_at("hdfs://lake/payments") == topics.FolderTopic("hdfs://lake/payments")
 
 
 def test_kafka_records_carry_the_id_in_a_header_or_fall_back_on_their_position(spark):
-    sent = topics.to_kafka_records(literal_table(spark, [(7, b"{}"), (None, b"[]")], "message_id bigint, payload binary"))
+    messages = literal_table(spark, [(7, b"{}"), (None, b"[]")], "message_id bigint, payload binary")
+    sent = topics.to_kafka_records(messages)
     broker_columns = ["binary(NULL) AS key", "2 AS partition", "5L AS offset", f"timestamp '{START}' AS timestamp"]
     received = topics.from_kafka_records(sent.selectExpr("*", *broker_columns))
     assert received.drop("arrival_ts").collect() == [(7, None, b"{}"), (2 * 2**48 + 5, None, b"[]")]

@@ -102,8 +102,8 @@ def test_dominated_sums(ranks):
     assert dominated_sums(ranks, weights).tolist() == expected
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark):
+def test_components_of_a_long_chain_a_star_and_a_loop(spark, any_slices):
     chain = random.Random(1).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((900, leaf) for leaf in range(500, 550)), (700, 701), (701, 700), (800, 800)]
-    expected = [(node, 0) for node in chain] + [(node, 500) for node in [900, *range(500, 550)]] + [(700, 700), (701, 700)]
+    expected = [(node, min(group)) for group in (chain, [900, *range(500, 550)], [700, 701]) for node in group]
     assert_same_rows(connected_components(literal_table(spark, links, "one int, other int")), expected)

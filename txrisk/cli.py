@@ -75,6 +75,16 @@ def _features(spark: SparkSession, args: Namespace) -> None:
     features.build_feature_table(_archived(spark, args), args.features, _settings(Rules(), args))
 
 
+def _behaviour(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the table of all five behavioural features from the archive."""
+    features.build_behaviour_table(_archived(spark, args), args.features, args.quarantine)
+
+
+def _daily_features(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild a feature table that has one folder per event day."""
+    features.build_daily_features(_archived(spark, args), args.features)
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Recompute a range of days in a feature table that has one folder per event day."""
     features.backfill_feature_days(_archived(spark, args), args.features, args.first_day, args.last_day)
@@ -126,7 +136,8 @@ def _console(spark: SparkSession, args: Namespace) -> None:
 def _run_all(spark: SparkSession, args: Namespace) -> None:
     """Archive the topic, build features, train, score and update the console, all under one folder."""
     topic = topic_at(args.topic, args.batch_limit)
-    run_system(spark, topic, args.output, _settings(Rules(), args), _settings(Boosting(), args)).console.summary().show()
+    run = run_system(spark, topic, args.output, _settings(Rules(), args), _settings(Boosting(), args))
+    run.console.summary().show()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -153,6 +164,8 @@ def _parser() -> ArgumentParser:
     _add_stream_options(command("archive", _archive, "topic", "archive"))
     command("compact", _compact, "archive", "output")
     _add_settings(command("features", _features, "archive", "features"), Rules())
+    command("behaviour", _behaviour, "archive", "features", "quarantine")
+    command("daily-features", _daily_features, "archive", "features")
 
     backfill = command("backfill", _backfill, "archive", "features")
     for day in ("--first-day", "--last-day"):

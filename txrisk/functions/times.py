@@ -23,7 +23,9 @@ _WIRE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 def parse_event_time(text: ColumnOrName) -> Column:
     """The UTC instant that wire time text names; null unless it is exactly such text and a real time."""
     text = as_column(text)
-    return F.when(text.rlike(_WIRE_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    # Wall-clock arithmetic needs no time zone, which Spark would otherwise look up for every row.
+    since_epoch = text.try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return F.when(text.rlike(_WIRE_TIME), F.timestamp_seconds(since_epoch.cast("bigint")))
 
 
 def epoch_seconds(instant: ColumnOrName) -> Column:

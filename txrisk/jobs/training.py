@@ -10,7 +10,7 @@ from itertools import product
 from statistics import fmean
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from txrisk.models.boosting import Boosting, NoTrainingData, train_classifier
@@ -104,7 +104,7 @@ def retrain_and_promote(
     scores = {"champion_probability": champion.probability(), "challenger_probability": challenger.probability()}
     scored = materialize(divided.withColumns(scores), "scored")
     held_out = scored.where("split = 'test'").unpivot(LABEL, list(scores), "model", PROBABILITY)
-    results = {metrics.pop("model"): metrics for metrics in (row.asDict() for row in evaluate(held_out, ["model"]).collect())}
+    results = {metrics.pop("model"): metrics for metrics in map(Row.asDict, evaluate(held_out, ["model"]).collect())}
     defending, challenging = (results[name] for name in scores)
     promoted = round(challenging["pr_auc"] or 0, METRIC_DIGITS) > round(defending["pr_auc"] or 0, METRIC_DIGITS)
 

@@ -78,7 +78,8 @@ class TreeEnsemble:
 
 def score(rows: DataFrame, model: TreeEnsemble, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Add ``fraud_probability`` and ``is_fraud`` to a table or a stream."""
-    return rows.withColumn(PROBABILITY, model.probability()).withColumn("is_fraud", predicted_class(threshold=threshold))
+    scored = rows.withColumn(PROBABILITY, model.probability())
+    return scored.withColumn("is_fraud", predicted_class(threshold=threshold))
 
 
 def _link(nodes: Mapping[int, tuple], inputs: Sequence[str]) -> Tree:

@@ -9,18 +9,19 @@ in a question's own slice. One sweep per arrival chunk covers those in earlier s
 slices' totals over the earlier chunks. No task sees more than one slice or chunk of the key.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import LongType, StructField, StructType
 
 from txrisk.operators.slicing import SLICE, Slicing
-from txrisk.session import persisted, ship_with_tasks
+from txrisk.session import persisted, ship_with_tasks, shuffle_partitions
 
 # The ``_arrival`` of changes that came before every question.
 LONG_AGO = -(2**62)
@@ -29,94 +30,106 @@ _ARRIVAL_ORDER = ["_arrival", "tx_id"]
 
 
 @contextmanager
-def sums_on_arrival(
-    questions: DataFrame, changes: DataFrame, key: str, measures: Sequence[str]
-) -> Iterator[DataFrame]:
+def sums_on_arrival(changes: DataFrame, key: str, measures: Sequence[str]) -> Iterator[DataFrame]:
     """Give each question the sums of its key's changes that are no later than it in either order.
 
-    Both frames have the non-null ``key``, the event time ``_second``, and ``_arrival`` and ``tx_id`` for
-    arrival order. ``changes`` also has the whole-number ``measures``. The result is valid inside the block.
+    A change has the non-null ``key``, the event time ``_second``, ``_arrival`` and ``tx_id`` for arrival order,
+    and the whole-number ``measures``. It is a question too if it has the struct ``_question``, whose fields are
+    returned with the sums. The result is valid inside the block.
     """
-    place = [key, "_second", *_ARRIVAL_ORDER]
-    asked = questions.selectExpr(*place, *(f"0L AS {name}" for name in measures), "struct(*) AS _question")
-    with persisted(asked.unionByName(changes.select(*place, *measures), allowMissingColumns=True)) as events:
+    with persisted(changes.select(key, "_second", *_ARRIVAL_ORDER, *measures, "_question")) as events:
         by_time = Slicing.plan(events, [key], ["_second", *_ARRIVAL_ORDER])
-        shards = math.ceil((by_time.estimated_rows + 1) / by_time.slice_rows) * 2
+        sweep = _Sweep(key, measures, shards=2 * by_time.slice_count)
         events = by_time.label(events)
+        totals = list(sweep.sums)
         if by_time.cuts:
             hot = by_time.is_hot()
-            started = _add_earlier_slices(events.where(hot), key, measures, shards)
-            events = events.where(~hot | F.col("_question").isNull()).unionByName(started)
-        yield _sweep(events, key, SLICE, measures, shards).select("_question.*", *measures)
+            openings = {name: f"_opening{name}" for name in sweep.sums}
+            started = _sum_earlier_slices(events.where(hot), sweep).withColumnsRenamed(openings)
+            events = events.where(~hot | F.col("_question").isNull()).unionByName(started, allowMissingColumns=True)
+            totals = [f"{name} + coalesce({opening}, 0)" for name, opening in openings.items()]
+        answers = sweep.run(events, part=SLICE, time="_second", inclusive=True)
+        yield answers.selectExpr("_question.*", *(f"{total} AS {name}" for total, name in zip(totals, measures)))
 
 
-def _add_earlier_slices(events: DataFrame, key: str, measures: Sequence[str], shards: int) -> DataFrame:
+@dataclass(frozen=True)
+class _Sweep:
+    """Answers the questions of each key and part from its own changes. Many groups share a shard and one call."""
+
+    key: str
+    measures: Sequence[str]
+    shards: int
+
+    @property
+    def sums(self) -> list[str]:
+        return [f"_sum_{name}" for name in self.measures]
+
+    def run(self, events: DataFrame, part: str, time: str, inclusive: bool) -> DataFrame:
+        """The questions with their :attr:`sums`. Changes of a question's own ``time`` count if ``inclusive``."""
+        ship_with_tasks(__name__)
+        sharded = events.withColumn("_shard", F.expr(f"int(pmod(xxhash64({self.key}, {part}), {self.shards}))"))
+        schema = StructType([*sharded.schema, *(StructField(name, LongType()) for name in self.sums)])
+        arrow_schema = to_arrow_schema(schema)
+        key, measures = self.key, self.measures
+
+        def answer(shard: pa.Table) -> pa.Table:
+            questions, sums = _answer_questions(shard, key, part, time, measures, inclusive)
+            # Timestamps come labelled with the session's zone; the schema labels them as UTC, as Spark expects.
+            return pa.table([*shard.take(questions).columns, *sums.T], schema=arrow_schema)
+
+        # There are too few shards for hashing to spread them evenly, so they are dealt out to the tasks in turn.
+        tasks = min(self.shards, shuffle_partitions(events.sparkSession))
+        return sharded.repartitionById(tasks, "_shard").groupBy("_shard").applyInArrow(answer, schema).drop("_shard")
+
+
+def _sum_earlier_slices(events: DataFrame, sweep: _Sweep) -> DataFrame:
     """The questions, each with the sums of the earlier time slices as they stood when it arrived."""
     is_recent = F.col("_arrival") > LONG_AGO
-    by_arrival = Slicing.plan(events.where(is_recent), [key], _ARRIVAL_ORDER)
-    # Time is now counted in slices, and a change takes effect from the slice after its own.
-    coarse = by_arrival.label(events, "_chunk").withColumns(
-        {
-            "_chunk": F.when(is_recent, F.col("_chunk")).otherwise(-1),
-            "_second": F.expr(f"{SLICE} + if(_question IS NULL, 1L, 0L)"),
-        }
-    )
-    together = coarse.where(is_recent).unionByName(_chunk_openings(coarse, key, measures), allowMissingColumns=True)
-    answered = _sweep(together, key, "_chunk", measures, shards)
-    return answered.withColumn("_second", F.col("_question._second")).drop("_chunk")
+    by_arrival = Slicing.plan(events.where(is_recent), [sweep.key], _ARRIVAL_ORDER)
+    chunked = by_arrival.label(events, "_chunk").withColumn("_chunk", F.when(is_recent, F.col("_chunk")).otherwise(-1))
+    openings = _chunk_openings(chunked, sweep.key, sweep.measures)
+    together = chunked.where(is_recent).unionByName(openings, allowMissingColumns=True)
+    return sweep.run(together, part="_chunk", time=SLICE, inclusive=False).drop("_chunk")
 
 
 def _chunk_openings(events: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
     """For each arrival chunk, one change per time slice that sums up all earlier chunks."""
-    along_chunks = Window.partitionBy(key, "_second").orderBy("_chunk")
+    along_chunks = Window.partitionBy(key, SLICE).orderBy("_chunk")
     chunk = F.col("_chunk")
-    grid = events.groupBy(key, "_second", "_chunk").agg(*(F.sum(name).alias(name) for name in measures))
+    grid = events.groupBy(key, SLICE, "_chunk").agg(*(F.sum(name).alias(name) for name in measures))
     # Only hot keys are here, so there are no more of them than cuts.
-    extents = grid.groupBy(key).agg(F.min(F.when(chunk >= 0, chunk)).alias("_first"), F.max(chunk).alias("_last"))
+    extents = events.where(chunk >= 0).groupBy(key).agg(F.min(chunk).alias("_first"), F.max(chunk).alias("_last"))
     running = grid.join(F.broadcast(extents), key).select(
         key,
-        "_second",
+        SLICE,
         *(F.sum(name).over(along_chunks).alias(name) for name in measures),
         F.greatest(chunk + 1, "_first").alias("_from"),
         F.coalesce(F.lead(chunk).over(along_chunks), "_last").alias("_until"),
     )
     return running.where("_from <= _until").selectExpr(
-        key, "_second", f"{LONG_AGO} AS _arrival", "0L AS tx_id", *measures, "explode(sequence(_from, _until)) AS _chunk"
+        key, SLICE, f"{LONG_AGO} AS _arrival", "0L AS tx_id", *measures, "explode(sequence(_from, _until)) AS _chunk"
     )
 
 
-def _sweep(events: DataFrame, key: str, part: str, measures: Sequence[str], shards: int) -> DataFrame:
-    """Add to each question the changes of its key and part. Many groups share a shard and one call."""
-    ship_with_tasks(__name__)
-    sharded = events.withColumn("_shard", F.pmod(F.xxhash64(key, part), shards))
-    # Timestamps reach the function labelled with the session's zone, but have to leave it labelled as UTC.
-    result_schema = to_arrow_schema(sharded.schema)
-
-    def answer(shard: pa.Table) -> pa.Table:
-        return _answer_questions(shard, key, part, measures).cast(result_schema)
-
-    return sharded.groupBy("_shard").applyInArrow(answer, sharded.schema).drop("_shard")
-
-
-def _answer_questions(events: pa.Table, key: str, part: str, measures: Sequence[str]) -> pa.Table:
+def _answer_questions(
+    events: pa.Table, key: str, part: str, time: str, measures: Sequence[str], inclusive: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """The row numbers of the questions, and a row of sums for each."""
     key_codes = events[key].combine_chunks().dictionary_encode().indices.to_numpy()
     group = (key_codes.astype(np.int64) << 32) + events[part].to_numpy()
     asks = events["_question"].is_valid().to_numpy()
 
     by_arrival = np.lexsort((asks, events["tx_id"].to_numpy(), events["_arrival"].to_numpy(), group))
     group, asks = group[by_arrival], asks[by_arrival]
-    values = np.column_stack([events[name].to_numpy() for name in measures])[by_arrival]
-    weights = np.where(asks[:, None], 0, values)
-    time_ranks = np.argsort(np.lexsort((events["_second"].to_numpy()[by_arrival], group)))
+    weights = np.column_stack([events[name].to_numpy()[by_arrival] for name in measures])
+    # Among equal times, earlier arrivals rank lower only if they are to be counted.
+    tie_break = np.arange(len(group)) * (1 if inclusive else -1)
+    time_ranks = np.argsort(np.lexsort((tie_break, events[time].to_numpy()[by_arrival], group)))
 
     # Earlier groups come first in both orders, so they are counted in full and have to be taken out again.
     earlier_groups = (weights.cumsum(axis=0) - weights)[np.searchsorted(group, group)]
-    totals = (values + dominated_sums(time_ranks, weights) - earlier_groups)[asks]
-
-    answers = events.take(by_arrival[asks])
-    for name, column in zip(measures, totals.T, strict=True):
-        answers = answers.set_column(answers.column_names.index(name), answers.field(name), pa.array(column))
-    return answers
+    sums = dominated_sums(time_ranks, weights) - earlier_groups + (weights if inclusive else 0)
+    return by_arrival[asks], sums[asks]
 
 
 def dominated_sums(ranks: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -130,9 +143,13 @@ def dominated_sums(ranks: np.ndarray, weights: np.ndarray) -> np.ndarray:
     order = np.arange(len(ranks))
     for bit in reversed(range(len(ranks).bit_length())):
         prefixes = ranks[order] >> bit
-        is_higher = prefixes & 1
-        np.cumsum(weights[order] * (1 - is_higher)[:, None], axis=0, out=passed[1:])
-        higher = np.flatnonzero(is_higher)
-        sums[order[higher]] += passed[higher] - passed[(prefixes[higher] - 1) << bit]
-        order = order[np.argsort(prefixes, kind="stable")]
+        is_higher = (prefixes & 1).astype(bool)
+        lower, higher = order[~is_higher], order[is_higher]
+        np.cumsum(weights.take(lower, axis=0), axis=0, out=passed[1 : len(lower) + 1])
+        lower_before = np.flatnonzero(is_higher) - np.arange(len(higher))
+        lower_in_earlier_blocks = prefixes[is_higher] >> 1 << bit
+        gained = passed.take(lower_before, axis=0) - passed.take(lower_in_earlier_blocks, axis=0)
+        sums[higher] = sums.take(higher, axis=0) + gained
+        in_upper_half = (np.arange(len(ranks)) >> bit & 1).astype(bool)
+        order[~in_upper_half], order[in_upper_half] = lower, higher
     return sums

@@ -1,8 +1,9 @@
 """Connected components of an undirected graph."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from txrisk.operators.slicing import Slicing
 from txrisk.sources.workspace import materialize
 
 
@@ -11,34 +12,38 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014), so a long chain needs only a logarithmic number of passes. No step gathers a node's
-    neighbours: each is a minimum and a join. Every pass is stored in the shared folder, so a lost executor
-    repeats one pass at most.
+    neighbours: each is a minimum and a lookup, for which a hub's edges are not shuffled. Every pass is stored
+    in the shared folder, so a lost executor repeats one pass at most.
     """
-    edges = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
-    edges, fingerprint = _store(edges.where("high <> low").distinct())
+    pairs = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
+    edges, before = _store(pairs.where("high <> low"))
     while True:
-        edges, after_pass = _store(_small_star(_large_star(edges)))
-        if after_pass == fingerprint:
+        edges, after = _store(_star_pass(edges, before["edges"]))
+        if after == before:
             break
-        fingerprint = after_pass
+        before = after
     members = edges.selectExpr("high AS node", "low AS component")
     return members.unionByName(edges.selectExpr("low AS node", "low AS component").distinct())
 
 
 def _store(edges: DataFrame) -> tuple[DataFrame, dict]:
-    """The edges as stored, and a count and checksum taken while writing that tell when nothing changes."""
+    """The distinct edges as stored, and a count and checksum taken while writing that tell when nothing changes."""
     seen = Observation()
-    measured = edges.observe(seen, F.count("*").alias("edges"), F.bit_xor(F.xxhash64("high", "low")).alias("sum"))
+    measured = edges.distinct().observe(seen, F.count("*").alias("edges"), F.bit_xor(_edge_hash()).alias("sum"))
     return materialize(measured, "components"), seen.get
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move each node's larger neighbours to its smallest one."""
-    smallest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("smallest"))
-    return edges.join(smallest, "low", "left").selectExpr("high", "coalesce(smallest, low) AS low")
+def _star_pass(edges: DataFrame, edge_count: int) -> DataFrame:
+    """One pass: move each node's larger neighbours to its smallest one, then its smaller ones and itself."""
+    by_low, by_high = (Slicing.plan(edges, [end], row_id=_edge_hash(), row_count=edge_count) for end in ("low", "high"))
+    smallest = F.min("low").alias("smallest")
 
+    large_stars = by_low.look_up(edges, edges.groupBy(F.col("high").alias("low")).agg(smallest), "left")
+    moved = large_stars.selectExpr("high", "coalesce(smallest, low) AS low")
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Attach each node and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
-    return edges.join(smallest, "high").selectExpr("if(low = smallest, high, low) AS high", "smallest AS low").distinct()
+    small_stars = by_high.look_up(moved, moved.groupBy("high").agg(smallest))
+    return small_stars.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low")
+
+
+def _edge_hash() -> Column:
+    return F.xxhash64("high", "low")

@@ -23,30 +23,26 @@ def score_counts(scored: DataFrame, keys: Sequence[str], score: ColumnOrName = P
 def curve_points(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to stored or cached score counts the hits when everything from each threshold up is flagged."""
     sums = {"point_no": F.lit(1), "true_positives": "positives", "false_positives": "negatives"}
-    return running(counts.withColumn("_falling", -F.col("threshold")), keys, ["_falling"], sums).drop("_falling")
+    ranked = counts.withColumn("_falling", -F.col("threshold"))
+    return running(ranked, keys, ["_falling"], sums, totals={"all_positives": "true_positives"}).drop("_falling")
 
 
 def pr_curve(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Precision and recall at every distinct score, after point 0 at recall 0 and precision 1."""
     counts = materialize(score_counts(scored, keys), "score-counts")
-    totals = counts.groupBy(*keys).agg(F.sum("positives").alias("all_positives"))
-    points = (
-        curve_points(counts, keys)
-        .join(totals, list(keys))
-        .selectExpr(
-            *keys,
-            "point_no",
-            "threshold",
-            "true_positives",
-            "false_positives",
-            "true_positives / (true_positives + false_positives) AS precision",
-            "coalesce(try_divide(true_positives, all_positives), 1D) AS recall",
-        )
+    points = curve_points(counts, keys).selectExpr(
+        *keys,
+        "point_no",
+        "threshold",
+        "true_positives",
+        "false_positives",
+        "true_positives / (true_positives + false_positives) AS precision",
+        "coalesce(try_divide(true_positives, all_positives), 1D) AS recall",
     )
-    origins = totals.selectExpr(
+    origins = counts.selectExpr(
         *keys, "0L AS point_no", "0L AS true_positives", "0L AS false_positives", "1D AS precision", "0D AS recall"
     )
-    return points.unionByName(origins, allowMissingColumns=True)
+    return points.unionByName(origins.distinct(), allowMissingColumns=True)
 
 
 def curve_areas(points: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:

@@ -50,25 +50,25 @@ def feature_drift(live: DataFrame, training: DataFrame, features: Sequence[str]
         values(training.withColumn("month_start", F.lit(None).cast("date")))
     )
     counts = materialize(both.groupBy("feature", "month_start", "value").agg(F.count("*").alias("rows")), "drift")
-    monthly = counts.where("month_start IS NOT NULL")
 
     # Each live value is read off twice: just before the training rows of that value, and just after them.
     readings = counts.selectExpr("*", "explode(if(month_start IS NULL, array(0), array(-1, 1))) AS side")
-    order = ["value", "side"]
-    trained = running(readings, ["feature"], order, {"training_below": F.expr("if(side = 0, rows, 0)")})
+    trained = running(
+        readings,
+        ["feature"],
+        ["value", "side"],
+        sums={"training_below": F.expr("if(side = 0, rows, 0)")},
+        totals={"training_count": "training_below"},
+    )
     compared = running(
         trained.where("side <> 0"),
         ["feature", "month_start"],
-        order,
-        {"live_below": F.expr("if(side = 1, rows, 0)")},
+        ["value", "side"],
+        sums={"live_below": F.expr("if(side = 1, rows, 0)")},
+        totals={"live_count": "live_below"},
         basis=readings.where("side <> 0"),
     )
-
-    live_totals = monthly.groupBy("feature", "month_start").agg(F.sum("rows").alias("live_count"))
-    training_totals = counts.groupBy("feature").agg(F.expr("sum(if(month_start IS NULL, rows, 0)) AS training_count"))
     gap = F.expr("abs(live_below / live_count - try_divide(training_below, training_count))")
-    return (
-        compared.join(live_totals.join(training_totals, "feature"), ["feature", "month_start"])
-        .groupBy("feature", "month_start", "live_count", "training_count")
-        .agg(F.max(gap).alias("ks_distance"))
+    return compared.groupBy("feature", "month_start", "live_count", "training_count").agg(
+        F.max(gap).alias("ks_distance")
     )

@@ -1,5 +1,6 @@
 """Narrow a large stored table to the part that a batch of new transactions can touch."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -68,3 +69,14 @@ def not_stored(batch: DataFrame, table: DataFrame) -> DataFrame:
     """The rows of a cached batch whose ``tx_id`` the table lacks. Parquet skips all ids outside the batch's range."""
     lowest, highest = batch.agg(F.min("tx_id"), F.max("tx_id")).first()
     return batch.join(table.where(F.col("tx_id").between(lowest, highest)), "tx_id", "left_anti")
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the rows whose ``keys`` occur in ``wanted``, without a shuffle.
+
+    If ``wanted`` is small enough, the hashes of its keys are broadcast to drop the others. If not, all stay.
+    """
+    if wanted.count() > MAX_BROADCAST_ROWS.get(rows.sparkSession):
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")

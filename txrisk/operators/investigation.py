@@ -8,6 +8,7 @@ from txrisk.functions.times import HOUR, MICROS, MINUTE, THIRTY_DAYS, epoch_seco
 from txrisk.operators.cleaning import with_event_time
 from txrisk.operators.components import connected_components
 from txrisk.operators.ordered import running
+from txrisk.operators.slicing import Slicing
 from txrisk.sources.workspace import materialize
 
 # The fields by which an alert is recognised as being about a transaction.
@@ -43,8 +44,9 @@ def alert_history_context(alerts: DataFrame, valid: DataFrame, span: int = THIRT
     def per_value(rows: DataFrame, *keep: str) -> DataFrame:
         return rows.unpivot([*keep, *group], ["merchant", "location"], "field", "value").dropna(subset="value")
 
-    nearest = per_value(payments, "position").groupBy(*group, "field", "value").agg(F.min("position").alias("nearest"))
-    known = per_value(probes, "alert_id", "position").join(nearest, [*group, "field", "value"]).where("nearest <= position")
+    sighting, asked = [*group, "field", "value"], per_value(probes, "alert_id", "position")
+    nearest = per_value(payments, "position").groupBy(*sighting).agg(F.min("position").alias("nearest"))
+    known = Slicing.plan(asked, sighting, row_id="alert_id").look_up(asked, nearest).where("nearest <= position")
 
     return (
         pieces.unionByName(known.select("alert_id", "user_id", "field"), allowMissingColumns=True)
@@ -95,24 +97,26 @@ def linked_alert_groups(alerts: DataFrame, span: int = 10 * MINUTE) -> DataFrame
     user. Neighbouring slots are linked if their nearest alerts are close enough. That connects the same users
     as every pair would, with fewer links than twice the alerts.
     """
-    place = ["merchant", "location"]
+    slot = ["merchant", "location", "slot"]
     second = epoch_seconds("tx_timestamp")
     visits = materialize(
         with_event_time(alerts)
-        .dropna(subset=["user_id", "tx_timestamp", *place])
-        .select(*place, "user_id", second.alias("second"), period_number(second, span).alias("slot")),
+        .withColumns({"second": second, "slot": period_number(second, span)})
+        .select("alert_id", "user_id", "second", *slot)
+        .dropna(),
         "visits",
     )
-    slots = visits.groupBy(*place, "slot").agg(
+    slots = visits.groupBy(*slot).agg(
         F.min("user_id").alias("hub"), F.min("second").alias("first"), F.max("second").alias("last")
     )
-    within = visits.join(slots, [*place, "slot"]).select("hub", "user_id")
-    before = slots.selectExpr(*place, "slot + 1 AS slot", "struct(hub, last) AS previous")
-    across = slots.join(before, [*place, "slot"]).where(f"first - previous.last <= {span}")
+    within = Slicing.plan(visits, slot, row_id="alert_id").look_up(visits, slots)
+    before = slots.selectExpr("merchant", "location", "slot + 1 AS slot", "struct(hub, last) AS previous")
+    across = slots.join(before, slot).where(f"first - previous.last <= {span}")
 
-    members = connected_components(within.union(across.select("hub", "previous.hub")))
+    members = connected_components(within.select("hub", "user_id").union(across.select("hub", "previous.hub")))
     sizes = members.groupBy("component").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "component").selectExpr("node AS user_id", "component AS group_id", "group_size")
+    sized = Slicing.plan(members, ["component"], row_id="node").look_up(members, sizes)
+    return sized.selectExpr("node AS user_id", "component AS group_id", "group_size")
 
 
 def common_purchase_points(alerts: DataFrame, valid: DataFrame, days: int = 7) -> DataFrame:
@@ -121,10 +125,9 @@ def common_purchase_points(alerts: DataFrame, valid: DataFrame, days: int = 7) -
     Cards that are copied at one merchant are misused soon afterwards. ``z_score`` tells by how many standard
     errors the merchant lies above the share of such customers over all merchants.
     """
-    first_alerts = alerts.dropna(subset="user_id").groupBy("user_id").agg(utc_date(F.min("arrival_ts")).alias("alerted"))
-    days_before = first_alerts.selectExpr("*", f"explode(sequence(1, {days})) AS gap").withColumn(
-        "day", F.date_sub("alerted", "gap")
-    )
+    first_alerts = alerts.groupBy("user_id").agg(utc_date(F.min("arrival_ts")).alias("alerted"))
+    gaps = first_alerts.selectExpr("*", f"explode(sequence(1, {days})) AS gap")
+    days_before = gaps.withColumn("day", F.date_sub("alerted", "gap"))
     visits = valid.dropna(subset="merchant").select("merchant", "user_id", utc_date("tx_timestamp").alias("day"))
     merchants = materialize(
         visits.distinct()

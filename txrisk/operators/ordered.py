@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from txrisk.functions.columns import ColumnOrName
 from txrisk.operators.slicing import SLICE, Slicing
 
+_FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
+
 
 def running(
     rows: DataFrame,
@@ -21,34 +23,45 @@ def running(
     order: Sequence[str],
     sums: Mapping[str, ColumnOrName],
     maxima: Mapping[str, ColumnOrName] | None = None,
+    totals: Mapping[str, str] | None = None,
     basis: DataFrame | None = None,
 ) -> DataFrame:
-    """Add sums (0 over nothing) and maxima (null over nothing) of the group up to and including each row."""
-    maxima = maxima or {}
+    """Add sums (0 over nothing) and maxima (null over nothing) of the group up to and including each row.
+
+    ``totals`` adds columns for the values that some of the ``sums`` reach at the end of the group.
+    """
+    maxima, totals = maxima or {}, totals or {}
     basis = rows if basis is None else basis
     measures = [(name, F.sum, value) for name, value in sums.items()]
     measures += [(name, F.max, value) for name, value in maxima.items()]
     slicing = Slicing.plan(basis, keys, order)
 
-    so_far = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    result = slicing.label(rows).withColumns({name: fold(value).over(so_far) for name, fold, value in measures})
-    result = result.withColumns({name: F.coalesce(name, F.lit(0)) for name in sums})
+    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
+    result = slicing.label(rows).withColumns(
+        {name: fold(value).over(in_slice.rowsBetween(_FIRST, 0)) for name, fold, value in measures}
+        | {name: F.sum(sums[of]).over(in_slice.rowsBetween(_FIRST, _LAST)) for name, of in totals.items()}
+    )
+    result = result.withColumns({name: F.coalesce(name, F.lit(0)) for name in [*sums, *totals]})
     if not slicing.cuts:
         return result.drop(SLICE)
 
-    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    opening = F.struct(*(fold(name).over(earlier).alias(name) for name, fold, _ in measures))
+    along_slices = Window.partitionBy(*keys).orderBy(SLICE)
+    balance = F.struct(
+        *(fold(name).over(along_slices.rowsBetween(_FIRST, -1)).alias(name) for name, fold, _ in measures),
+        *(F.sum(of).over(along_slices.rowsBetween(_FIRST, _LAST)).alias(name) for name, of in totals.items()),
+    )
     balances = (
         slicing.label(basis.where(slicing.is_hot()))
         .groupBy(*keys, SLICE)
         .agg(*(fold(value).alias(name) for name, fold, value in measures))
-        .select(*keys, SLICE, opening.alias("_opening"))
+        .select(*keys, SLICE, balance.alias("_balance"))
     )
     return (
         slicing.attach(result, balances)
-        .withColumns({name: F.col(name) + F.coalesce(f"_opening.{name}", F.lit(0)) for name in sums})
-        .withColumns({name: F.greatest(name, f"_opening.{name}") for name in maxima})
-        .drop(SLICE, "_opening")
+        .withColumns({name: F.col(name) + F.coalesce(f"_balance.{name}", F.lit(0)) for name in sums})
+        .withColumns({name: F.greatest(name, f"_balance.{name}") for name in maxima})
+        .withColumns({name: F.coalesce(f"_balance.{name}", name) for name in totals})
+        .drop(SLICE, "_balance")
     )
 
 

@@ -28,7 +28,12 @@ def usable_scores(log: DataFrame) -> DataFrame:
 
 def confusion_counts(scored: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
     """Per group, all rows and the four outcomes of ``is_fraud`` against the label where both are 0 or 1."""
-    outcomes = {"true_positives": (1, 1), "false_positives": (0, 1), "false_negatives": (1, 0), "true_negatives": (0, 0)}
+    outcomes = {
+        "true_positives": (1, 1),
+        "false_positives": (0, 1),
+        "false_negatives": (1, 0),
+        "true_negatives": (0, 0),
+    }
     counts = (
         F.expr(f"count_if({LABEL} = {label} AND is_fraud = {predicted}) AS {name}")
         for name, (label, predicted) in outcomes.items()
@@ -93,7 +98,9 @@ def threshold_sweep(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     probability = F.col(PROBABILITY)
     nearest = F.rint(probability * 100)
     exceeded = (nearest.cast("int") + (probability > nearest / 100).cast("int")).alias("exceeded")
-    levels = scored.groupBy(*keys, LABEL, exceeded).agg(F.count("*").alias("rows"), F.sum(to_cents("amount")).alias("cents"))
+    levels = scored.groupBy(*keys, LABEL, exceeded).agg(
+        F.count("*").alias("rows"), F.sum(to_cents("amount")).alias("cents")
+    )
 
     alerts, fraud = F.col("threshold_pct") < F.col("exceeded"), F.col(LABEL) == 1
 

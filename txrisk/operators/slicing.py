@@ -9,6 +9,7 @@ cut and pay for none of this. The sample decides only how evenly work is spread,
 import json
 import math
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.columns import ColumnOrName, computed_once, holds
+from txrisk.session import persisted, shuffle_partitions
 from txrisk.settings import MIN_SLICE_ROWS
 
 SLICE = "_slice"
@@ -45,28 +47,39 @@ class Slicing:
 
     @classmethod
     def plan(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_id: str | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str] = (),
+        row_id: ColumnOrName | None = None,
+        row_count: int | None = None,
     ) -> "Slicing":
         """Find cuts for rows grouped by ``keys`` and sorted by the numeric, non-null ``order`` columns.
 
-        Rows are sampled by a hash of ``row_id``, or else of their keys and order. Unlike ``sample``, such
-        a filter is pushed down, so the rows that it passes over are never parsed.
+        Rows are sampled by a hash of ``row_id``, or else of their keys and order, so that has to tell them
+        apart. Unlike ``sample``, such a filter is pushed down, and the rows that it passes over are never
+        parsed. The input is scanned once, or not at all if ``row_count`` shows that it is small.
         """
         spark = rows.sparkSession
-        draw = F.xxhash64(*([row_id] if row_id else [*keys, *order])) / float(2**64) + 0.5
         step = min(_SAMPLES_PER_SLICE, MIN_SLICE_ROWS.get(spark))
         pilot_rate = step / MIN_SLICE_ROWS.get(spark)
-        row_count = round(rows.where(draw <= pilot_rate).count() / pilot_rate)
-        slice_rows = _slice_rows(spark, row_count)
+        draw = F.xxhash64(*([*keys, *order] if row_id is None else [row_id])).alias("_draw")
+        pilot = rows.select(_group_hash(keys), *order, draw).where(_is_drawn(pilot_rate))
+
+        sample = []
+        with persisted(pilot) if row_count is None else nullcontext():
+            if row_count is None:
+                row_count = round(pilot.count() / pilot_rate)
+            slice_rows = _slice_rows(spark, row_count)
+            if row_count >= 2 * slice_rows:
+                sample = pilot.where(_is_drawn(step / slice_rows)).collect()
 
-        points = rows.where(draw <= step / slice_rows).select(_group_hash(keys), *order)
         cuts = set()
-        if row_count >= 2 * slice_rows:
-            for _, group in groupby(sorted(map(tuple, points.collect())), key=itemgetter(0)):
-                members = list(group)
-                if len(members) >= 2 * step:
-                    cuts.update(members[step::step])
-        point_type = ",".join(f"f{index}:{kind}" for index, (_, kind) in enumerate(points.dtypes))
+        for _, group in groupby(sorted(row[:-1] for row in sample), key=itemgetter(0)):
+            members = list(group)
+            if len(members) >= 2 * step:
+                cuts.update(members[step::step])
+        point_type = ",".join(f"f{index}:{kind}" for index, (_, kind) in enumerate(pilot.dtypes[:-1]))
         return cls(tuple(keys), tuple(order), f"struct<{point_type}>", tuple(sorted(cuts)), row_count, slice_rows)
 
     @property
@@ -76,7 +89,8 @@ class Slicing:
 
     def is_hot(self) -> Column:
         """Whether a row's group is one that is cut."""
-        return _group_hash(self.keys).isin(sorted({cut[0] for cut in self.cuts}))
+        hashes = ", ".join(f"{number}L" for number in sorted({cut[0] for cut in self.cuts}))
+        return F.expr(f"{_group_hash_sql(self.keys)} IN ({hashes})")
 
     def label(self, rows: DataFrame, name: str = SLICE, at: Sequence[ColumnOrName] | None = None) -> DataFrame:
         """Add each row's slice number, which rises along a hot group and is 0 in all other groups.
@@ -103,6 +117,18 @@ class Slicing:
         lookup = F.broadcast(per_slice.withColumnsRenamed(renamed))
         return rows.join(lookup, same_slice, "left").drop(*renamed.values())
 
+    def look_up(self, rows: DataFrame, per_group: DataFrame, how: str = "inner") -> DataFrame:
+        """Join a table of one row per group. The hot groups' few entries are broadcast, so their rows stay put.
+
+        Adaptive execution cannot split a skewed join whose other side comes straight from an aggregation.
+        """
+        keys = list(self.keys)
+        if not self.cuts:
+            return rows.join(per_group, keys, how)
+        hot = self.is_hot()
+        in_place = rows.where(hot).join(F.broadcast(per_group.where(hot)), keys, how)
+        return rows.where(~hot).join(per_group, keys, how).unionByName(in_place)
+
     def _point(self, at: Sequence[ColumnOrName] | None) -> Column:
         return F.struct(_group_hash(self.keys), *(at or self.order)).cast(self.point_type)
 
@@ -112,11 +138,20 @@ class Slicing:
         return f"from_json('{json.dumps(records)}', 'array<{self.point_type}>')"
 
 
+def _group_hash_sql(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(['0', *keys])})"
+
+
 def _group_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
+    return F.expr(_group_hash_sql(keys))
+
+
+def _is_drawn(rate: float) -> str:
+    """The test that a share ``rate`` of all 64-bit hashes pass."""
+    return f"_draw <= {min(round(rate * 2**64), 2**64 - 1) - 2**63}L"
 
 
 def _slice_rows(spark: SparkSession, row_count: int) -> int:
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(spark)
     even_share = min(math.ceil(row_count / (tasks * _SLICES_PER_TASK)), _PREFERRED_MAX_SLICE_ROWS)
     return max(even_share, MIN_SLICE_ROWS.get(spark), math.ceil(row_count / _MAX_SLICES))

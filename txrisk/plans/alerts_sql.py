@@ -16,8 +16,11 @@ from txrisk.plans.shared_sql import (
 _TOTAL = dollars(f"sum({cents('amount')})")
 _LATEST = f"(SELECT * FROM {ALERTS} ORDER BY arrival_ts DESC, alert_id DESC LIMIT 50)"
 _FIRST_COPIES = f"""(
-    SELECT {TRANSACTION_FIELDS}, fraud_probability, is_fraud, min(arrival_ts) AS arrival_ts FROM {ALERTS} GROUP BY ALL)"""
-_FIGURES = f"count(*) AS alert_count, {_TOTAL} AS total_amount, coalesce(max(fraud_probability) * 100, 0) AS max_probability_pct"
+    SELECT {TRANSACTION_FIELDS}, fraud_probability, is_fraud, min(arrival_ts) AS arrival_ts
+    FROM {ALERTS} GROUP BY ALL)"""
+_FIGURES = f"""
+    count(*) AS alert_count, {_TOTAL} AS total_amount,
+    coalesce(max(fraud_probability) * 100, 0) AS max_probability_pct"""
 
 READ_ALERTS = f"SELECT * FROM {ALERTS}"
 
@@ -36,7 +39,8 @@ RUNNING_ALERT_TOTALS = f"SELECT {_FIGURES} FROM {ALERTS}"
 ALERT_TREND_HOURLY = f"""
     SELECT date_trunc('hour', arrival_ts) AS hour_start, count(*) AS alert_count,
            count(*) FILTER (fraud_probability > 0.9) AS high_count, count(DISTINCT user_id) AS user_count,
-           {_TOTAL} AS total_amount, avg(fraud_probability) AS mean_probability, max(fraud_probability) AS max_probability
+           {_TOTAL} AS total_amount, avg(fraud_probability) AS mean_probability,
+           max(fraud_probability) AS max_probability
     FROM {ALERTS}
     GROUP BY ALL"""
 
@@ -51,7 +55,8 @@ ALERT_BURSTS = f"""
     GROUP BY user_id, burst"""
 
 ALERT_LATENCY_MATCH = f"""
-    SELECT alert_id, count(x.tx_id) AS candidate_count, first(x.tx_id ORDER BY x.arrival_ts DESC, x.tx_id DESC) AS tx_id,
+    SELECT alert_id, count(x.tx_id) AS candidate_count,
+           first(x.tx_id ORDER BY x.arrival_ts DESC, x.tx_id DESC) AS tx_id,
            min(epoch_us(a.arrival_ts) - epoch_us(x.arrival_ts)) // 1000 AS latency_ms
     FROM {ALERTS} a LEFT JOIN {ARCHIVE} x
       ON x.user_id = a.user_id AND x."timestamp" = a."timestamp" AND x.amount = a.amount
@@ -79,7 +84,8 @@ ALERT_HISTORY_CONTEXT = f"""
            CAST({mean_cents("sum(h.cents)", "count(h.tx_id)")} AS DOUBLE) / 100 AS prior_avg_amount,
            max(h.amount) AS prior_max_amount, coalesce(bool_or(h.merchant = a.merchant), false) AS known_merchant,
            coalesce(bool_or(h.location = a.location), false) AS known_location
-    FROM {timed(ALERTS)} a LEFT JOIN {valid(ARCHIVE)} h ON h.user_id = a.user_id AND h.t >= a.t - {THIRTY_DAYS} AND h.t < a.t
+    FROM {timed(ALERTS)} a LEFT JOIN {valid(ARCHIVE)} h
+        ON h.user_id = a.user_id AND h.t >= a.t - {THIRTY_DAYS} AND h.t < a.t
     WHERE a.user_id IS NOT NULL AND a.t IS NOT NULL
     GROUP BY ALL"""
 
@@ -101,7 +107,8 @@ COMMON_PURCHASE_POINTS = f"""
     WITH first_alerts AS (SELECT user_id, CAST(min(arrival_ts) AS DATE) AS alerted FROM {ALERTS} GROUP BY ALL),
     merchants AS (
         SELECT merchant, count(DISTINCT user_id) AS customers,
-               count(DISTINCT user_id) FILTER (alerted - CAST(tx_timestamp AS DATE) BETWEEN 1 AND 7) AS alerted_customers
+               count(DISTINCT user_id) FILTER (alerted - CAST(tx_timestamp AS DATE) BETWEEN 1 AND 7)
+                   AS alerted_customers
         FROM {valid(ARCHIVE)} LEFT JOIN first_alerts USING (user_id)
         WHERE merchant IS NOT NULL
         GROUP BY ALL)

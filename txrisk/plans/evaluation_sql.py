@@ -35,7 +35,8 @@ CLASSIFICATION_REPORT = f"""
     classes AS (
         SELECT *, {share("hits", "predicted")} AS p, {share("hits", "support")} AS r, {share("2 * p * r", "p + r")} AS f
         FROM counts)
-    SELECT model_version, CAST(class AS VARCHAR) AS report_row, p AS "precision", r AS recall, f AS f1, support FROM classes
+    SELECT model_version, CAST(class AS VARCHAR) AS report_row, p AS "precision", r AS recall, f AS f1, support
+    FROM classes
     UNION ALL
     SELECT model_version, 'macro avg', avg(p), avg(r), avg(f), CAST(sum(support) AS BIGINT) FROM classes GROUP BY 1
     UNION ALL
@@ -69,7 +70,8 @@ PR_AUC = f"""
 ROC_AUC = f"""
     SELECT model_version, count(*) FILTER (is_fraudulent_claim = 1) AS positives,
            count(*) FILTER (is_fraudulent_claim = 0) AS negatives,
-           (sum(mid_rank * is_fraudulent_claim) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0) AS roc_auc
+           (sum(mid_rank * is_fraudulent_claim) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0)
+               AS roc_auc
     FROM (SELECT *, (rank() OVER rising + count(*) OVER rising) / 2 AS mid_rank
           FROM {USABLE_SCORES} WINDOW rising AS (PARTITION BY model_version ORDER BY fraud_probability))
     GROUP BY model_version"""
@@ -77,7 +79,8 @@ ROC_AUC = f"""
 RECORD_RUN = f"""
     SELECT model_version, n_estimators, max_depth, learning_rate, row_count, pr_auc,
            {rounded(share("2 * tn", "2 * tn + fp + fn"), 4)} AS legit_f1,
-           {rounded(share("2 * tp", "2 * tp + fp + fn"), 4)} AS fraud_f1, {rounded("(tp + tn) / row_count", 4)} AS accuracy
+           {rounded(share("2 * tp", "2 * tp + fp + fn"), 4)} AS fraud_f1,
+           {rounded("(tp + tn) / row_count", 4)} AS accuracy
     FROM (SELECT model_version, count(*) AS row_count, {_confusion("CAST(fraud_probability > 0.5 AS INTEGER)")}
           FROM {USABLE_SCORES} GROUP BY model_version)
     JOIN ({PR_AUC}) USING (model_version) LEFT JOIN model_versions USING (model_version)"""
@@ -89,7 +92,8 @@ ALERT_THRESHOLD_SWEEP = f"""
            {dollars("sum(cents) FILTER (alerts AND fraud)")} AS caught_amount,
            {dollars("sum(cents) FILTER (fraud AND NOT alerts)")} AS missed_amount,
            {dollars("sum(cents) FILTER (alerts AND NOT fraud)")} AS blocked_legit_amount
-    FROM (SELECT *, fraud_probability > pct / 100 AS alerts, is_fraudulent_claim = 1 AS fraud, {cents("amount")} AS cents
+    FROM (SELECT *, fraud_probability > pct / 100 AS alerts, is_fraudulent_claim = 1 AS fraud,
+                 {cents("amount")} AS cents
           FROM (SELECT *, unnest(range(100)) AS pct FROM {USABLE_SCORES}))
     GROUP BY model_version, pct"""
 
@@ -106,7 +110,8 @@ REVIEW_QUEUE_QUALITY = f"""
     GROUP BY model_version, arrival_day"""
 
 CALIBRATION_TABLE = f"""
-    SELECT model_version, {_BIN} AS score_bin, count(*) AS row_count, count(*) FILTER (is_fraudulent_claim = 1) AS positives,
+    SELECT model_version, {_BIN} AS score_bin, count(*) AS row_count,
+           count(*) FILTER (is_fraudulent_claim = 1) AS positives,
            avg(fraud_probability) AS mean_probability, avg(is_fraudulent_claim) AS fraud_rate,
            avg((fraud_probability - is_fraudulent_claim) ** 2) AS brier
     FROM {USABLE_SCORES}
@@ -145,12 +150,14 @@ _UNPIVOTED = """unnest(['amount', 'user_tx_count_1h', 'user_avg_amount_30d']) AS
 
 FEATURE_DRIFT = f"""
     WITH live AS (
-        SELECT CAST(date_trunc('month', arrival_ts) AS DATE) AS month_start, {_UNPIVOTED} FROM {featured(valid(ARCHIVE))}),
+        SELECT CAST(date_trunc('month', arrival_ts) AS DATE) AS month_start, {_UNPIVOTED}
+        FROM {featured(valid(ARCHIVE))}),
     pooled AS (
         SELECT month_start, feature, x, 1 AS is_live FROM live
         UNION ALL
         SELECT month_start, feature, x, 0
-        FROM (SELECT {_UNPIVOTED} FROM training_rows) JOIN (SELECT DISTINCT month_start, feature FROM live) USING (feature)
+        FROM (SELECT {_UNPIVOTED} FROM training_rows)
+        JOIN (SELECT DISTINCT month_start, feature FROM live) USING (feature)
         WHERE isfinite(x)),
     gaps AS (
         SELECT *, abs(sum(is_live) OVER up_to / sum(is_live) OVER whole

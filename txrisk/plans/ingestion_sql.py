@@ -11,7 +11,8 @@ ARCHIVE_STREAM = f"SELECT tx_id, {TRANSACTION_FIELDS}, arrival_ts FROM {MESSAGES
 
 CLEAN_TRANSACTIONS = f"""
     SELECT tx_id, {TRANSACTION_FIELDS},
-           CASE WHEN body IS NULL AND payload IS NOT NULL AND coalesce(regexp_matches(text, '\\S'), true) THEN 'corrupt_json'
+           CASE WHEN body IS NULL AND payload IS NOT NULL AND coalesce(regexp_matches(text, '\\S'), true)
+               THEN 'corrupt_json'
                 WHEN amount IS NULL AND json_type(body, '$.amount') <> 'NULL' THEN 'corrupt_json'
                 WHEN t IS NULL THEN 'bad_time'
                 WHEN user_id IS NULL THEN 'no_user'

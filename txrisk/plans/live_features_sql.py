@@ -21,8 +21,10 @@ STREAM_FEATURE_CORRECTIONS = f"SELECT {_FEATURE_ROW} FROM {featured(valid(MESSAG
 STREAM_BEHAVIOUR_VECTORS = f"SELECT * FROM {featured_on_arrival(_ON_TIME)}"
 
 SLIDING_ACTIVITY = f"""
-    SELECT user_id, make_timestamp(opens * 1000000) AS window_start, make_timestamp((opens + 3600) * 1000000) AS window_end,
-           count(*) AS tx_count, {dollars("sum(cents)")} AS total_amount, {dollars("sum(cents)")} / count(*) AS mean_amount
+    SELECT user_id, make_timestamp(opens * 1000000) AS window_start,
+           make_timestamp((opens + 3600) * 1000000) AS window_end,
+           count(*) AS tx_count, {dollars("sum(cents)")} AS total_amount,
+           {dollars("sum(cents)")} / count(*) AS mean_amount
     FROM (SELECT *, (t // 900 - unnest([0, 1, 2, 3])) * 900 AS opens FROM {_ON_TIME})
     GROUP BY ALL"""
 

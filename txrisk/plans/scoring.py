@@ -75,7 +75,8 @@ def score_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the alerts that placeholder features would miss or add compared with true ones."""
-    return diagnostics.serving_skew(valid_payments(spark, data_dir, "arrival_ts"), ModelRegistry(spark, data_dir).load())
+    model = ModelRegistry(spark, data_dir).load()
+    return diagnostics.serving_skew(valid_payments(spark, data_dir, "arrival_ts"), model)
 
 
 def rules_versus_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,12 +44,15 @@ SCORE_ARCHIVE = f"""
 
 _PLACEHOLDER_INPUTS = f"""(
     SELECT tx_id, amount, {rounded("amount * CAST(0.95 AS DOUBLE)", 2)} AS user_avg_amount_30d,
-           row_number() OVER (PARTITION BY date_trunc('minute', arrival_ts) ORDER BY arrival_ts, tx_id) AS user_tx_count_1h
+           row_number() OVER (PARTITION BY date_trunc('minute', arrival_ts) ORDER BY arrival_ts, tx_id)
+               AS user_tx_count_1h
     FROM {valid(ARCHIVE)})"""
 
 SERVING_SKEW_REPORT = f"""
-    SELECT CAST(arrival_ts AS DATE) AS arrival_day, count(*) AS row_count, count(*) FILTER (a.is_fraud = 1) AS true_alerts,
-           count(*) FILTER (a.is_fraud > b.is_fraud) AS missed_alerts, count(*) FILTER (a.is_fraud < b.is_fraud) AS extra_alerts,
+    SELECT CAST(arrival_ts AS DATE) AS arrival_day, count(*) AS row_count,
+           count(*) FILTER (a.is_fraud = 1) AS true_alerts,
+           count(*) FILTER (a.is_fraud > b.is_fraud) AS missed_alerts,
+           count(*) FILTER (a.is_fraud < b.is_fraud) AS extra_alerts,
            avg(abs(a.fraud_probability - b.fraud_probability)) AS mean_probability_gap
     FROM {scored(featured(valid(ARCHIVE)))} a JOIN {scored(_PLACEHOLDER_INPUTS)} b USING (tx_id)
     GROUP BY ALL"""

@@ -54,7 +54,8 @@ def _number(field: str) -> str:
 def _decoded(table: str) -> str:
     """A captured topic with ``body``, its payload if that is a JSON object, and the transaction fields."""
     texts = ", ".join(
-        f"json_extract_string(body, '$.{field}') AS \"{field}\"" for field in ("timestamp", "user_id", "merchant", "location")
+        f"json_extract_string(body, '$.{field}') AS \"{field}\""
+        for field in ("timestamp", "user_id", "merchant", "location")
     )
     return f"""(
         SELECT * REPLACE ({ARRIVAL} AS arrival_ts), {texts}, {_number("amount")} AS amount
@@ -114,8 +115,9 @@ def flagged(featured_rows: str) -> str:
 def featured_on_arrival(valid_rows: str) -> str:
     """Valid rows with all five features over the rows that arrived up to and including them."""
     return f"""(
-        WITH payments AS MATERIALIZED (SELECT tx_id, user_id, tx_timestamp, amount, merchant, location, arrival_ts, t, cents
-                                       FROM {valid_rows})
+        WITH payments AS MATERIALIZED (
+            SELECT tx_id, user_id, tx_timestamp, amount, merchant, location, arrival_ts, t, cents
+            FROM {valid_rows})
         SELECT q.tx_id, q.user_id, q.tx_timestamp, q.amount,
                count(*) FILTER (h.t >= q.t - 3600) AS user_tx_count_1h,
                CAST({mean_cents("sum(h.cents)", "count(*)")} AS DOUBLE) / 100 AS user_avg_amount_30d,

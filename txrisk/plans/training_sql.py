@@ -18,5 +18,6 @@ BOOSTING_LOSS_CURVE = f"""
            count(*) FILTER ((p > 0.5) <> (is_fraudulent_claim = 1)) AS error_count
     FROM staged JOIN training_rows USING (tx_id)
     RIGHT JOIN (SELECT model_version, CAST(row_number() OVER (ORDER BY tree_no) AS INTEGER) AS tree_count
-                FROM model_nodes WHERE model_version = {NEWEST_VERSION} AND node_no = 0) USING (model_version, tree_count)
+                FROM model_nodes WHERE model_version = {NEWEST_VERSION} AND node_no = 0)
+                    USING (model_version, tree_count)
     GROUP BY ALL"""

@@ -26,6 +26,10 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def configured(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Apply session settings inside the block only. A stream started there keeps them while it runs."""

@@ -14,13 +14,6 @@ from txrisk.sources.workspace import fresh_folder
 _MIN_FILE_ROWS = 5_000
 _MAX_FILE_ROWS = 2_000_000
 
-_SHORT_LIVED = {
-    # An isolated stream gets a class loader and Python workers of its own, and would warm both up anew.
-    "spark.sql.artifact.isolation.enabled": "false",
-    # Closed windows are released with the next messages; no batch is run for that alone.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
 
 class Replay:
     """Rows cut into files by arrival order (``arrival_ts``, then the first column), and released in turn.
@@ -58,14 +51,8 @@ class Replay:
 
     def subscription(self, reader: str = "job") -> Subscription:
         """Reads what has been released and stops. The same ``reader`` continues where it left off."""
-        return Subscription(
-            self.topic,
-            f"{self.folder}/checkpoints/{reader}",
-            "earliest",
-            until_caught_up=True,
-            state_partitions=self.topic.files_per_batch,
-            settings=_SHORT_LIVED,
-        )
+        checkpoint, width = f"{self.folder}/checkpoints/{reader}", self.topic.files_per_batch
+        return Subscription(self.topic, checkpoint, "earliest", until_caught_up=True, state_partitions=width)
 
 
 def captured_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Both transports deliver :data:`txrisk.schemas.MESSAGE`, so no job knows which one it is reading.
 """
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 from typing import Literal, Protocol
 from urllib.parse import urlsplit
 
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from txrisk.schemas import MESSAGE
-from txrisk.session import configured, persisted
+from txrisk.session import configured, persisted, shuffle_partitions
 from txrisk.sources.commits import CommittedTable
 from txrisk.sources.files import FileSystem
 
@@ -127,8 +127,8 @@ class Subscription:
     """One job's place on a topic: where it starts, where it keeps its checkpoint and how it is triggered.
 
     With ``until_caught_up`` the job handles what is there and stops. Otherwise it runs on, with a batch
-    every ``interval``. ``settings`` are session settings for the job's queries alone. ``state_partitions``
-    sizes a stream with state, which adaptive execution cannot do and a checkpoint fixes for good.
+    every ``interval``. ``state_partitions`` sizes a stream with state, which adaptive execution cannot do and
+    a checkpoint fixes for good.
     """
 
     topic: Topic
@@ -137,7 +137,6 @@ class Subscription:
     until_caught_up: bool = False
     interval: str = "0 seconds"
     state_partitions: int | None = None
-    settings: Mapping[str, object] = field(default_factory=dict)
 
     def messages(self, spark: SparkSession) -> DataFrame:
         return self.topic.stream(spark, self.starting, self.checkpoint)
@@ -162,8 +161,12 @@ class Subscription:
                 batch.write.format("noop").mode("append").save()
                 handle(batch, batch_id)
 
-        sizing = {"spark.sql.shuffle.partitions": self.state_partitions} if self.state_partitions else {}
-        with configured(stream.sparkSession, sizing):
+        settings = {
+            "spark.sql.shuffle.partitions": self.state_partitions or shuffle_partitions(stream.sparkSession),
+            # Only appended output waits for the watermark. Elsewhere, old state can go with the next messages.
+            "spark.sql.streaming.noDataMicroBatches.enabled": mode == "append",
+        }
+        with configured(stream.sparkSession, settings):
             return self._start(stream, stream.writeStream.outputMode(mode).foreachBatch(computed_first))
 
     def query_checkpoint(self, branch: str = "main") -> str:
@@ -172,7 +175,8 @@ class Subscription:
 
     def _start(self, stream: DataFrame, writer: DataStreamWriter, branch: str = "main") -> StreamingQuery:
         trigger = {"availableNow": True} if self.until_caught_up else {"processingTime": self.interval}
-        with configured(stream.sparkSession, self.settings):
+        # An isolated stream gets a class loader and Python workers of its own, and would warm both up anew.
+        with configured(stream.sparkSession, {"spark.sql.artifact.isolation.enabled": False}):
             return writer.option("checkpointLocation", self.query_checkpoint(branch)).trigger(**trigger).start()
 
 

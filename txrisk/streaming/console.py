@@ -58,7 +58,8 @@ def totals_table(spark: SparkSession, path: str) -> CommittedTable:
 
 def running_alert_totals(spark: SparkSession, source: Subscription, path: str) -> StreamingQuery:
     """After each batch, publish the console's figures over every alert so far. The state is one row."""
-    return source.for_each_update(alert_totals(read_alerts(spark, source)), totals_table(spark, path).snapshot, "complete")
+    totals = alert_totals(read_alerts(spark, source))
+    return source.for_each_update(totals, totals_table(spark, path).snapshot, "complete")
 
 
 def trend_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.functions.money import to_cents, to_dollars
 from txrisk.functions.times import ALLOWED_LATENESS, HOUR, MICROS, MINUTE
+from txrisk.operators.footprint import narrowed_to
 from txrisk.operators.investigation import MATCH_FIELDS, match_alerts
 from txrisk.schemas import PROBABILITY
 from txrisk.session import configured, persisted
@@ -75,7 +76,9 @@ class AlertMatcher:
 
     def __init__(self, spark: SparkSession, alerts: Subscription, path: str, span: int = HOUR):
         self._spark, self._alerts, self._span = spark, alerts, span
-        self.table = CommittedTable(spark, path, "alert_id bigint, candidate_count bigint, tx_id bigint, latency_ms bigint")
+        self.table = CommittedTable(
+            spark, path, "alert_id bigint, candidate_count bigint, tx_id bigint, latency_ms bigint"
+        )
         self._waiting = CommittedTable(
             spark,
             f"{alerts.checkpoint}/waiting",
@@ -106,6 +109,5 @@ class AlertMatcher:
         self.table.commit(self._matches(self._waiting.latest()), _END_OF_STREAM)
 
     def _matches(self, rows: DataFrame) -> DataFrame:
-        alerts, fields = rows.where("alert_id IS NOT NULL"), list(MATCH_FIELDS)
-        referred_to = rows.where("alert_id IS NULL").join(alerts.select(*fields).distinct(), fields, "left_semi")
-        return match_alerts(alerts, referred_to, self._span)
+        alerts, transactions = rows.where("alert_id IS NOT NULL"), rows.where("alert_id IS NULL")
+        return match_alerts(alerts, narrowed_to(transactions, alerts, MATCH_FIELDS), self._span)

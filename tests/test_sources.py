@@ -48,6 +48,18 @@ def test_upserts_survive_folding(spark, tmp_path):
     assert len(list(tmp_path.iterdir())) < 12
 
 
+def test_folding_leaves_a_large_base_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
+    table.commit(spark.range(5000).selectExpr("id AS key", "md5(string(id)) AS value"), -1)
+    with configured(spark, {MAX_COMMITS.key: 2}):
+        for number in range(4):
+            table.upsert(literal_table(spark, [(7, f"step {number}")], PAIRS), number)
+    folders = {folder.name.removeprefix("commit=") for folder in tmp_path.iterdir()}
+    assert folders == {"-1", "0..1", "2", "0..2", "3"}
+    assert table.has(0) and not table.has(4)
+    assert table.read().count() == 5000 and table.read().where("key = 7").collect() == [(7, "step 3")]
+
+
 def test_only_own_outdated_snapshots_are_removed(spark, tmp_path):
     row = literal_table(spark, [(1, "value")], PAIRS)
     CommittedTable(spark, str(tmp_path), PAIRS).snapshot(row, 0)

@@ -109,11 +109,13 @@ def test_a_running_stream_picks_up_a_new_model(spark, feed, model, out, tmp_path
 def test_a_restart_does_not_count_the_archive_twice(spark, feed, out):
     archive = table_of(spark, "tx_archive", [payment(1, 0, 10.0), payment(2, 9 * DAY, 999.0)])
     with configured(spark, {MAX_COMMITS.key: 1, MAX_BROADCAST_ROWS.key: 0}):
-        for tx_id in (3, 4, 5):
-            feed.send(payment(1, 0, 10.0), payment(tx_id, tx_id, 10.0 * tx_id))
+        # The first run is long enough to fold the archive's commit away.
+        for tx_ids in ([3, 4, 5], [6]):
+            for tx_id in tx_ids:
+                feed.send(payment(1, 0, 10.0), payment(tx_id, tx_id, 10.0 * tx_id))
             await_all(features.stream_features(spark, feed.source, out, archive))
     stored = features.feature_table(spark, out).read().select("tx_id", *TRAILING_FEATURES)
-    assert_same_rows(stored, [(3, 2, 20.0), (4, 3, 26.67), (5, 4, 32.5)])
+    assert_same_rows(stored, [(3, 2, 20.0), (4, 3, 26.67), (5, 4, 32.5), (6, 5, 38.0)])
 
 
 def test_behaviour_history_is_released_and_off_time_rows_are_set_aside(spark, feed, out, tmp_path):

@@ -36,7 +36,7 @@ def loss_curve(labelled: DataFrame, model: TreeEnsemble) -> DataFrame:
             is_fraud = batch.pop(LABEL).to_numpy() == 1
             against, margin = np.where(is_fraud, -1.0, 1.0), np.full(len(batch), base_margin)
             rows += len(batch)
-            for index, values in enumerate(leaf_values(trees, batch)):
+            for index, values in enumerate(leaf_values(trees, batch.to_numpy(dtype=float).T)):
                 margin += values
                 losses[index] += np.logaddexp(0, against * margin).sum()
                 errors[index] += np.count_nonzero((margin > 0) != is_fraud)

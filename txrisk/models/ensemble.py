@@ -9,6 +9,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,12 +66,13 @@ class TreeEnsemble:
         ship_with_tasks(__name__)
         trees, base_margin = self.trees, self.base_margin
 
-        @F.pandas_udf("double")
-        def tree_margin(inputs: pd.DataFrame) -> pd.Series:
-            return pd.Series(sum(leaf_values(trees, inputs), np.full(len(inputs), base_margin)))
+        @F.arrow_udf("double")
+        def tree_margin(*inputs: pa.Array) -> pa.Array:
+            columns = np.array([values.to_numpy(zero_copy_only=False) for values in inputs])
+            return pa.array(sum(leaf_values(trees, columns), np.full(columns.shape[1], base_margin)))
 
-        columns = {name: name for name in self.inputs} | dict(substitutes or {})
-        return tree_margin(F.struct(*(as_column(columns[name]).cast("double").alias(name) for name in self.inputs)))
+        sources = {name: name for name in self.inputs} | dict(substitutes or {})
+        return tree_margin(*(as_column(sources[name]).cast("double") for name in self.inputs))
 
     def probability(self, substitutes: Mapping[str, ColumnOrName] | None = None) -> Column:
         return logistic(self.margin(substitutes))
@@ -98,13 +100,12 @@ def _link(nodes: Mapping[int, tuple], inputs: Sequence[str]) -> Tree:
     return linked(0), np.array(values)
 
 
-def leaf_values(trees: Sequence[Tree], inputs: pd.DataFrame) -> Iterator[np.ndarray]:
-    """Tree by tree, the value of the leaf that each row reaches.
+def leaf_values(trees: Sequence[Tree], columns: np.ndarray) -> Iterator[np.ndarray]:
+    """Tree by tree, the value of the leaf that each row reaches. ``columns`` holds one array per input.
 
     Rows do not walk the tree one by one. Every node picks between its branches' leaf numbers for the whole
     batch by small-integer arithmetic, and a test that several trees share is made once.
     """
-    columns = np.ascontiguousarray(inputs.to_numpy(dtype=float).T)
     absent = ~np.isfinite(columns)
 
     @functools.lru_cache(maxsize=1024)
@@ -120,4 +121,4 @@ def leaf_values(trees: Sequence[Tree], inputs: pd.DataFrame) -> Iterator[np.ndar
         return leaves if missing is yes or missing is no else np.where(absent[index], reached(missing), leaves)
 
     for root, values in trees:
-        yield np.broadcast_to(values.take(reached(root)), len(inputs))
+        yield np.broadcast_to(values.take(reached(root)), columns.shape[1])

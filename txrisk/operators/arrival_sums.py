@@ -21,13 +21,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
 from txrisk.operators.slicing import SLICE, Slicing
-from txrisk.session import persisted, ship_with_tasks, shuffle_partitions
+from txrisk.session import configured, persisted, ship_with_tasks, shuffle_partitions
 
 # The ``_arrival`` of changes that came before every question.
 LONG_AGO = -(2**62)
 
 _ARRIVAL_ORDER = ["_arrival", "tx_id"]
 
+# Under any lower limit Spark measures the Arrow batch after every row, which takes a quarter of a sweep's time.
+_BATCHES_BY_ROW_COUNT = {"spark.sql.execution.arrow.maxBytesPerBatch": 2**31 - 1}
+
 
 @contextmanager
 def sums_on_arrival(changes: DataFrame, key: str, measures: Sequence[str]) -> Iterator[DataFrame]:
@@ -37,7 +40,8 @@ def sums_on_arrival(changes: DataFrame, key: str, measures: Sequence[str]) -> It
     and the whole-number ``measures``. It is a question too if it has the struct ``_question``, whose fields are
     returned with the sums. The result is valid inside the block.
     """
-    with persisted(changes.select(key, "_second", *_ARRIVAL_ORDER, *measures, "_question")) as events:
+    events = changes.select(key, "_second", *_ARRIVAL_ORDER, *measures, "_question")
+    with configured(events.sparkSession, _BATCHES_BY_ROW_COUNT), persisted(events):
         by_time = Slicing.plan(events, [key], ["_second", *_ARRIVAL_ORDER])
         sweep = _Sweep(key, measures, shards=2 * by_time.slice_count)
         events = by_time.label(events)

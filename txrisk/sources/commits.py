@@ -10,6 +10,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,8 +20,14 @@ from txrisk.settings import MAX_COMMITS
 from txrisk.sources.files import FileSystem
 from txrisk.sources.tables import literal_table
 
-# ``commit=N`` holds step N; ``folded=N`` holds everything up to step N and stands in for it.
-_FOLDER = re.compile(r"(commit|folded)=(-?\d+)")
+# ``commit=7`` holds step 7; ``commit=3..7`` holds those five steps folded into one and stands in for them.
+_FOLDER = re.compile(r"commit=(?:(-?\d+)\.\.)?(-?\d+)")
+
+
+class _Folder(NamedTuple):
+    first: int
+    last: int
+    path: str
 
 
 class CommittedTable:
@@ -31,36 +38,34 @@ class CommittedTable:
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self._files = FileSystem(spark, path)
-        self._made_here: list[str] = []
+        self._made_here: list[_Folder] = []
 
     def next_number(self) -> int:
-        return max((number for number, _ in self._listing()), default=-1) + 1
+        return max((folder.last for folder in self._live_folders()), default=-1) + 1
 
     def has(self, number: int) -> bool:
-        return self._files.exists(self.folder(number))
-
-    def folder(self, number: int, kind: str = "commit") -> str:
-        return f"{self.path}/{kind}={number}"
+        """Whether a step is stored, by itself or in a fold."""
+        return any(folder.first <= number <= folder.last for folder in self._live_folders())
 
     @contextmanager
-    def staging(self, number: int, kind: str = "commit") -> Iterator[str]:
-        """A hidden path to write to, which is published if the block ends without an error."""
-        pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
+    def staging(self, first: int, last: int | None = None) -> Iterator[str]:
+        """A hidden path to write a step to, which is published if the block ends without an error."""
+        pending, folder = f"{self.path}/_pending-{uuid.uuid4().hex}", self._folder(first, last)
         yield pending
-        self._files.rename(pending, self.folder(number, kind))
-        self._made_here.append(self.folder(number, kind))
+        self._files.rename(pending, folder.path)
+        self._made_here.append(folder)
 
     def commit(self, rows: DataFrame, number: int | None = None) -> DataFrame:
-        """Store rows as step ``number`` (the next by default) unless it exists; return the stored step."""
-        number = self.next_number() if number is None else number
-        if not self.has(number):
-            with self.staging(number) as pending:
+        """Store rows as the newest step, unless its ``number`` shows it to be a repetition; return the stored step."""
+        folder = self._folder(self.next_number() if number is None else number)
+        if not self._files.exists(folder.path):
+            with self.staging(folder.last) as pending:
                 self._conform(rows).write.parquet(pending)
-        return self._scan([self.folder(number)])
+        return self._scan([folder])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before step ``before``: what a replayed batch has to see."""
-        return self._scan(self._live_folders(before))
+        return self._merge(self._live_folders(before))
 
     def snapshot(self, rows: DataFrame, number: int) -> DataFrame:
         """Commit rows that take the place of all earlier ones. The last few stay for readers in mid-scan."""
@@ -75,44 +80,51 @@ class CommittedTable:
     def fold_if_due(self, before: int, condense: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Once many steps have piled up before step ``before``, rewrite them as one, so that reads stay cheap.
 
-        ``condense`` may merge or release rows on the way. The old steps stay until the next fold.
+        A folder is left alone while it is larger than all later ones together, so the work stays in proportion
+        to what was added. ``condense`` may merge or release rows on the way. Old steps stay until the next fold.
         """
         live = self._live_folders(before)
         if len(live) <= MAX_COMMITS.get(self.spark):
             return
-        self._discard_own_except([*live, self.folder(before)])
-        rows = self.read(before)
-        with self.staging(before - 1, "folded") as pending:
+        self._discard_own_except([*live, self._folder(before)])
+        sizes = [self._files.size(folder.path) for folder in live]
+        while len(live) > 2 and sizes[0] > sum(sizes[1:]):
+            del live[0], sizes[0]
+        rows = self._merge(live)
+        with self.staging(live[0].first, live[-1].last) as pending:
             self._conform(condense(rows) if condense else rows).write.parquet(pending)
 
-    def _discard_own_except(self, needed: Sequence[str]) -> None:
-        """Remove outdated folders, but only ones that this object wrote. Those of earlier runs are left alone."""
-        for folder in set(self._made_here).difference(needed):
-            self._files.remove(folder)
-            self._made_here.remove(folder)
-
-    def _listing(self) -> list[tuple[int, str]]:
-        matches = map(_FOLDER.fullmatch, self._files.names(self.path))
-        return sorted((int(match[2]), match[1]) for match in matches if match)
+    def _folder(self, first: int, last: int | None = None) -> _Folder:
+        if last in (None, first):
+            return _Folder(first, first, f"{self.path}/commit={first}")
+        return _Folder(first, last, f"{self.path}/commit={first}..{last}")
 
-    def _live_folders(self, before: int | None = None) -> list[str]:
-        """The newest fold and the commits after it, oldest first."""
+    def _live_folders(self, before: int | None = None) -> list[_Folder]:
+        """The folders that no fold stands in for, oldest first."""
+        matches = filter(None, map(_FOLDER.fullmatch, self._files.names(self.path)))
+        folders = (self._folder(int(match[1] or match[2]), int(match[2])) for match in matches)
         live = []
-        for number, kind in self._listing():
-            if before is not None and number >= before:
-                break
-            if kind == "folded":
-                live.clear()
-            live.append(self.folder(number, kind))
+        for folder in sorted(folders, key=lambda folder: (folder.first, -folder.last)):
+            if (before is None or folder.last < before) and not (live and folder.last <= live[-1].last):
+                live.append(folder)
         return live
 
+    def _discard_own_except(self, needed: Sequence[_Folder]) -> None:
+        """Remove outdated folders, but only ones that this object wrote. Those of earlier runs are left alone."""
+        for folder in set(self._made_here).difference(needed):
+            self._files.remove(folder.path)
+            self._made_here.remove(folder)
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema))
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _merge(self, folders: Sequence[_Folder]) -> DataFrame:
+        return self._scan(folders)
+
+    def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
         if not folders:
             return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*(folder.path for folder in folders))
 
 
 class KeyedTable(CommittedTable):
@@ -130,17 +142,22 @@ class KeyedTable(CommittedTable):
         self.commit(rows, number)
         self.fold_if_due(number)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        folders = self._live_folders(before)
-        oldest = self._scan(folders[:1])
+    def versions(self, before: int | None = None) -> DataFrame:
+        """Current and outdated rows alike, with their ``_step``: to be narrowed down before :meth:`newest`."""
+        return self._versions(self._live_folders(before))
+
+    def newest(self, versions: DataFrame) -> DataFrame:
+        """The row with the highest ``_step`` of each key. One without a step only counts if its key has no other."""
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc_nulls_last("_step")))
+        return versions.withColumn("_age", age).where("_age = 1").drop("_step", "_age")
+
+    def _merge(self, folders: Sequence[_Folder]) -> DataFrame:
         if len(folders) <= 1:
-            return oldest
-        changes = self._scan(folders[1:])
-        untouched = oldest.join(changes.select(*self.key), self.key, "left_anti").select(*self.schema.names)
-        return untouched.unionByName(changes if len(folders) == 2 else self._newest(changes))
-
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        number = F.regexp_extract("_metadata.file_path", r"=(-?\d+)/[^/]+$", 1).cast("bigint")
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_number")))
-        ranked = changes.withColumn("_number", number).withColumn("_age", age)
-        return ranked.where(F.col("_age") == 1).select(*self.schema.names)
+            return self._scan(folders)
+        base, later = self._scan(folders[:1]), folders[1:]
+        untouched = base.join(self._scan(later), self.key, "left_anti").select(*self.schema.names)
+        return untouched.unionByName(self._scan(later) if len(later) == 1 else self.newest(self._versions(later)))
+
+    def _versions(self, folders: Sequence[_Folder]) -> DataFrame:
+        step = F.regexp_extract("_metadata.file_path", r"[=.](-?\d+)/[^/]+$", 1) if folders else F.lit(None)
+        return self._scan(folders).withColumn("_step", step.cast("bigint"))

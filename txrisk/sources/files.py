@@ -19,6 +19,10 @@ class FileSystem:
             return []
         return sorted(entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder)))
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files in and below a folder."""
+        return self._hadoop.getContentSummary(self._path(folder)).getLength()
+
     def make_folder(self, folder: str) -> None:
         self._hadoop.mkdirs(self._path(folder))
 

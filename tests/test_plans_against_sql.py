@@ -2,31 +2,57 @@
 
 import importlib
 import pkgutil
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_same_table, run_sql
 from txrisk import plans
+from txrisk.settings import MIN_SLICE_ROWS
 
 
-def stated_queries() -> list:
-    cases = []
+def stated_queries() -> dict[str, tuple[Callable, str]]:
+    """The queries that have a statement of the same name in the ``_sql`` module beside them."""
+    found = {}
     for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         if module.name.endswith("_sql"):
             continue
         statements = vars(importlib.import_module(f"{module.name}_sql"))
         for name, query in vars(importlib.import_module(module.name)).items():
             if getattr(query, "__module__", None) == module.name and name.upper() in statements:
-                cases.append(pytest.param(query, statements[name.upper()], id=name))
-    return cases
+                found[name] = query, statements[name.upper()]
+    return found
 
 
-pytestmark = pytest.mark.parametrize(("query", "statement"), stated_queries())
+QUERIES = stated_queries()
 
 
-def test_on_awkward_rows_with_hot_groups_cut(spark, awkward_dir, tiny_slices, query, statement):
-    assert_matches_sql(query(spark, awkward_dir), statement, awkward_dir)
+@pytest.fixture(scope="module")
+def folders(awkward_dir, empty_dir, sample_dir) -> dict[str, str]:
+    return {"awkward": awkward_dir, "empty": empty_dir, "sample": sample_dir}
 
 
-def test_on_empty_tables(spark, empty_dir, query, statement):
-    assert_matches_sql(query(spark, empty_dir), statement, empty_dir)
+@pytest.fixture(scope="module")
+def results(spark, folders, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected cases' results. A query on few rows mostly waits for Spark's scheduler, so several run at once."""
+
+    def compute(name: str, rows: str):
+        session = spark.newSession()
+        if rows == "awkward":
+            # A few dozen rows then count as a hot group, so the paths for skewed data are taken.
+            session.conf.set(MIN_SLICE_ROWS.key, 4)
+        query, _ = QUERIES[name]
+        return query(session, folders[rows]).toArrow()
+
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    pool = ThreadPoolExecutor(5)
+    yield {(case["name"], case["rows"]): pool.submit(compute, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("rows", ["awkward", "empty", "sample"])
+def test_same_rows_as_the_statement(results, folders, name, rows):
+    _, statement = QUERIES[name]
+    assert_same_table(results[name, rows].result(), run_sql(statement, folders[rows]))

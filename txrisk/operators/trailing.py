@@ -12,7 +12,7 @@ others: its opening balance, and an *echo* of each earlier second whose rows lea
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.columns import holds
@@ -40,6 +40,9 @@ class Distinct:
     span: int
 
 
+Measures = Mapping[str, Sum | Distinct]
+
+
 @dataclass(frozen=True)
 class _Flow:
     """A measure as the column added at a row's time and the one taken away ``delay`` later."""
@@ -49,70 +52,32 @@ class _Flow:
     delay: int
 
 
-def trailing(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    measures: Mapping[str, Sum | Distinct],
-    row_id: str,
-) -> DataFrame:
+def trailing(rows: DataFrame, keys: Sequence[str], time: str, measures: Measures, row_id: str) -> DataFrame:
     """Add each measure over the row's trailing frame in its group; 0 if the frame holds no values.
 
     ``time`` is a whole number and never null. Both ends of a frame count, so rows of equal time see each
     other. The rows are shuffled once, however many measures there are.
     """
     slicing = Slicing.plan(rows, keys, [time], row_id)
-    flows = {name: _flow(name, measure) for name, measure in measures.items()}
-    distinct = {name: measure for name, measure in measures.items() if isinstance(measure, Distinct)}
-
     events = rows.withColumn("_wanted", F.lit(True))
-    if distinct:
-        events = events.unionByName(_presence_marks(rows, keys, time, distinct), allowMissingColumns=True)
     if slicing.cuts:
-        totals = _sliced_totals(events, slicing, flows, row_id)
+        totals = _sliced_totals(events, slicing, measures, row_id)
     else:
-        totals = _frame_totals(events.withColumn("_role", F.lit(_OWN)), keys, time, flows)
+        totals = _frame_totals(events.withColumn("_role", F.lit(_OWN)), keys, time, measures)
     return totals.select(*rows.columns, *measures)
 
 
-def _flow(name: str, measure: Sum | Distinct) -> _Flow:
-    if isinstance(measure, Sum):
-        return _Flow(measure.column, measure.column, measure.span + 1)
-    return _Flow(f"_opens_{name}", f"_closes_{name}", measure.span + 1)
+def _flows(measures: Measures) -> dict[str, _Flow]:
+    def flow(name: str, measure: Sum | Distinct) -> _Flow:
+        if isinstance(measure, Sum):
+            return _Flow(measure.column, measure.column, measure.span + 1)
+        return _Flow(f"_opens_{name}", f"_closes_{name}", measure.span + 1)
 
+    return {name: flow(name, measure) for name, measure in measures.items()}
 
-def _presence_marks(
-    rows: DataFrame, keys: Sequence[str], time: str, measures: Mapping[str, Distinct]
-) -> DataFrame:
-    """The times at which each value's unbroken stays in the frame open and close.
 
-    A stay cannot break within a block as long as the frame, so each block's first and last sighting are
-    enough. That aggregates before the shuffle and leaves one row per block for the window.
-    """
-    sightings = F.array(
-        *(
-            F.struct(F.lit(index).alias("_measure"), F.lit(m.span).alias("_span"), F.col(m.column).alias("_value"))
-            for index, m in enumerate(measures.values())
-        )
-    )
-    span, first, last = F.col("_span"), F.col("_first"), F.col("_last")
-    by_block = Window.partitionBy(*keys, "_measure", "_value").orderBy("_block")
-    marks = (
-        rows.select(*keys, time, F.inline(sightings))
-        .where(F.col("_value").isNotNull())
-        .groupBy(*keys, "_measure", "_span", "_value", period_number(time, span + 1).alias("_block"))
-        .agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
-        .withColumn("_opens", F.when(~holds(first - F.lag(last).over(by_block) <= span), first))
-        .withColumn("_closes", F.when(~holds(F.lead(first).over(by_block) - last <= span), last))
-        .withColumn(time, F.explode(F.array_distinct(F.array("_opens", "_closes"))))
-        .where(F.col(time).isNotNull())
-    )
-    flags = [
-        holds((F.col("_measure") == index) & (F.col(time) == F.col(edge))).cast("int").alias(f"{edge}_{name}")
-        for index, name in enumerate(measures)
-        for edge in ("_opens", "_closes")
-    ]
-    return marks.select(*keys, time, *flags)
+def _distinct(measures: Measures) -> dict[str, Distinct]:
+    return {name: measure for name, measure in measures.items() if isinstance(measure, Distinct)}
 
 
 def _growing_frame(group: Sequence[str], order: str, delay: int) -> str:
@@ -120,29 +85,46 @@ def _growing_frame(group: Sequence[str], order: str, delay: int) -> str:
     return f"OVER (PARTITION BY {', '.join(group)} ORDER BY {order} {bounds})"
 
 
-def _frame_totals(events: DataFrame, group: Sequence[str], time: str, flows: Mapping[str, _Flow]) -> DataFrame:
-    """For the wanted rows, what has entered minus what has left within their group."""
+def _frame_totals(
+    events: DataFrame, group: Sequence[str], time: str, measures: Measures, is_marked: Column | None = None
+) -> DataFrame:
+    """For the wanted rows, what has entered minus what has left within their group.
+
+    A hash leads every sort, because Spark compares only a key's first eight bytes quickly and ids share those.
+    """
+    # One shuffle serves all windows. Coming first, it also carries none of their helper columns.
+    events = events.repartition(*group)
+    for name, measure in _distinct(measures).items():
+        same_value = f"OVER (PARTITION BY _hash, {', '.join(group)}, {measure.column} ORDER BY {time})"
+        edges = {}
+        for edge, neighbour in [(f"_opens_{name}", "lag"), (f"_closes_{name}", "lead")]:
+            stays = f"abs({time} - {neighbour}({time}) {same_value}) <= {measure.span}"
+            found = F.expr(f"if({measure.column} IS NULL OR {stays}, 0, 1)")
+            edges[edge] = found if is_marked is None else F.when(is_marked, F.col(edge)).otherwise(found)
+        events = events.withColumn("_hash", F.xxhash64(*group, measure.column)).withColumns(edges)
 
     def total(weight: str, delay: int) -> str:
         counted = f"if(_role IN ({_OWN}, {delay}), {weight}, NULL)"
         return f"coalesce(sum({counted}) {_growing_frame(['_hash', *group], time, delay)}, 0)"
 
     in_frame = {
-        name: F.expr(f"{total(flow.enters, 0)} - {total(flow.leaves, flow.delay)}") for name, flow in flows.items()
+        name: F.expr(f"{total(flow.enters, 0)} - {total(flow.leaves, flow.delay)}")
+        for name, flow in _flows(measures).items()
     }
-    # Shuffling first keeps the window's masked copies of the weights out of the shuffle. The hash leads the
-    # sort because Spark compares only the first eight bytes of a key quickly, and ids tend to share those.
-    grouped = events.repartition(*group).withColumn("_hash", F.xxhash64(*group))
-    return grouped.withColumns(in_frame).where("_wanted")
+    return events.withColumn("_hash", F.xxhash64(*group)).withColumns(in_frame).where("_wanted")
 
 
-def _sliced_totals(events: DataFrame, slicing: Slicing, flows: Mapping[str, _Flow], row_id: str) -> DataFrame:
+def _sliced_totals(events: DataFrame, slicing: Slicing, measures: Measures, row_id: str) -> DataFrame:
     """:func:`_frame_totals` slice by slice, plus each slice's opening balance.
 
     Whatever happens exactly on a cut is booked in the opening balance. Rows on a cut therefore need nothing
     from their window and are scattered over lanes, which also splits a pile of rows that share one second.
     """
     (time,) = slicing.order
+    flows, hot = _flows(measures), slicing.is_hot()
+    if distinct := _distinct(measures):
+        marks = _stay_marks(events.where(hot), slicing.keys, time, distinct)
+        events = events.unionByName(marks, allowMissingColumns=True)
     placed = (
         slicing.label(events)
         .withColumn("_role", F.when(slicing.is_cut(), _IN_BALANCE).otherwise(_OWN))
@@ -153,12 +135,44 @@ def _sliced_totals(events: DataFrame, slicing: Slicing, flows: Mapping[str, _Flo
     echoes = moves.where(f"_role <> {_OWN} AND NOT _on_cut AND ({SLICE} <> _home OR _home_on_cut)")
 
     together = placed.unionByName(echoes, allowMissingColumns=True)
-    totals = _frame_totals(together, [*slicing.keys, SLICE, "_lane"], time, flows)
+    totals = _frame_totals(together, [*slicing.keys, SLICE, "_lane"], time, measures, is_marked=hot)
     return slicing.attach(totals, _opening_balances(moves, slicing, flows)).withColumns(
         {name: F.expr(f"{name} + coalesce(_opening_{name}, 0)") for name in flows}
     )
 
 
+def _stay_marks(rows: DataFrame, keys: Sequence[str], time: str, measures: Mapping[str, Distinct]) -> DataFrame:
+    """Extra rows for the times at which each value's unbroken stays in the frame open and close.
+
+    This is for groups that no window can hold. A stay cannot break within a block as long as the frame, so
+    each block's first and last sighting are enough, and those are found before the shuffle.
+    """
+    sightings = F.array(
+        *(
+            F.struct(F.lit(index).alias("_measure"), F.lit(m.span).alias("_span"), F.col(m.column).alias("_value"))
+            for index, m in enumerate(measures.values())
+        )
+    )
+    span, first, last = F.col("_span"), F.col("_first"), F.col("_last")
+    by_block = Window.partitionBy(*keys, "_measure", "_value").orderBy("_block")
+    marks = (
+        rows.select(*keys, time, F.inline(sightings))
+        .where(F.col("_value").isNotNull())
+        .groupBy(*keys, "_measure", "_span", "_value", period_number(time, span + 1).alias("_block"))
+        .agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
+        .withColumn("_opens", F.when(~holds(first - F.lag(last).over(by_block) <= span), first))
+        .withColumn("_closes", F.when(~holds(F.lead(first).over(by_block) - last <= span), last))
+        .withColumn(time, F.explode(F.array_distinct(F.array("_opens", "_closes"))))
+        .where(F.col(time).isNotNull())
+    )
+    flags = [
+        holds((F.col("_measure") == index) & (F.col(time) == F.col(edge))).cast("int").alias(f"{edge}_{name}")
+        for index, name in enumerate(measures)
+        for edge in ("_opens", "_closes")
+    ]
+    return marks.select(*keys, time, *flags)
+
+
 def _hot_moves(events: DataFrame, slicing: Slicing, flows: Mapping[str, _Flow]) -> DataFrame:
     """The hot groups' totals per second: once in the slice where they enter, once where each frame drops them."""
     (time,) = slicing.order

@@ -98,14 +98,15 @@ def payload_of(row: Mapping, **more: object) -> bytes:
     return json.dumps({name: row.get(name) for name in TRANSACTION_FIELDS} | more).encode()
 
 
-def tables() -> dict[str, list[dict]]:
-    draw, archive = random.Random(0), transactions(1, 400)
-    topic = transactions(2, 300, days=(52, 53, 60, 82, 83)) + draw.sample(archive, 8)
+def tables(size: int = 1) -> dict[str, list[dict]]:
+    """All standard tables. ``size`` multiplies those that models learn from."""
+    draw, archive = random.Random(0), transactions(1, 400 * size)
+    topic = transactions(2, 300 * size, days=(52, 53, 60, 82, 83)) + draw.sample(archive, 8)
     return {
         "tx_archive": archive,
         "tx_messages": _captured(draw, "tx_id", [(row["tx_id"], row["arrival_ts"], payload_of(row)) for row in topic]),
         "alert_messages": _captured(draw, "alert_id", [_alert(draw, number, archive) for number in range(200)]),
-        "training_rows": [_training_row(draw, row) for row in transactions(3, 200)],
+        "training_rows": [_training_row(draw, row) for row in transactions(3, 400 * size)],
         "score_log": _score_log(draw),
         "events": _events(),
         **_models(),
@@ -141,11 +142,14 @@ def _alert(draw: random.Random, alert_id: int, archive: list[dict]) -> tuple:
 
 
 def _training_row(draw: random.Random, row: dict) -> dict:
+    """Fraud is mostly a large amount, or a fairly large one in a busy hour."""
+    count, amount = draw.randint(0, 6), row["amount"] or 0
+    is_suspicious = (500 if count > 3 else 3000) < amount < math.inf
     return row | {
         "tx_timestamp": draw.choice([None, row["arrival_ts"], row["arrival_ts"] - timedelta(days=300)]),
-        "user_tx_count_1h": draw.randint(0, 6),
+        "user_tx_count_1h": count,
         "user_avg_amount_30d": draw.choice([None, math.nan, math.inf, -5.0, 80.0, 200.0, 950.5]),
-        "is_fraudulent_claim": int((row["amount"] or 0) > 1000 and draw.random() < 0.9),
+        "is_fraudulent_claim": int(is_suspicious and draw.random() < 0.9),
     }
 
 

@@ -45,6 +45,12 @@ def awkward_dir(tmp_path_factory) -> str:
     return awkward.write_folder(tmp_path_factory.mktemp("awkward"), awkward.tables())
 
 
+@pytest.fixture(scope="session")
+def larger_awkward_dir(tmp_path_factory) -> str:
+    """Enough awkward rows to learn from."""
+    return awkward.write_folder(tmp_path_factory.mktemp("larger-awkward"), awkward.tables(size=12))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     """Stored models, and no rows in any other table."""

@@ -11,8 +11,7 @@ from tests.builders import Feed, payment, table_of
 from tests.compare import assert_matches_sql, assert_same_rows
 from txrisk.jobs import archive as jobs
 from txrisk.plans import archive as plans
-from txrisk.plans import ingestion, ingestion_sql
-from txrisk.plans.shared_sql import ARCHIVE, dollars, timed
+from txrisk.plans import archive_sql, ingestion, ingestion_sql
 from txrisk.sources.tables import open_table
 
 
@@ -35,12 +34,9 @@ def test_merging_again_writes_nothing(spark, tmp_path):
 
 
 def test_the_manifest_describes_the_day_folders(spark, awkward_dir):
-    days = f"""
-        SELECT coalesce(strftime(tx_timestamp, '%Y-%m-%d'), 'unknown') AS event_day, count(*) AS row_count,
-               count(DISTINCT user_id) AS user_count, {dollars("sum(cents)")} AS total_amount,
-               min(tx_id) AS min_tx_id, max(tx_id) AS max_tx_id, 1 AS file_count
-        FROM {timed(ARCHIVE)} GROUP BY ALL"""
-    assert_matches_sql(plans.compact_archive_by_day(spark, awkward_dir), days, awkward_dir)
+    manifest = plans.compact_archive_by_day(spark, awkward_dir)
+    assert_matches_sql(manifest.drop("file_count"), archive_sql.DAY_MANIFEST, awkward_dir)
+    assert manifest.select("file_count").distinct().collect() == [(1,)]
 
 
 def test_compaction_replaces_the_table_only_with_a_complete_copy(spark, tmp_path, monkeypatch):

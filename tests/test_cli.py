@@ -4,9 +4,10 @@ import math
 
 import pytest
 
-from tests.builders import cents, pairwise_roc_auc
+from tests.builders import Feed, cents, pairwise_roc_auc, payment, table_of
 from tests.compare import assert_same_rows
 from txrisk import cli
+from txrisk.functions.times import DAY
 from txrisk.models.boosting import Boosting
 from txrisk.models.registry import ModelRegistry
 from txrisk.plans.scoring import topic_to_console_run
@@ -53,13 +54,36 @@ def test_stage_by_stage(spark, run, sample_dir, tmp_path):
     assert console.summary().first()[:2] == (7, math.fsum(map(cents, filter(None, shown))) / 100)
 
 
-def test_the_whole_system_in_one_run(spark, larger_sample_dir):
+@pytest.mark.parametrize("folder", ["larger_awkward_dir", "larger_sample_dir"])
+def test_the_whole_system_in_one_run(spark, request, folder):
     settings = Boosting(n_estimators=4, learning_rate=0.3)
-    rows = topic_to_console_run(spark, larger_sample_dir, settings).toArrow().to_pandas()
+    rows = topic_to_console_run(spark, request.getfixturevalue(folder), settings).toArrow().to_pandas()
     assert rows.tx_id.is_unique and rows.is_alert.equals(rows[PROBABILITY] > 0.5)
     assert pairwise_roc_auc(rows[PROBABILITY], rows[LABEL]) > 0.9
 
 
+@pytest.mark.parametrize("mode", ["placeholders", "rollover"])
+def test_the_other_scoring_modes(spark, run, awkward_dir, tmp_path, mode):
+    Feed(spark, tmp_path).send(payment(1, 90 * DAY, 10.0), payment(2, 90 * DAY, 5000.0, user_id="B"))
+    places = f"--topic ~/topic --models {awkward_dir} --output ~/scored --alerts ~/alerts"
+    assert run(f"score --mode {mode} --threshold 0.1 {places} {CATCH_UP}") == 0
+    assert FolderTopic(f"{tmp_path}/alerts").scan(spark).select("message_id").collect() == [(2,)]
+
+
+def test_upkeep_commands(spark, run, tmp_path):
+    table_of(spark, "tx_archive", [payment(1, 0), payment(2, DAY)]).write.parquet(f"{tmp_path}/archive")
+    Feed(spark, tmp_path).send(payment(3, DAY), payment(4, DAY))
+    for command, result in [
+        ("compact --output ~/days", "days"),
+        ("behaviour --features ~/vectors --quarantine ~/bad", "vectors"),
+        ("daily-features --features ~/daily", "daily"),
+        ("backfill --features ~/daily --first-day 2025-01-02 --last-day 2025-01-02", "daily"),
+        (f"live-features --topic ~/topic --features ~/live {CATCH_UP}", "live"),
+    ]:
+        assert run(f"{command} --archive ~/archive") == 0
+        assert spark.read.parquet(f"{tmp_path}/{result}").count() == 2
+
+
 def test_a_failed_stage_stops_the_later_ones(spark, run, tmp_path, caplog):
     FolderTopic(f"{tmp_path}/topic").publish(spark.sql("SELECT 1L AS message_id, binary('{}') AS payload"))
     assert run("run-all --topic ~/topic --output ~/system") == 1

@@ -116,6 +116,11 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     assert_same_rows(top.select("tx_id", "main_signal"), [(500, "many_locations"), (501, "large_refund")])
 
 
+def test_every_valid_awkward_row_gets_a_finite_anomaly_score(spark, awkward_dir):
+    scored = plans.unsupervised_anomaly_scores(spark, awkward_dir).where("anomaly_score BETWEEN 0 AND 100")
+    assert_same_rows(scored.select("tx_id"), plans.valid_payments(spark, awkward_dir).select("tx_id"))
+
+
 def test_anomalies_overlap_with_the_rules_but_go_beyond_them(spark, larger_sample_dir):
     scores = plans.unsupervised_anomaly_scores(spark, larger_sample_dir).toArrow().to_pandas()
     assert scores.tx_id.is_unique and (scores.anomaly_score >= 0).all()

@@ -8,11 +8,12 @@ from statistics import fmean
 import numpy as np
 import pytest
 
+from tests import awkward
 from tests.builders import walked_margin
-from txrisk.models.diagnostics import permutation_importance
 from txrisk.models.explanations import with_effects
 from txrisk.models.registry import ModelRegistry, ModelUnavailable
 from txrisk.plans.scoring import explain_alerts
+from txrisk.plans.training import feature_importance
 from txrisk.schemas import LABEL, MODEL_INPUTS, PROBABILITY
 from txrisk.sources.tables import literal_table
 
@@ -53,15 +54,15 @@ def test_a_missing_or_half_written_model_cannot_be_loaded(spark, model, tmp_path
         registry.load()
 
 
-def test_importance_is_close_to_its_mean_over_all_shuffles(spark, model):
-    kinds = [(5000.0, 1, 100.0, 1), (10.0, 1, 300.0, 0), (10.0, 5, None, 0), (None, 5, 100.0, 1)]
-    numbered = [(number, *kinds[number // 2500]) for number in range(10_000)]
-    rows = literal_table(spark, numbered, f"tx_id bigint, {INPUTS}, {LABEL} int")
+def test_importance_is_close_to_its_mean_over_all_shuffles(spark, model, tmp_path):
+    kinds = [(5000.0, 1, 100.0, 1), (10.0, 1, 300.0, 0), (10.0, 5, None, 0), (math.nan, 5, 100.0, 1)]
+    rows = [dict(zip([*MODEL_INPUTS, LABEL], kinds[number // 2500]), tx_id=number) for number in range(10_000)]
+    data_dir = awkward.write_folder(tmp_path, awkward.tables() | {"training_rows": rows})
 
     def loss(kind: tuple, **changed: float | None) -> float:
         return np.logaddexp(0, (1 - 2 * kind[-1]) * walked_margin(model, dict(zip(MODEL_INPUTS, kind)) | changed))
 
-    importances = permutation_importance(rows, model).collect()
+    importances = feature_importance(spark, data_dir).collect()
     assert tuple(row.feature for row in importances) == MODEL_INPUTS
     for index, (feature, baseline, shuffled, importance) in enumerate(importances):
         over_all_shuffles = fmean(loss(kind, **{feature: donor[index]}) for kind, donor in product(kinds, kinds))

@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from collections.abc import Callable
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,14 +11,18 @@ from pyspark.sql import functions as F
 
 from tests.awkward import START
 from tests.builders import Feed, payment, table_of, walked_margin
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 from txrisk.functions.times import DAY, HOUR
 from txrisk.models.registry import ModelRegistry
 from txrisk.operators.messages import decode_alerts
-from txrisk.schemas import BEHAVIOUR_FEATURES, TRAILING_FEATURES
+from txrisk.plans.ingestion import heavy_hitters
+from txrisk.plans.ingestion_sql import ARCHIVE_STREAM
+from txrisk.plans.scoring import score_stream_placeholders
+from txrisk.schemas import BEHAVIOUR_FEATURES, BEHAVIOUR_INPUTS, TRAILING_FEATURES
 from txrisk.session import configured
 from txrisk.settings import MAX_BROADCAST_ROWS, MAX_COMMITS
 from txrisk.sources.commits import CommittedTable
+from txrisk.sources.tables import open_table
 from txrisk.sources.topics import FolderTopic, await_all
 from txrisk.streaming import console, features, ingestion, monitors, profiles, scoring
 from txrisk.streaming.history import UserHistories
@@ -89,15 +94,27 @@ def test_placeholders_count_within_each_batch(spark, feed, model, out, tmp_path)
         assert ("ALERT" in row.verdict) == (row.is_fraud == 1)
 
 
-def test_a_running_stream_picks_up_a_new_model(spark, feed, model, out, tmp_path):
+def test_placeholder_scores_follow_from_each_rows_own_inputs(spark, awkward_dir, model, tiny_slices):
+    arrivals = open_table(spark, awkward_dir, "tx_messages").orderBy("arrival_ts", "tx_id").collect()
+    scored = {row.tx_id: row for row in score_stream_placeholders(spark, awkward_dir).collect()}
+    seen = Counter()
+    for row in (scored.pop(message.tx_id) for message in arrivals):
+        seen[row.batch_id] += 1
+        assert row.user_tx_count_1h == seen[row.batch_id]
+        assert row.user_avg_amount_30d == (None if row.amount is None else round(row.amount * 0.95, 2))
+        assert row.fraud_probability == pytest.approx(1 / (1 + math.exp(-walked_margin(model, row))))
+    assert len(seen) == 3 and not scored
+
+
+def test_a_running_stream_picks_up_a_new_model_with_more_inputs(spark, feed, model, out, tmp_path):
     registry = ModelRegistry(spark, f"{tmp_path}/models")
     registry.save(model.first_trees(1))
-    query = scoring.score_stream_with_rollover(spark, feed.endless_source, registry, out)
+    query = scoring.score_stream_with_rollover(spark, feed.endless_source, registry, out, behaviour=True)
     in_future = 300 * 365 * DAY
     try:
         feed.send(payment(1, 0, arrives=-in_future / 10), payment(2, 1, arrives=in_future))
         query.processAllAvailable()
-        registry.save(model)
+        registry.save(replace(model, inputs=BEHAVIOUR_INPUTS))
         feed.send(payment(3, 2, arrives=in_future))
         query.processAllAvailable()
     finally:
@@ -235,3 +252,15 @@ def test_heavy_hitters_are_found_with_few_counters(spark, feed, out):
     for _, user, estimate, messages in listed:
         assert messages == 600 and truth[user] - 0.02 * messages <= estimate <= truth[user]
     assert spark.read.parquet(f"{feed.source.checkpoint}/summaries/commit=2").count() <= 51
+
+
+def test_heavy_hitters_of_an_awkward_topic(spark, awkward_dir):
+    messages = run_sql(ARCHIVE_STREAM, awkward_dir)
+    listed = {row[:2]: row[2:] for row in heavy_hitters(spark, awkward_dir).collect()}
+    for dimension in ("user_id", "merchant"):
+        truth = Counter(messages[dimension].drop_null().to_pylist())
+        for value, count in truth.items():
+            if count > 0.01 * truth.total():
+                assert listed[dimension, value] == (count, truth.total())
+            elif count < 0.005 * truth.total():
+                assert (dimension, value) not in listed

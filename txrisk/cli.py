@@ -107,12 +107,13 @@ def _train(spark: SparkSession, args: Namespace) -> None:
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Score the transaction topic, store every decision and send the alerts."""
     source, registry = _subscription(args.topic, args), ModelRegistry(spark, args.models)
-    destinations = args.output, topic_at(args.alerts)
+    outputs = args.output, topic_at(args.alerts), args.threshold
     if args.mode == "rollover":
-        await_all(scoring.score_stream_with_rollover(spark, source, registry, *destinations, args.threshold))
-        return
-    job = scoring.score_stream_placeholders if args.mode == "placeholders" else scoring.score_stream
-    await_all(job(spark, source, registry.load(args.model_version), *destinations, args.threshold))
+        query = scoring.score_stream_with_rollover(spark, source, registry, *outputs, behaviour=args.behaviour)
+    else:
+        job = scoring.score_stream_placeholders if args.mode == "placeholders" else scoring.score_stream
+        query = job(spark, source, registry.load(args.model_version), *outputs)
+    await_all(query)
 
 
 def _rescore(spark: SparkSession, args: Namespace) -> None:
@@ -186,6 +187,7 @@ def _parser() -> ArgumentParser:
         default="history",
         help="real features with one model (default), the same with each new live model, or no history at all",
     )
+    score.add_argument("--behaviour", action="store_true", help="for rollover: compute all five behavioural features")
     _add_model_options(score)
     _add_stream_options(score)
 
@@ -230,7 +232,8 @@ def _add_settings(command: ArgumentParser, defaults: Rules | Boosting) -> None:
     group = command.add_argument_group(type(defaults).__name__.lower(), defaults.__doc__.splitlines()[0])
     for field in fields(defaults):
         option = f"--{field.name.replace('_', '-')}"
-        group.add_argument(option, type=field.type, default=getattr(defaults, field.name), help="default: %(default)s")
+        default = getattr(defaults, field.name)
+        group.add_argument(option, type=field.type, default=default, metavar="N", help="default: %(default)s")
 
 
 def _settings[Settings: (Rules, Boosting)](defaults: Settings, args: Namespace) -> Settings:

@@ -1,6 +1,6 @@
 """What the queries of :mod:`txrisk.plans.archive` return, in DuckDB SQL."""
 
-from txrisk.plans.shared_sql import ARCHIVE, MESSAGES, TRANSACTION_FIELDS, dollars, timed
+from txrisk.plans.shared_sql import ARCHIVE, MESSAGES, TRANSACTION_FIELDS, dollars, dollars, timed
 
 MERGE_TOPIC_INTO_ARCHIVE = f"""
     SELECT tx_id, {TRANSACTION_FIELDS}, arrival_ts, 'kept' AS merge_action
@@ -17,6 +17,14 @@ DAY_TOTALS = f"""
     FROM {timed(ARCHIVE)}
     GROUP BY ALL"""
 
+# The manifest of a compaction without its file counts, which depend on how the rows were written.
+DAY_MANIFEST = f"""
+    SELECT coalesce(strftime(tx_timestamp, '%Y-%m-%d'), 'unknown') AS event_day, count(*) AS row_count,
+           count(DISTINCT user_id) AS user_count, {dollars("sum(cents)")} AS total_amount,
+           min(tx_id) AS min_tx_id, max(tx_id) AS max_tx_id
+    FROM {timed(ARCHIVE)}
+    GROUP BY ALL"""
+
 ARCHIVE_QUALITY_REPORT = f"""
     SELECT CAST(arrival_ts AS DATE) AS arrival_day, count(*) AS row_count, count(*) FILTER (blank) AS blank_rows,
            count(*) FILTER (t IS NULL) AS bad_time, count(*) FILTER (user_id IS NULL) AS no_user,

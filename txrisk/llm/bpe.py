@@ -20,13 +20,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 from txrisk.llm import tallies
-from txrisk.llm.arrays import as_binary, as_lists, bytes_of, distinct, hashes_of, offsets_of
+from txrisk.llm.arrays import as_binary, as_lists, bytes_of, distinct, hashes_of, in_one_piece, offsets_of
 from txrisk.llm.blocks import Blocks, Columns, block_of, table_builder
-from txrisk.llm.frames import or_empty, set_aside
+from txrisk.llm.frames import or_empty, set_aside, store
 from txrisk.sources.tables import literal_table
 
 # Unicode's White_Space characters, which the tokenizer means by \s.
-_SPACE = r"\t-\r \x85\xA0  -     　"
+_SPACE = r"\t-\r \x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 # The bytes that a byte-level vocabulary spells as themselves. The others are spelled from U+0100 on, in order.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -34,7 +34,9 @@ _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _MAX_FILE_BYTES = 64 << 20
 _TEXT_BYTES_PER_DISTINCT_WORD = 16
 _WORDS_PER_CALL = 10_000
-_PIECES_PER_STEP = 250_000
+# Handing a row to Python costs far more than joining it, so ids are decoded several to a row.
+_IDS_PER_ROW = 8
+_ROWS_PER_STEP = 30_000
 
 
 def load_tokenizer(name: str = "byte_bpe_50k.json", folder: str | None = None) -> Tokenizer:
@@ -97,22 +99,31 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     become U+FFFD.
     """
     rows, restore = set_aside(encoded, "token_ids")
-    pieces = literal_table(encoded.sparkSession, _pieces(tokenizer), "id int, piece binary")
+    pieces = store(literal_table(encoded.sparkSession, _pieces(tokenizer), "id int, piece binary"), "pieces")
     schema = StructType([*rows.schema.toNullable(), StructField("decoded", StringType())])
     as_table = table_builder(schema)
+    others = [name for name in rows.columns if name != "token_ids"]
 
     def reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in _whole_documents(batches):
-            starts = np.flatnonzero(tokens["head"].is_valid())
-            offsets, data = bytes_of(tokens["piece"])
-            texts = as_binary(np.append(offsets[starts], len(data)), data).to_pylist()
-            columns = dict(zip(schema.names, tokens["head"].take(starts).flatten()))
-            yield from as_table(columns | {"decoded": [raw.decode(errors="replace") for raw in texts]}).to_batches()
-
-    # A row travels with its first token only. The broadcast join keeps the tokens in order and in their task.
-    tokens = rows.select(F.inline(F.arrays_zip(F.array(F.struct("*")), F.coalesce("token_ids", F.array()))))
-    spelled = tokens.toDF("head", "id").join(F.broadcast(pieces), "id", "left")
-    return restore(spelled.select("head", "piece").mapInArrow(reassemble, schema), "decoded")
+        for groups in _whole_documents(batches):
+            borders = np.append(np.flatnonzero(groups["head"].is_valid()), len(groups))
+            no_ids, *columns = groups["head"].take(borders[:-1]).flatten()
+            ids = in_one_piece(groups["ids"])
+            token_ids = pa.ListArray.from_arrays(ids.offsets.take(borders), ids.values, mask=in_one_piece(no_ids))
+            offsets, data = bytes_of(groups["spelling"])
+            texts = [raw.decode(errors="replace") for raw in as_binary(offsets[borders], data).to_pylist()]
+            yield from as_table(dict(zip(others, columns), token_ids=token_ids, decoded=texts)).to_batches()
+
+    # The other columns go with the first group only. Broadcast joins keep the groups in order and in their task.
+    starts = F.sequence(F.lit(1), F.greatest(F.size("token_ids"), F.lit(1)), F.lit(_IDS_PER_ROW))
+    groups = F.transform(starts, lambda start: F.slice("token_ids", start, _IDS_PER_ROW))
+    head = F.struct(F.isnull("token_ids").alias("no_ids"), *others)
+    joined = rows.select(F.inline(F.arrays_zip(F.array(head), groups))).toDF("head", "ids")
+    for place in range(_IDS_PER_ROW):
+        table = F.broadcast(pieces.toDF(f"id_{place}", f"piece_{place}"))
+        joined = joined.join(table, F.get("ids", place) == F.col(f"id_{place}"), "left")
+    spelling = F.concat(*(F.coalesce(f"piece_{place}", F.lit(b"")) for place in range(_IDS_PER_ROW)))
+    return restore(joined.select("head", "ids", spelling.alias("spelling")).mapInArrow(reassemble, schema), "decoded")
 
 
 def split_words(text: Column, tokenizer: Tokenizer) -> Column:
@@ -153,7 +164,7 @@ def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """The token rows again, in larger steps that end where a document does."""
     waiting, count = [], 0
     for batch in batches:
-        if count >= _PIECES_PER_STEP and batch["head"].null_count < len(batch):
+        if count >= _ROWS_PER_STEP and batch["head"].null_count < len(batch):
             start = pc.index(batch["head"].is_valid(), True).as_py()
             yield pa.Table.from_batches([*waiting, batch[:start]])
             waiting, count, batch = [], 0, batch[start:]

@@ -34,6 +34,15 @@ def test_a_bad_field_is_null_and_a_bad_payload_is_all_null(spark):
         '[{"amount": 5, "user_id": "A"}]': (None, None),
         b'{"amount": 5, "user_id": "\xff"}': (None, None),
         None: (None, None),
+        '{"amount": 5, "user_id": "A"}],"end":true} junk': (None, None),
+        '{"amount": 5, "user_id": "A"},{"end":true}]} junk': (None, None),
+        '{"amount": 5, "user_id": "A"}],"more":[{}': (None, None),
+        '{"x": "\\" 7", "user_id": 12345678.5, "amount": 1.50}': ("12345678.5", 1.5),
+        '{"extra": {"user_id": 2.0}, "user_id": 1.50, "amount": NaN}': ("1.50", math.nan),
+        '{"user_id": -1e999, "amount": -Infinity, "location": "INF 1.0"}': ("-1e999", -math.inf),
+        '{"amount": "+INF", "user_id": "A"}': ("A", None),
+        '{"amount": "-INF", "user_id": -0}': ("-0", None),
+        '{"amount": +INF, "user_id": "A"}': (None, None),
     }
     decoded = decode_transactions(messages(spark, cases)).select("tx_id", "user_id", "amount")
     assert_same_rows(decoded, [(number, *fields) for number, fields in enumerate(cases.values())])
@@ -50,6 +59,7 @@ def test_cleaning_gives_the_first_reason_and_keeps_the_payload(spark, tmp_path,
     cases = {
         f'{{{TIME}, "user_id": "", "amount": -1}}': None,
         f'{{{TIME}, "amount": "12.5"}}': "corrupt_json",
+        f'{{{TIME}, "user_id": "A", "amount": "+INF"}}': "corrupt_json",
         "oops": "corrupt_json",
         " ": "bad_time",
         '{"timestamp": "soon"}': "bad_time",
@@ -61,7 +71,7 @@ def test_cleaning_gives_the_first_reason_and_keeps_the_payload(spark, tmp_path,
     assert [row.tx_id for row in valid.collect()] == [0]
     quarantined = {row.payload.decode(): row.reject_reason for row in rejected.collect()}
     assert quarantined == {payload: reason for payload, reason in cases.items() if reason}
-    assert "'valid': 1, 'corrupt_json': 2, 'bad_time': 2, 'no_user': 1, 'bad_amount': 1" in caplog.text
+    assert "'valid': 1, 'corrupt_json': 3, 'bad_time': 2, 'no_user': 1, 'bad_amount': 1" in caplog.text
 
 
 def test_published_transactions_decode_to_their_source(spark, awkward_dir):

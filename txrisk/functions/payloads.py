@@ -1,28 +1,51 @@
 """JSON message payloads: strict about the text, lenient about single fields."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, StringType, StructField, StructType
 
 from txrisk.functions.columns import ColumnOrName, as_column, holds, reusable
 
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "problem"}
 
+# No sender knows this field name, so no payload can imitate the frame around it.
+_FRAME_NAME = f"f{secrets.token_hex(12)}"
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_DIGITS = r"-?\d[\d.eE+-]*+"
+_NUMBER = rf"{_DIGITS}|-?Infinity|NaN"
+# What Spark makes of a number in a text field where that may differ from the sender's spelling.
+_RESPELLED = r'(?m)^(?:-?\d+\.\d+(?:E-?\d+)?|0|"-?Infinity")$'
+# Spellings that Spark takes for infinities, but the wire format does not.
+_FOREIGN_INFINITIES = ("+INF", "-INF", "+Infinity")
+
 
 def _parse_framed(text: Column, schema: StructType) -> Column:
-    """Parse the text as the only item of an array that is followed by an end mark.
+    """Parse the text as the first item of an array whose second item is the end mark.
 
     ``from_json`` stops reading after the first value and accepts whatever follows it. Inside the frame,
-    trailing text breaks the array, adds an item or hides the end mark.
+    trailing text breaks the array, ends it early or pushes the mark from its place.
     """
-    frame = StructType().add("items", ArrayType(schema)).add("end", BooleanType()).add("problem", StringType())
-    return F.from_json(F.concat(F.lit('{"items":['), text, F.lit('],"end":true}')), frame, _JSON_OPTIONS)
+    item = StructType([*schema, StructField(_FRAME_NAME, BooleanType())])
+    frame = StructType().add(_FRAME_NAME, ArrayType(item)).add("problem", StringType())
+    framed = F.concat(F.lit(f'{{"{_FRAME_NAME}":['), text, F.lit(f',{{"{_FRAME_NAME}":true}}]}}'))
+    return F.from_json(framed, frame, _JSON_OPTIONS)
 
 
 def _text(payload: ColumnOrName) -> Column:
     return F.try_validate_utf8(as_column(payload).cast("string"))
 
 
+def _fields(parsed: ColumnOrName) -> Column:
+    return F.get(as_column(parsed)[_FRAME_NAME], 0)
+
+
+def _names(schema: StructType, kind: DataType) -> list[str]:
+    return [field.name for field in schema if field.dataType == kind]
+
+
 @reusable
 def parse_payload(payload: ColumnOrName, schema: StructType) -> Column:
     """Parse UTF-8 JSON bytes. Take the result apart with :func:`payload_record` and :func:`is_mistyped`."""
@@ -30,21 +53,46 @@ def parse_payload(payload: ColumnOrName, schema: StructType) -> Column:
 
 
 @reusable
-def payload_record(payload: ColumnOrName, parsed: ColumnOrName) -> Column:
+def parse_spelling(payload: ColumnOrName, parsed: ColumnOrName, schema: StructType) -> Column:
+    """The fields as the sender spelled them, for the few payloads where that matters; null for all others.
+
+    Spark writes a number anew when it reads it as text, so the bare numbers are put in quotes first.
+    """
+    raw = as_column(payload).cast("string")
+    texts = F.concat_ws("\n", *(_fields(parsed)[name] for name in _names(schema, StringType())))
+    matters = texts.rlike(_RESPELLED) | raw.contains("INF") | raw.contains("+Inf")
+    quoted = F.regexp_replace(raw, rf'\G((?:{_STRING}|(?!{_NUMBER})[^"])*+)({_NUMBER})', '$1"$2"')
+    as_texts = StructType([StructField(name, StringType()) for name in (*schema.names, "problem")])
+    return F.when(matters, F.from_json(quoted, as_texts, _JSON_OPTIONS | {"allowNonNumericNumbers": "false"}))
+
+
+@reusable
+def payload_record(payload: ColumnOrName, parsed: ColumnOrName, spelling: ColumnOrName, schema: StructType) -> Column:
     """The payload's fields as a struct, or null unless the payload is exactly one well-formed object.
 
     Missing and wrongly typed fields are null and leave the others intact. Spark flags a wrong type and
     broken syntax alike, so the few flagged payloads are parsed once more without any typed field.
     """
-    parsed = as_column(parsed)
+    parsed, spelling = as_column(parsed), as_column(spelling)
+    values = {name: _fields(parsed)[name] for name in schema.names}
+    for name in _names(schema, StringType()):
+        values[name] = F.when(spelling[name].rlike(rf"\A{_DIGITS}\z"), spelling[name]).otherwise(values[name])
+    for name in _names(schema, DoubleType()):
+        values[name] = F.when(~holds(spelling[name].isin(*_FOREIGN_INFINITIES)), values[name])
+
     untyped = _parse_framed(_text(payload), StructType().add("any", StringType()))
-    sound_syntax = parsed["problem"].isNull() | untyped["problem"].isNull()
-    return F.when(parsed["end"] & (F.size(parsed["items"]) == 1) & sound_syntax, F.get(parsed["items"], 0))
+    sound_syntax = (parsed["problem"].isNull() | untyped["problem"].isNull()) & spelling["problem"].isNull()
+    is_one_object = _fields(parsed).isNotNull() & F.get(parsed[_FRAME_NAME], 1)[_FRAME_NAME]
+    return F.when(is_one_object & sound_syntax, F.struct(*(value.alias(name) for name, value in values.items())))
 
 
-def is_mistyped(parsed: ColumnOrName) -> Column:
+@reusable
+def is_mistyped(parsed: ColumnOrName, spelling: ColumnOrName, schema: StructType) -> Column:
     """For a well-formed payload: whether a number field held something else, such as ``"12.5"``."""
-    return as_column(parsed)["problem"].isNotNull()
+    mistyped = as_column(parsed)["problem"].isNotNull()
+    for name in _names(schema, DoubleType()):
+        mistyped |= holds(as_column(spelling)[name].isin(*_FOREIGN_INFINITIES))
+    return mistyped
 
 
 def is_blank(payload: ColumnOrName) -> Column:

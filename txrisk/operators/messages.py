@@ -4,18 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from txrisk.functions.columns import computed_once, finite_or_null, reusable
+from txrisk.functions.columns import ColumnOrName, as_column, computed_once, finite_or_null, reusable
 from txrisk.functions.formats import wire_format
-from txrisk.functions.payloads import encode_payload, is_mistyped, parse_payload, payload_record
+from txrisk.functions.payloads import encode_payload, is_mistyped, parse_payload, parse_spelling, payload_record
 from txrisk.functions.risk import MISSING_TEXT
 from txrisk.schemas import ALERT, TRANSACTION, TRANSACTION_FIELDS
 
 
 def with_record(messages: DataFrame, schema: StructType) -> DataFrame:
     """Add ``record``, the payload's fields (null unless it is a JSON object), and the flag ``mistyped``."""
-    record, mistyped = payload_record("payload", "_parsed"), is_mistyped("_parsed")
+    record = payload_record("payload", "_parsed", "_spelling", schema)
+    mistyped = is_mistyped("_parsed", "_spelling", schema)
     return (
         messages.withColumn("_parsed", parse_payload("payload", schema))
+        .withColumn("_spelling", parse_spelling("payload", "_parsed", schema))
         .withColumn("_outcome", F.struct(record.alias("record"), mistyped.alias("mistyped")))
         .withColumn("_outcome", computed_once("_outcome"))
         .select(*messages.columns, "_outcome.*")
@@ -69,6 +71,6 @@ def alert_payload() -> Column:
     return encode_payload(*(value(field).alias(field.name) for field in ALERT))
 
 
-def encode_alerts(alerts: DataFrame) -> DataFrame:
-    """One alert message per scored row, identified by its transaction."""
-    return alerts.select(F.col("tx_id").alias("message_id"), alert_payload().alias("payload"))
+def encode_alerts(alerts: DataFrame, message_id: ColumnOrName = "tx_id") -> DataFrame:
+    """One alert message per scored row, by default identified by its transaction."""
+    return alerts.select(as_column(message_id).alias("message_id"), "arrival_ts", alert_payload().alias("payload"))

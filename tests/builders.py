@@ -61,6 +61,11 @@ def cents(amount: float) -> int:
     return int((Decimal(repr(amount)) * 100).to_integral_value(ROUND_HALF_UP))
 
 
+def mean_dollars(total_cents: int, count: int) -> float:
+    """The mean, rounded half away from zero to cents."""
+    return math.copysign((2 * abs(total_cents) + count) // (2 * count) / 100, -1 if total_cents < 0 else 1)
+
+
 def walked_margin(model: TreeEnsemble, inputs: Mapping[str, float | None]) -> float:
     """A row's log-odds, by walking each tree from its root."""
     nodes = {(node.tree_no, node.node_no): node for node in model.nodes.itertuples()}

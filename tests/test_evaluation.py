@@ -5,10 +5,10 @@ import pytest
 
 from tests.builders import pairwise_roc_auc, pointwise_pr_auc
 from tests.compare import assert_same_rows
-from txrisk.operators import calibration, curves, scores
+from txrisk.operators import calibration, curves, scores, sketches
 from txrisk.plans import evaluation as plans
 from txrisk.schemas import LABEL, PROBABILITY
-from txrisk.sources.tables import literal_table, open_table
+from txrisk.sources.tables import literal_table, open_table, table_path
 
 SCORED = f"model_version bigint, {PROBABILITY} double, {LABEL} int"
 
@@ -64,6 +64,23 @@ def test_streamed_areas_are_close_to_the_exact_ones(spark, request, folder):
             assert areas == [None, None]
 
 
+def test_streamed_areas_follow_scores_that_crowd_together(spark, tmp_path):
+    log = spark.range(60_000).selectExpr(
+        "id AS tx_id",
+        "id % 2 AS model_version",
+        "timestamp_seconds(pmod(hash(id), 1000)) AS arrival_ts",
+        f"0.5D + id * 1e-13 AS {PROBABILITY}",
+        f"int(if(id % 2 = 0, id > 54000, pmod(hash(id, 1), 4000) < id - 58000)) AS {LABEL}",
+    )
+    log.write.parquet(table_path(str(tmp_path), "score_log"))
+    exact = curves.evaluate(log, ["model_version"])
+    estimates = plans.approx_curve_areas(spark, str(tmp_path)).join(exact, "model_version")
+    separated, mixed = estimates.orderBy("model_version").collect()
+    assert (separated.approx_roc_auc, separated.approx_pr_auc) == pytest.approx((1, 1))
+    assert (mixed.approx_roc_auc, mixed.approx_pr_auc) == pytest.approx((mixed.roc_auc, mixed.pr_auc), abs=0.001)
+    assert sketches.thin_score_counts(curves.score_counts(log, []), [], steps=64).count() < 640
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir"])
 def test_corrections_lie_at_the_minimum_of_the_log_loss(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

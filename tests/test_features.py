@@ -15,10 +15,10 @@ from txrisk.operators import features
 from txrisk.operators.anomaly import learn_profile, with_anomaly_scores
 from txrisk.operators.cleaning import valid_transactions, with_event_time
 from txrisk.plans import features as plans
-from txrisk.plans.features_sql import SUSPICIOUS_TRANSACTIONS
+from txrisk.plans.features_sql import POINT_IN_TIME_FEATURES, SUSPICIOUS_TRANSACTIONS
 from txrisk.schemas import BEHAVIOUR_ROW, TRAILING_FEATURES
 from txrisk.session import configured
-from txrisk.settings import MAX_BROADCAST_ROWS
+from txrisk.settings import MAX_BROADCAST_ROWS, MAX_PASS_ROWS, MIN_SLICE_ROWS
 from txrisk.sources.tables import literal_table
 
 # Each row with its one-hour count and its 30-day mean.
@@ -59,6 +59,33 @@ def test_rebuilding_the_feature_table_leaves_one_copy(example, tmp_path):
     assert jobs.preview_features(table).count() == 10
 
 
+# Each row with its 30-day mean. The largest amounts leave the frame first.
+ABSURD_AMOUNTS = [
+    *((payment(number, number, 2e16), 2e16) for number in (1, 2, 3)),
+    (payment(4, 4, 9e17), 2.4e17),
+    (payment(5, 5, 45035996273704.97, user_id="B"), 45035996273704.97),
+    (payment(6, 6, 1e308, user_id="C"), 1e308),
+    (payment(7, 7, 1e308, user_id="C"), 1e308),
+    (payment(8, 20 * DAY, 3e40, user_id="C"), 1e308 / 3 * 2),
+    (payment(9, 40 * DAY, 0.01, user_id="C"), 1.5e40),
+    (payment(10, 60 * DAY, 0.04, user_id="C"), 0.03),
+]
+
+
+def test_absurd_amounts_count_in_full_and_leave_no_trace(spark, tmp_path):
+    table = jobs.build_feature_table(table_of(spark, "tx_archive", (row for row, _ in ABSURD_AMOUNTS)), str(tmp_path))
+    assert [row.user_avg_amount_30d for row in table.orderBy("tx_id").collect()] == [mean for _, mean in ABSURD_AMOUNTS]
+    assert table.where("velocity_spike").select("tx_id").collect() == [(4,)]
+
+
+def test_an_archive_taken_in_several_passes_gives_the_same_features(spark, awkward_dir):
+    with configured(spark, {MAX_PASS_ROWS.key: 130, MIN_SLICE_ROWS.key: 130}):
+        featured = plans.point_in_time_features(spark, awkward_dir)
+    write_ids = {path.split("-")[-2] for path in featured.inputFiles()}
+    assert len(write_ids) > 1
+    assert_matches_sql(featured, POINT_IN_TIME_FEATURES, awkward_dir)
+
+
 def test_clocks_that_are_centuries_off_can_be_stored(spark, tmp_path):
     rows = [payment(1, 0, timestamp="0001-01-01 00:00:00"), payment(2, 0, timestamp="1582-10-10 12:00:00")]
     table = jobs.build_daily_features(table_of(spark, "tx_archive", rows), str(tmp_path))

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.builders import values_of
+from tests.builders import mean_dollars, values_of
 from txrisk.functions import formats, money, risk, times
 from txrisk.functions.draws import uniform_draw
 from txrisk.functions.rules import fraud_label, high_value, velocity_spike
@@ -37,8 +37,19 @@ def test_absurd_amounts_stop_no_sum(spark):
 @given(st.lists(st.tuples(st.integers(-999, 999) | st.integers(-(10**20), 10**20), st.integers(20, 60)), min_size=1))
 def test_means_round_half_away_from_zero(spark, pairs):
     rows = literal_table(spark, pairs, f"total {money.TOTAL_CENTS_TYPE}, payments bigint")
-    expected = [math.copysign(int(Fraction(abs(total), count) + Fraction(1, 2)), total) / 100 for total, count in pairs]
-    assert [row[0] for row in rows.select(money.rounded_mean("total", "payments")).collect()] == expected
+    expected = [mean_dollars(total, count) for total, count in pairs]
+    assert [row[0] for row in rows.select(money.rounded_mean("total", F.lit(0.0), "payments")).collect()] == expected
+
+
+def test_huge_amounts_count_in_full(spark):
+    groups = [[2e16, 2e16, 2e16, 9e17], [45035996273704.97], [-1e25, 0.07, 1e25], [2.0**46, -0.01], [1e29, 3e13]]
+    groups.append([1e308])
+    rows = [(number, amount) for number, amounts in enumerate(groups) for amount in amounts]
+    sums = literal_table(spark, rows, "no int, x double").groupBy("no")
+    sums = sums.agg(F.count("*").alias("n"), *money.money_sums("x"))
+    found = sums.orderBy("no").select(money.to_dollars(), money.rounded_mean("cents", "excess", "n")).collect()
+    totals = [sum(round(Fraction(amount) * 100) for amount in amounts) for amounts in groups]
+    assert found == [(total / 100, mean_dollars(total, len(amounts))) for total, amounts in zip(totals, groups)]
 
 
 @few_examples
@@ -106,6 +117,10 @@ def test_rules_are_strict_exact_and_never_null(spark):
         (math.nan, 9, 1.0): (False, False),
         (math.inf, 9, 1.0): (False, False),
         (None, 9, 1.0): (False, False),
+        (9e17, 4, 2.4e17): (True, True),
+        (3.6e17, 4, 2.4e17): (False, True),
+        (1e308, 4, 6e307): (True, True),
+        (-1e308, 4, 1.0): (False, False),
     }
     rows = literal_table(spark, cases, "amount double, user_tx_count_1h bigint, user_avg_amount_30d double")
     assert rows.select(velocity_spike(), high_value()).collect() == list(cases.values())

@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 from tests.awkward import START
 from tests.builders import Feed, payment, table_of, walked_margin
 from tests.compare import assert_same_rows, run_sql
+from tests.test_features import ABSURD_AMOUNTS
 from txrisk.functions.times import DAY, HOUR
 from txrisk.models.registry import ModelRegistry
+from txrisk.operators import arrival_features
+from txrisk.operators.cleaning import valid_transactions
+from txrisk.operators.footprint import Footprint
 from txrisk.operators.messages import decode_alerts
 from txrisk.plans.ingestion import heavy_hitters
 from txrisk.plans.ingestion_sql import ARCHIVE_STREAM
@@ -139,29 +143,77 @@ def test_behaviour_history_is_released_and_off_time_rows_are_set_aside(spark, fe
     feed.send(payment(1, 0, user_id="idle"), payment(2, 11 * DAY, 30.0, merchant="x"))
     feed.send(payment(3, 40 * DAY, 20.0, merchant="y"), payment(4, 0, arrives=40 * DAY), payment(5, 40 * DAY, None))
     feed.send(payment(6, 41 * DAY, 10.0, merchant="z"))
-    with configured(spark, {MAX_COMMITS.key: 1}):
-        await_all(features.stream_behaviour_vectors(spark, feed.source, out, f"{tmp_path}/side"))
+    feed.send(payment(7, 12 * DAY))
+    await_all(features.stream_behaviour_vectors(spark, feed.source, out, f"{tmp_path}/side"))
 
     last = features.behaviour_table(spark, out).read().where("tx_id = 6").select(*BEHAVIOUR_FEATURES)
     assert last.collect() == [(1, 20.0, 10.0, 2, 0)]
-    set_aside = features.set_aside_table(spark, f"{tmp_path}/side").read()
-    assert_same_rows(set_aside.select("tx_id", "reject_reason"), [(4, "off_time"), (5, "bad_amount")])
-    kept = UserHistories(spark, feed.source.checkpoint, behaviour=True).table.read()
-    assert_same_rows(kept.select("user_id", "merchant"), [("A", None), ("A", "y"), ("A", "z")])
+    set_aside = features.set_aside_table(spark, f"{tmp_path}/side").read().select("tx_id", "reject_reason")
+    assert_same_rows(set_aside, [(4, "off_time"), (5, "bad_amount"), (7, "history_released")])
+    on_disk = spark.read.parquet(UserHistories(spark, feed.source.checkpoint).table.path)
+    seconds = on_disk.where("NOT whole_day").select("user_id", "merchant")
+    assert_same_rows(seconds, [("A", None), ("A", "y"), ("A", "z")])
+    assert on_disk.where("user_id = 'idle'").isEmpty()
+
+
+def test_absurd_amounts_are_exact_on_the_stream_too(spark, feed, out):
+    rows = [row for row, _ in ABSURD_AMOUNTS]
+    for batch in (rows[:2], rows[2:8], rows[8:]):
+        feed.send(*batch)
+    await_all(features.stream_features(spark, feed.source, out))
+    stored = features.feature_table(spark, out).read().orderBy("tx_id").collect()
+    assert [row.user_avg_amount_30d for row in stored] == [mean for _, mean in ABSURD_AMOUNTS]
+
+
+def rows_scanned(rows) -> int:
+    """How many rows the Parquet reader delivers for a plan without a shuffle."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+def test_a_small_batch_costs_little_of_a_long_history(spark, tmp_path, monkeypatch):
+    histories, every = UserHistories(spark, str(tmp_path)), 30
+    moments = spark.range(int(START.timestamp()), int(START.timestamp()) + 60 * DAY, every)
+    histories.add(moments.selectExpr("'A' AS user_id", "timestamp_seconds(id) AS tx_timestamp", "2D AS amount"), 0)
+    now = 50 * DAY + 12 * HOUR
+    wrong_clocks = (payment(year, 0, 2.0, now, timestamp=f"{year}-01-01 00:00:00") for year in range(1900, 2000))
+    batch = valid_transactions(table_of(spark, "tx_archive", [payment(1, now, 2.0), *wrong_clocks]))
+    assert rows_scanned(histories.behind(Footprint(batch), before=1)) < moments.count() / 6
 
+    swept, sweep = [], arrival_features.sums_on_arrival
+
+    def counting(changes, *arguments):
+        swept.append(changes.where("tx_id = 0").count())
+        return sweep(changes, *arguments)
+
+    monkeypatch.setattr(arrival_features, "sums_on_arrival", counting)
+    with histories.features(batch, 1) as featured:
+        assert featured.where("tx_id = 1").select(*TRAILING_FEATURES).collect() == [(HOUR // every + 2, 2.0)]
+    assert swept[0] <= 32
+
+
+def test_neither_a_wrong_clock_nor_a_lagging_partition_loses_a_row(spark, feed, out, tmp_path):
+    def start():
+        return features.sliding_activity(spark, feed.source, out, f"{tmp_path}/side", size=60, slide=60)
 
-def test_a_wrong_clock_closes_no_window_and_closed_ones_are_released(spark, feed, out, tmp_path):
     feed.send(payment(1, 0), payment(2, 900 * DAY, arrives=1), payment(3, 610, arrives=10))
-    feed.send(payment(4, 1, arrives=601))
-    for tx_id in (5, 6, 7):
-        feed.send(payment(tx_id, DAY))
-    windows, side = features.sliding_activity(spark, feed.source, out, f"{tmp_path}/side", size=60, slide=60)
-    await_all(windows, side)
-
-    counts = features.activity_table(spark, out).read().orderBy("window_start").select("tx_count")
-    assert counts.collect() == [(2,), (1,), (3,)]
+    feed.send(payment(4, 1, arrives=601), payment(5, 20 * DAY))
+    feed.send(payment(6, 20 * DAY), payment(7, 20 * DAY))
+    await_all(query := start())
+    feed.send(payment(8, 2, 40.0))
+    crash_and_restart(start, after_writing=out)
+
+    windows = features.activity_table(spark, out).read().orderBy("window_start").select("tx_count", "mean_amount")
+    assert windows.collect() == [(3, 20.0), (1, 10.0), (3, 10.0)]
     assert spark.read.parquet(f"{tmp_path}/side").select("tx_id").collect() == [(2,)]
-    assert windows.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert not query.lastProgress.stateOperators
+
+
+def test_the_lag_monitor_counts_a_message_from_months_ago(spark, feed, out):
+    for second in (0, 90 * DAY, 90 * DAY, 5):
+        feed.send(payment(1, second))
+    await_all(monitors.monitor_ingestion_lag(spark, feed.source, out))
+    assert monitors.lag_table(spark, out).read().select("message_count").collect() == [(2,), (2,)]
 
 
 def test_late_rows_never_overwrite_a_profile_and_replays_count_once(spark, feed, out):
@@ -186,8 +238,12 @@ def test_a_dropped_copy_still_counts_as_seen_after_a_restart(spark, feed, out):
     feed.send(payment(4, 0, arrives=2 * DAY), payment(5, 0, arrives=3 * DAY + 0.001))
     crash_and_restart(start, after_writing=out)
     feed.send(payment(6, 0, arrives=3 * DAY + 1), payment(7, 0, arrives=3 * DAY + 1, merchant=""))
-    await_all(start())
-    assert_same_rows(ingestion.transaction_table(spark, out).read().select("tx_id"), [(1,), (5,), (7,)])
+    feed.send(payment(8, 8), payment(9, 3 * DAY + 2))
+    feed.send(payment(10, 10), payment(11, 11, None))
+    await_all(query := start())
+    assert_same_rows(ingestion.transaction_table(spark, out).read().select("tx_id"), [(1,), (5,), (7,), (9,)])
+    assert_same_rows(ingestion.unjudged_table(spark, out).read().select("tx_id"), [(8,), (10,)])
+    assert any("rocksdb" in name for name in query.lastProgress.stateOperators[0].customMetrics)
 
 
 def test_the_console_shows_the_latest_fifty_and_the_totals_show_all(spark, feed, out, tmp_path):
@@ -213,14 +269,15 @@ def test_undecodable_alerts_are_quarantined_with_their_payload(spark, feed, out,
     assert quarantined.select("message_id", "payload").collect() == [(2, b"\xff oops")]
 
 
-def test_an_open_burst_survives_a_restart(spark, feed, out):
+def test_an_open_burst_survives_a_restart_and_a_late_alert_is_set_aside(spark, feed, out):
     bursts = AlertBursts(spark, feed.source, out)
-    for arrivals in ([0, 1800], [3600, 5400.001], [DAY]):
+    for arrivals in ([0, 1800], [3600, 5400.001], [DAY], [DAY - 600, DAY - 601]):
         feed.send(*(payment(round(moment), 0, arrives=moment) for moment in arrivals))
         await_all(bursts.start())
     bursts.finish()
     found = bursts.table.read().select(F.unix_seconds("burst_start") - int(START.timestamp()), "alert_count")
-    assert_same_rows(found, [(0, 3), (5400, 1), (DAY, 1)])
+    assert_same_rows(found, [(0, 3), (5400, 1), (DAY - 600, 2)])
+    assert bursts.late.read().select("alert_id").collect() == [(DAY - 601,)]
 
 
 def test_alerts_wait_for_a_lagging_transaction_stream(spark, feed, out, tmp_path):
@@ -237,6 +294,22 @@ def test_alerts_wait_for_a_lagging_transaction_stream(spark, feed, out, tmp_path
     assert_same_rows(matcher.table.read(), [(100, 2, 2, 1500), (101, 0, None, None)])
 
 
+def test_a_quiet_alert_stream_causes_no_rewrites_and_a_late_alert_is_matched_once(spark, feed, out, tmp_path):
+    payments, matcher = Feed(spark, tmp_path / "payments"), AlertMatcher(spark, feed.source, out)
+    transactions = ingestion.read_transactions(spark, payments.source)
+    for day in range(3):
+        payments.send(payment(day, day * DAY))
+    with configured(spark, {MAX_COMMITS.key: 1}):
+        await_all(matcher.start(transactions))
+    assert spark.read.parquet(f"{feed.source.checkpoint}/waiting").count() == 3
+
+    feed.send(payment(101, DAY, arrives=DAY + 1), payment(102, 2 * DAY))
+    feed.send(payment(100, 0, arrives=2))
+    await_all(matcher.start(transactions))
+    matcher.finish()
+    assert_same_rows(matcher.table.read(), [(100, 1, 0, 2000), (101, 1, 1, 1000), (102, 1, 2, 0)])
+
+
 def test_heavy_hitters_are_found_with_few_counters(spark, feed, out):
     batches = [
         ["early"] * 90 + ["steady"] * 25 + [f"a{number}" for number in range(85)],

@@ -1,12 +1,18 @@
 """Exact money arithmetic.
 
-Sums of doubles depend on the order of the rows, so they change with the partitioning and can tip a mean
-or a rule over by a cent. Amounts are therefore taken to whole cents first and added as decimals.
+Sums of doubles depend on the order of the rows, so they change with the partitioning and can tip a mean or a rule
+over by a cent. An amount is therefore split into two whole numbers that are added separately: its *excess*, the
+multiples of 2^46 (some 70 trillion) dollars, and the rest in *cents*. Only absurd amounts have an excess, but with it
+every finite amount counts in full, and none can overflow a sum or swallow the cents of the others.
+
+Excesses are doubles, so they add up exactly to 6 * 10^29 dollars and with a double's precision beyond. Sums that are
+subtracted from each other, as trailing frames are, use :class:`ExcessDigits` and stay exact at any size.
 """
 
-import math
+from dataclasses import dataclass
+from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.columns import ColumnOrName, as_column, is_finite, quotient, reusable
@@ -14,42 +20,127 @@ from txrisk.functions.columns import ColumnOrName, as_column, is_finite, quotien
 # 18 digits is the widest decimal that Spark stores in a machine word; sums widen by themselves.
 CENTS_TYPE = "decimal(18,0)"
 TOTAL_CENTS_TYPE = "decimal(38,0)"
-_MAX_CENTS = math.nextafter(1e18, 0)
+# The columns of :func:`money_parts` and :func:`money_sums` in a stored table.
+MONEY = f"cents {TOTAL_CENTS_TYPE}, excess double"
+
+EXCESS_UNIT = 2**46
+# Below this many dollars, multiplying by 100 errs by far less than a cent.
+_ORDINARY = 2**30
+# Below this, a double holds every whole number.
+_WHOLE = 2**53
+_DIGIT_BITS = 30
+
+
+def _nearest_cent(dollars: Column) -> Column:
+    return (dollars * 100 + F.signum(dollars) * 0.5).cast("bigint")
 
 
 @reusable
 def to_cents(amount: ColumnOrName) -> Column:
-    """Dollars at their nearest cent; null unless finite.
+    """An amount without its excess, at the nearest cent; null unless finite."""
+    amount = as_column(amount)
+    large = (amount % EXCESS_UNIT).cast("bigint") * 100 + _nearest_cent(amount % 1)
+    return F.when(F.abs(amount) < _ORDINARY, _nearest_cent(amount)).when(is_finite(amount), large).cast(CENTS_TYPE)
 
-    An amount beyond 10^16 dollars counts as that much, so that one absurd message cannot stop a job.
-    """
-    half_further_out = as_column(amount) * 100 + F.signum(amount) * 0.5
-    bounded = F.greatest(F.least(half_further_out, F.lit(_MAX_CENTS)), F.lit(-_MAX_CENTS))
-    return F.when(is_finite(amount), bounded.cast("bigint").cast(CENTS_TYPE))
+
+@reusable
+def to_excess(amount: ColumnOrName) -> Column:
+    """How many whole times an amount holds :data:`EXCESS_UNIT`; null unless finite."""
+    amount = as_column(amount)
+    multiples = (amount - amount % EXCESS_UNIT) / EXCESS_UNIT
+    return F.when(F.abs(amount) < EXCESS_UNIT, 0.0).when(is_finite(amount), multiples)
+
+
+def money_parts(amount: ColumnOrName) -> dict[str, Column]:
+    return {"cents": to_cents(amount), "excess": to_excess(amount)}
+
+
+def money_sums(amount: ColumnOrName | None = None) -> list[Column]:
+    """Aggregates ``cents`` and ``excess``: the sums of an amount's parts, or else of the columns of those names."""
+    parts = {"cents": "cents", "excess": "excess"} if amount is None else money_parts(amount)
+    return [F.sum(part).alias(name) for name, part in parts.items()]
+
+
+def _all_cents(cents: Column, excess: Column) -> Column:
+    """Both parts as one decimal; null if that would be too long."""
+    unit = F.lit(Decimal(EXCESS_UNIT * 100))
+    return F.when(F.abs(excess) < _WHOLE, excess.cast("bigint").cast("decimal(16,0)") * unit + cents)
 
 
-def to_dollars(cents: ColumnOrName) -> Column:
-    return as_column(cents).cast("double") / 100
+@reusable
+def to_dollars(cents: ColumnOrName = "cents", excess: ColumnOrName = "excess") -> Column:
+    """The double nearest to a sum. Decimals are an order of magnitude slower, so they are kept for large sums."""
+    cents, excess = as_column(cents), as_column(excess)
+    return F.coalesce(
+        F.when((excess == 0) & (F.abs(cents) < _WHOLE), cents.cast("bigint") / 100),
+        (_all_cents(cents, excess) * F.lit(Decimal("0.01"))).cast("double"),
+        excess * EXCESS_UNIT + cents.cast("double") / 100,
+    )
 
 
-def total_dollars(cents: ColumnOrName) -> Column:
-    """Aggregate: the exact sum of a cents column in dollars, 0 if there is nothing to add."""
-    return F.coalesce(to_dollars(F.sum(cents)), F.lit(0.0))
+def total_dollars(cents: ColumnOrName = "cents", excess: ColumnOrName = "excess") -> Column:
+    """Aggregate: the sum of the two parts in dollars, 0 if there is nothing to add."""
+    return F.coalesce(to_dollars(F.sum(cents), F.sum(excess)), F.lit(0.0))
 
 
+@reusable
 def exact_total(amount: ColumnOrName) -> Column:
     """Aggregate: the exact sum of the finite amounts, 0 if there are none."""
-    return total_dollars(to_cents(amount))
+    return total_dollars(**money_parts(amount))
 
 
 @reusable
-def rounded_mean(total_cents: ColumnOrName, count: ColumnOrName) -> Column:
-    """The mean in dollars, rounded half away from zero to cents; null when the count is 0."""
-    total, count = as_column(total_cents), F.nullifzero(count)
+def rounded_mean(cents: ColumnOrName, excess: ColumnOrName, count: ColumnOrName) -> Column:
+    """A sum's mean in dollars, rounded half away from zero to cents; null when the count is 0."""
+    cents, excess, count = as_column(cents), as_column(excess), F.nullifzero(count)
 
-    def nearest(cents: Column) -> Column:
+    def half_further_out(total: Column) -> Column:
         half = quotient(count, 2)
-        return quotient(F.try_add(cents, F.when(cents < 0, -half).otherwise(half)), count)
+        return total + F.when(total < 0, -half).otherwise(half)
+
+    small, large = half_further_out(cents.cast("bigint")), half_further_out(_all_cents(cents, excess))
+    return F.coalesce(
+        F.when((excess == 0) & (F.abs(cents) < _WHOLE), quotient(small, count) / 100),
+        ((large - large % count) / (count * 100)).cast("double"),
+        (excess + cents.cast("double") / (EXCESS_UNIT * 100)) / count * EXCESS_UNIT,
+    )
+
+
+def exceeds(amount: ColumnOrName, factor: float, other: ColumnOrName) -> Column:
+    """Whether an amount is strictly above ``factor`` times another, both at their nearest cent; null unless finite."""
+    amount, other, exact_factor = as_column(amount), as_column(other), F.lit(Decimal(str(factor)))
+    ordinary = _nearest_cent(amount).cast(CENTS_TYPE) > _nearest_cent(other).cast(CENTS_TYPE) * exact_factor
+    large = amount.try_cast("decimal(28,2)") > other.try_cast("decimal(28,2)") * exact_factor
+    return F.when(F.abs(amount) + F.abs(other) < _ORDINARY, ordinary).when(
+        is_finite(amount) & is_finite(other), F.coalesce(large, amount > other * factor)
+    )
+
+
+@dataclass(frozen=True)
+class ExcessDigits:
+    """The 30-bit digits that some excesses need. As whole numbers, they can be added and taken away exactly.
+
+    Ordinary data needs none, and so pays only for the look at its largest amounts.
+    """
+
+    places: tuple[int, ...]
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "ExcessDigits":
+        """For the ``excess`` column. A double spans three digits, and the logarithm may be off by one."""
+        leading = rows.where("excess <> 0").select(F.floor(F.log2(F.abs("excess")) / _DIGIT_BITS)).distinct()
+        return cls(tuple(sorted({max(place - below, 0) for (place,) in leading.collect() for below in range(-1, 3)})))
+
+    @classmethod
+    def of_amounts(cls, rows: DataFrame) -> "ExcessDigits":
+        absurd = rows.where(~F.col("amount").between(1 - EXCESS_UNIT, EXCESS_UNIT - 1))
+        return cls.of(absurd.select(to_excess("amount").alias("excess")))
+
+    def split(self, excess: Column) -> dict[str, Column]:
+        digit = 2.0**_DIGIT_BITS
+        return {f"_digit_{place}": (excess / digit**place % digit).cast("bigint") for place in self.places}
 
-    # Decimal division is an order of magnitude slower, so it is kept for totals beyond 64 bits.
-    return to_dollars(F.coalesce(nearest(total.try_cast("bigint")), nearest(total)))
+    def join(self, prefix: str) -> Column:
+        """The excess again, from sums that are named like the digits after a prefix."""
+        terms = (F.col(f"{prefix}_digit_{place}") * 2.0 ** (_DIGIT_BITS * place) for place in reversed(self.places))
+        return sum(terms, F.lit(0.0))

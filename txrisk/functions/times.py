@@ -1,5 +1,7 @@
 """Event time and UTC calendar units. No expression here depends on the session's time zone."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ ALLOWED_LATENESS = 600
 _WIRE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
+def to_micros(moment: datetime) -> int:
+    """A moment that knows its time zone, in microseconds since 1970."""
+    return (moment - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1)
+
+
 @reusable
 def parse_event_time(text: ColumnOrName) -> Column:
     """The UTC instant that wire time text names; null unless it is exactly such text and a real time."""

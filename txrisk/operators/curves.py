@@ -24,7 +24,8 @@ def curve_points(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to stored or cached score counts the hits when everything from each threshold up is flagged."""
     sums = {"point_no": F.lit(1), "true_positives": "positives", "false_positives": "negatives"}
     ranked = counts.withColumn("_falling", -F.col("threshold"))
-    return running(ranked, keys, ["_falling"], sums, totals={"all_positives": "true_positives"}).drop("_falling")
+    totals = {"all_positives": "true_positives", "all_negatives": "false_positives"}
+    return running(ranked, keys, ["_falling"], sums, totals=totals).drop("_falling")
 
 
 def pr_curve(scored: DataFrame, keys: Sequence[str]) -> DataFrame:

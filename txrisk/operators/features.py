@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.columns import ColumnOrName, computed_once, finite_or_null, holds, is_finite
 from txrisk.functions.formats import round_metric
-from txrisk.functions.money import rounded_mean, to_cents, to_dollars
+from txrisk.functions.money import ExcessDigits, rounded_mean, to_cents, to_dollars, to_excess
 from txrisk.functions.times import DAY, HOUR, THIRTY_DAYS, WEEK, epoch_seconds
 from txrisk.operators.ordered import with_position, with_previous
 from txrisk.operators.trailing import Distinct, Sum, trailing
@@ -37,7 +37,7 @@ def _spend(span: int) -> Sum:
 
 def _mean(name: str) -> Column:
     """The mean of ``_total`` over ``_payments``. Copied into a rule's filter, it would outgrow the JIT compiler."""
-    return computed_once(rounded_mean("_total", "_payments")).alias(name)
+    return computed_once(rounded_mean("_total", "_total_excess", "_payments")).alias(name)
 
 
 def _with_second(rows: DataFrame) -> DataFrame:
@@ -47,10 +47,18 @@ def _with_second(rows: DataFrame) -> DataFrame:
 def _measured(
     rows: DataFrame, measures: Mapping[str, Sum | Distinct], *features: ColumnOrName, per: str = "user_id"
 ) -> DataFrame:
-    """The rows plus ``features``, which are expressions over the trailing ``measures`` of the row's user."""
-    weights = {"_cents": to_cents("amount"), "_counted": is_finite("amount").cast("int")}
+    """The rows plus ``features``, which are expressions over the trailing ``measures`` of the row's user.
+
+    A measure of spending has its cents under its own name, and its excess under that name and ``_excess``.
+    """
+    spends = {name: measure.span for name, measure in measures.items() if measure.column == "_cents"}
+    digits = ExcessDigits.of_amounts(rows) if spends else ExcessDigits(())
+    excess = digits.split(to_excess("amount"))
+    weights = {"_cents": to_cents("amount"), "_counted": is_finite("amount").cast("int"), **excess}
+    measures = {**measures, **{name + digit: Sum(digit, span) for name, span in spends.items() for digit in excess}}
     measured = trailing(_with_second(rows).withColumns(weights), [per], "_second", measures, "tx_id")
-    return measured.select(*rows.columns, *features)
+    excesses = {f"{name}_excess": digits.join(name) for name in spends}
+    return measured.withColumns(excesses).select(*rows.columns, *features)
 
 
 def _with_previous_payment(featured: DataFrame, rows: DataFrame, column: str) -> DataFrame:
@@ -79,13 +87,16 @@ def trailing_horizons(rows: DataFrame, horizons: Mapping[str, int] = HORIZONS) -
     """Add ``count_<label>`` and ``avg_<label>`` for each horizon, given in seconds."""
     counts = {f"count_{label}": _count(span) for label, span in horizons.items()}
     totals = {f"_total_{label}": _spend(span) for label, span in horizons.items()}
-    means = (rounded_mean(f"_total_{label}", f"count_{label}").alias(f"avg_{label}") for label in horizons)
+    means = (
+        rounded_mean(f"_total_{label}", f"_total_{label}_excess", f"count_{label}").alias(f"avg_{label}")
+        for label in horizons
+    )
     return _measured(rows, counts | totals, *counts, *means)
 
 
 def user_velocity(rows: DataFrame, seconds: int = HOUR, name: str = "user_spend_1h") -> DataFrame:
     """Add the user's trailing spend, and ``seconds_since_previous`` in the order of time, then ``tx_id``."""
-    spending = _measured(rows, {"_total": _spend(seconds)}, to_dollars("_total").alias(name))
+    spending = _measured(rows, {"_total": _spend(seconds)}, to_dollars("_total", "_total_excess").alias(name))
     pause = F.col("_second") - F.col("previous._second")
     paced = _with_previous_payment(spending, rows, "_second")
     return paced.select(*spending.columns, pause.alias("seconds_since_previous"))
@@ -125,12 +136,17 @@ def behaviour_features(rows: DataFrame) -> DataFrame:
         measures,
         "user_tx_count_1h",
         _mean("user_avg_amount_30d"),
-        to_dollars("_hour_total").alias("user_spend_1h"),
+        to_dollars("_hour_total", "_hour_total_excess").alias("user_spend_1h"),
         "distinct_merchants_24h",
         "distinct_locations_24h",
     )
 
 
+def model_features(rows: DataFrame, behaviour: bool) -> DataFrame:
+    """Add what a model reads: the two trailing features, or with ``behaviour`` all five."""
+    return behaviour_features(rows) if behaviour else trailing_features(rows)
+
+
 def merchant_activity(rows: DataFrame) -> DataFrame:
     """Add the same view from the other side: the merchant's payments and takings in an hour, and payers in a day.
 
@@ -141,7 +157,7 @@ def merchant_activity(rows: DataFrame) -> DataFrame:
         "_total": _spend(HOUR),
         "merchant_users_24h": Distinct("user_id", DAY),
     }
-    takings = to_dollars("_total").alias("merchant_amount_1h")
+    takings = to_dollars("_total", "_total_excess").alias("merchant_amount_1h")
     return _measured(rows, measures, "merchant_tx_count_1h", takings, "merchant_users_24h", per="merchant")
 
 
@@ -162,6 +178,16 @@ def batch_ordinal(
     return with_position(rows.withColumns(helpers), ["_batch"], ["_arrival", "tx_id"], name, basis).drop(*helpers)
 
 
+def history_free_features() -> dict[str, Column]:
+    """Stand-ins for all features but the count, from the transaction alone."""
+    return {
+        "user_avg_amount_30d": proxy_average("amount"),
+        "user_spend_1h": finite_or_null("amount"),
+        "distinct_merchants_24h": F.isnotnull("merchant").cast("bigint"),
+        "distinct_locations_24h": F.isnotnull("location").cast("bigint"),
+    }
+
+
 def placeholder_features(batch: DataFrame) -> DataFrame:
-    """Add stand-ins for the two trailing features that need no history at all."""
-    return batch_ordinal(batch, "user_tx_count_1h").withColumn("user_avg_amount_30d", proxy_average("amount"))
+    """Add stand-ins for the behavioural features that need no history at all."""
+    return batch_ordinal(batch, "user_tx_count_1h").withColumns(history_free_features())

@@ -1,82 +1,115 @@
-"""Narrow a large stored table to the part that a batch of new transactions can touch."""
+"""Narrow a large stored table to the part that a batch of new rows can touch."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.times import DAY, epoch_seconds, period_number
+from txrisk.operators.slicing import broadcast_if_small, look_up
 from txrisk.settings import MAX_BROADCAST_ROWS
 
-# With more event days than this, a batch is taken to touch every day.
-_MAX_DAYS = 1_000
-_MAX_RANGES = 32
+_MAX_RANGES = 48
 
 
-class Footprint:
-    """The event days and users of a batch of valid transactions. The batch should be cached or stored."""
+class Periods:
+    """The periods of ``length`` seconds in which a cached or stored batch has a value of a time column."""
 
-    def __init__(self, batch: DataFrame):
-        self._batch = batch
-        day = period_number(epoch_seconds("tx_timestamp"), DAY).alias("day")
-        days = batch.groupBy(day).count().orderBy("day").limit(_MAX_DAYS + 1).collect()
-        self._days = dict(days) if len(days) <= _MAX_DAYS else None
+    def __init__(self, batch: DataFrame, column: str, length: int):
+        self._column, self._length = column, length
+        self._rows = dict(batch.groupBy(period_number(epoch_seconds(column), length) * length).count().collect())
 
     @property
     def is_empty(self) -> bool:
-        return self._days == {}
+        return not self._rows
+
+    def is_near(self, back: int = 0, ahead: int = 0) -> Column:
+        """Holds at least where the column is at most ``back`` seconds before or ``ahead`` after one of the periods."""
+        return self.is_within((-back, ahead))
 
-    def is_near(self, back: int, ahead: int = 0) -> Column:
-        """Whether ``tx_timestamp`` is at most ``back`` seconds before or ``ahead`` after a day of the batch.
+    def is_within(self, *shifts: tuple[int, int]) -> Column:
+        """Holds at least where the column lies in a period whose start and end were moved by one of the shifts.
 
-        The test is a few time ranges, which Parquet uses to skip row groups. One wrong clock therefore adds
-        a range of its own instead of stretching the scan over decades.
+        The test is a few time ranges, by which Parquet skips pages. One wrong clock therefore adds a range of its own
+        instead of stretching the scan over decades. Where there are too many, those gaps are closed that are
+        smallest for their distance from the bulk of the batch, because little is stored far from there.
         """
-        if self._days is None:
-            return F.lit(True)
-        ranges = []
-        for day in self._days:
-            start, end = day * DAY - back, (day + 1) * DAY + ahead
-            if ranges and (start <= ranges[-1][1] or len(ranges) == _MAX_RANGES):
-                start = ranges.pop()[0]
-            ranges.append((start, end))
+        wanted = sorted((start + early, start + self._length + late) for start in self._rows for early, late in shifts)
+        if not wanted:
+            return F.lit(False)
+        gaps, reached = [], wanted[0][1]
+        for start, end in wanted:
+            if start > reached:
+                gaps.append((reached, start))
+            reached = max(reached, end)
+
+        bulk = max(self._rows, key=lambda start: (self._rows[start], start))
+        gaps.sort(key=lambda gap: (gap[1] - gap[0]) / max(abs(edge - bulk) for edge in gap), reverse=True)
+        edges = [wanted[0][0], *sorted(edge for gap in gaps[: _MAX_RANGES - 1] for edge in gap), reached]
         tests = (
-            F.expr(f"tx_timestamp >= timestamp_seconds({start}) AND tx_timestamp < timestamp_seconds({end})")
-            for start, end in ranges
+            f"{self._column} >= timestamp_seconds({start}) AND {self._column} < timestamp_seconds({end})"
+            for start, end in zip(edges[::2], edges[1::2])
         )
-        return reduce(or_, tests, F.lit(False))
+        return F.expr(" OR ".join(tests))
 
-    def with_user_span(self, rows: DataFrame) -> DataFrame:
-        """Add ``first_second`` and ``last_second``, between which all batch rows of the row's user lie.
 
-        For a batch of checked size the spans are broadcast as three numbers per user, and the rows of all
-        other users are dropped without a shuffle. A larger batch touches most users anyway, so every row is
-        kept and gets the span of the whole batch.
-        """
+class Footprint(Periods):
+    """The event days and users of a cached or stored batch of valid transactions.
+
+    Users are told apart by hash. Two that share one merely get wider spans than they need.
+    """
+
+    def __init__(self, batch: DataFrame):
+        super().__init__(batch, "tx_timestamp", DAY)
         second = epoch_seconds("tx_timestamp")
-        span = [F.min(second).alias("first_second"), F.max(second).alias("last_second")]
-        if self._days is None or sum(self._days.values()) > MAX_BROADCAST_ROWS.get(rows.sparkSession):
-            whole = self._batch.agg(*span).first().asDict()
-            return rows.withColumns({name: F.lit(value).cast("bigint") for name, value in whole.items()})
-        user = F.xxhash64("user_id").alias("_user")
-        spans = self._batch.groupBy(user).agg(*span)
-        return rows.select("*", user).join(F.broadcast(spans), "_user").drop("_user")
+        self._moments = batch.select(*self._user_and_day(second), second.alias("second"))
+
+    def with_user_span(self, rows: DataFrame) -> DataFrame:
+        """The rows of the batch's users, with the ``first_second`` and ``last_second`` of their user's batch rows."""
+        spans = self._moments.groupBy("_user").agg(*self._span("first_second", "last_second"))
+        return self._attach(rows.withColumn("_user", F.xxhash64("user_id")), spans, ["_user"], "inner")
+
+    def with_day_span(self, rows: DataFrame, second: Column) -> DataFrame:
+        """Add ``day_first`` and ``day_last``: the span of the user's batch rows, if any, on the day of ``second``."""
+        spans = self._moments.groupBy("_user", "_day").agg(*self._span("day_first", "day_last"))
+        return self._attach(rows.select("*", *self._user_and_day(second)), spans, ["_user", "_day"], "left")
+
+    @cached_property
+    def _most_spans(self) -> int:
+        """The batch's rows bound its pairs of user and day. Those are only counted if that bound is too loose."""
+        rows = sum(self._rows.values())
+        if rows <= MAX_BROADCAST_ROWS.get(self._moments.sparkSession):
+            return rows
+        return self._moments.select("_user", "_day").distinct().count()
+
+    def _attach(self, rows: DataFrame, spans: DataFrame, keys: list[str], how: str) -> DataFrame:
+        return look_up(rows, spans, self._most_spans, keys, F.monotonically_increasing_id(), how).drop(*keys)
+
+    @staticmethod
+    def _user_and_day(second: Column) -> list[Column]:
+        return [F.xxhash64("user_id").alias("_user"), period_number(second, DAY).alias("_day")]
+
+    @staticmethod
+    def _span(first: str, last: str) -> list[Column]:
+        return [F.min("second").alias(first), F.max("second").alias(last)]
+
+
+def near_ids(table: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``tx_id`` is within the range of a one-column table. Parquet skips all others."""
+    lowest, highest = ids.agg(F.min(ids[0]), F.max(ids[0])).first()
+    return table.where(F.col("tx_id").between(lowest, highest))
 
 
 def not_stored(batch: DataFrame, table: DataFrame) -> DataFrame:
-    """The rows of a cached batch whose ``tx_id`` the table lacks. Parquet skips all ids outside the batch's range."""
-    lowest, highest = batch.agg(F.min("tx_id"), F.max("tx_id")).first()
-    return batch.join(table.where(F.col("tx_id").between(lowest, highest)), "tx_id", "left_anti")
+    """The rows of a cached batch whose ``tx_id`` the table lacks."""
+    return batch.join(near_ids(table, batch.select("tx_id")), "tx_id", "left_anti")
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At least the rows whose ``keys`` occur in ``wanted``, without a shuffle.
-
-    If ``wanted`` is small enough, the hashes of its keys are broadcast to drop the others. If not, all stay.
-    """
-    if wanted.count() > MAX_BROADCAST_ROWS.get(rows.sparkSession):
-        return rows
-    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
-    return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    """The rows whose ``keys`` occur in ``wanted``, going by their hashes. Few enough of those are broadcast."""
+    hashes = wanted.select(F.xxhash64(*keys).alias("_wanted")).distinct()
+    count = wanted.count()
+    if count > MAX_BROADCAST_ROWS.get(rows.sparkSession):
+        count = hashes.count()
+    return rows.join(broadcast_if_small(hashes, count), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")

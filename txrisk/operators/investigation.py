@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.money import rounded_mean, to_cents
+from txrisk.functions.money import money_parts, rounded_mean
 from txrisk.functions.times import HOUR, MICROS, MINUTE, THIRTY_DAYS, epoch_seconds, period_number, utc_date
 from txrisk.operators.cleaning import with_event_time
 from txrisk.operators.components import connected_components
@@ -37,9 +37,9 @@ def alert_history_context(alerts: DataFrame, valid: DataFrame, span: int = THIRT
         probes.select(*group, "position", F.col("alert_id").alias("id"), F.lit(1).alias("is_probe")),
         allowMissingColumns=True,
     )
-    sums = {"payments": 1 - F.col("is_probe"), "cents": to_cents("amount")}
+    sums = {"payments": 1 - F.col("is_probe"), **money_parts("amount")}
     pieces = running(events, group, ["position", "is_probe", "id"], sums, {"largest": "amount"}).where("is_probe = 1")
-    pieces = pieces.select(F.col("id").alias("alert_id"), "user_id", "payments", "cents", "largest")
+    pieces = pieces.select(F.col("id").alias("alert_id"), "user_id", *sums, "largest")
 
     def per_value(rows: DataFrame, *keep: str) -> DataFrame:
         return rows.unpivot([*keep, *group], ["merchant", "location"], "field", "value").dropna(subset="value")
@@ -53,7 +53,7 @@ def alert_history_context(alerts: DataFrame, valid: DataFrame, span: int = THIRT
         .groupBy("alert_id", "user_id")
         .agg(
             F.sum("payments").alias("prior_count"),
-            rounded_mean(F.sum("cents"), F.sum("payments")).alias("prior_avg_amount"),
+            rounded_mean(F.sum("cents"), F.sum("excess"), F.sum("payments")).alias("prior_avg_amount"),
             F.max("largest").alias("prior_max_amount"),
             F.expr("bool_or(field <=> 'merchant') AS known_merchant"),
             F.expr("bool_or(field <=> 'location') AS known_location"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.columns import ColumnOrName, share
-from txrisk.functions.money import exact_total, to_cents, total_dollars
+from txrisk.functions.money import exact_total, money_sums, total_dollars
 from txrisk.functions.risk import ALERT_THRESHOLD, is_probability
 from txrisk.functions.times import utc_date
 from txrisk.schemas import LABEL, PROBABILITY
@@ -98,9 +98,7 @@ def threshold_sweep(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     probability = F.col(PROBABILITY)
     nearest = F.rint(probability * 100)
     exceeded = (nearest.cast("int") + (probability > nearest / 100).cast("int")).alias("exceeded")
-    levels = scored.groupBy(*keys, LABEL, exceeded).agg(
-        F.count("*").alias("rows"), F.sum(to_cents("amount")).alias("cents")
-    )
+    levels = scored.groupBy(*keys, LABEL, exceeded).agg(F.count("*").alias("rows"), *money_sums("amount"))
 
     alerts, fraud = F.col("threshold_pct") < F.col("exceeded"), F.col(LABEL) == 1
 
@@ -108,7 +106,7 @@ def threshold_sweep(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
         return F.sum(F.when(condition, F.col("rows")).otherwise(0))
 
     def dollars_where(condition: Column) -> Column:
-        return total_dollars(F.when(condition, F.col("cents")))
+        return total_dollars(F.when(condition, F.col("cents")), F.when(condition, F.col("excess")))
 
     raised, caught = rows_where(alerts), rows_where(alerts & fraud)
     return (

@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txrisk.functions.columns import is_finite
-from txrisk.functions.risk import logit
+from txrisk.functions.columns import is_finite, share
 from txrisk.functions.times import utc_date
-from txrisk.schemas import PROBABILITY
+from txrisk.operators.curves import curve_points
 
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -56,12 +55,30 @@ def distinct_users_by_period(sketches: DataFrame) -> DataFrame:
     )
 
 
-def score_cell(cells_per_unit: int = 1024) -> Column:
-    """The histogram cell of a probability. Cells rise with it, and there are fewer than 72,000 by default.
+def thin_score_counts(counts: DataFrame, keys: Sequence[str], steps: int = 2048) -> DataFrame:
+    """Merge neighbours among stored or cached score counts, leaving some ten times ``steps`` rows per group at most.
 
-    They are equally wide in log-odds, so they stay fine near 0 and 1, where fraud scores crowd together.
+    Scores are merged only if together they hold less than one step of each class, and less than 16 steps of the part
+    of it that scores higher. The first bounds the error of the ROC area, the second that of precision where fraud is
+    rare. Only ranks decide, so it does not matter how close together the scores lie.
     """
-    return F.floor(logit(PROBABILITY, clip=1e-15) * cells_per_unit)
+
+    def cell(positives: Column, negatives: Column) -> Column:
+        passed = {"all_positives": positives, "all_negatives": negatives}
+        return sum(F.floor(share(n, whole) * steps) + F.floor(F.log1p(n) * (steps / 16)) for whole, n in passed.items())
+
+    before = cell(F.expr("true_positives - positives"), F.expr("false_positives - negatives"))
+    after = cell(F.col("true_positives"), F.col("false_positives"))
+    centre = F.expr("sum(threshold * (positives + negatives)) / sum(positives + negatives)")
+    return (
+        curve_points(counts, keys)
+        .groupBy(*keys, before.alias("_before"), after.alias("_after"))
+        .agg(
+            F.least(F.greatest(centre, F.min("threshold")), F.max("threshold")).alias("threshold"),
+            *(F.sum(name).alias(name) for name in ("positives", "negatives")),
+        )
+        .drop("_before", "_after")
+    )
 
 
 def merge_frequent_values(summary: DataFrame, batch: DataFrame, dimensions: Sequence[str], counters: int) -> DataFrame:

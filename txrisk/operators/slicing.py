@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.columns import ColumnOrName, computed_once, holds
 from txrisk.session import persisted, shuffle_partitions
-from txrisk.settings import MIN_SLICE_ROWS
+from txrisk.settings import MAX_BROADCAST_ROWS, MIN_SLICE_ROWS
 
 SLICE = "_slice"
 
@@ -53,12 +53,14 @@ class Slicing:
         order: Sequence[str] = (),
         row_id: ColumnOrName | None = None,
         row_count: int | None = None,
+        least_rows: int = 0,
     ) -> "Slicing":
         """Find cuts for rows grouped by ``keys`` and sorted by the numeric, non-null ``order`` columns.
 
         Rows are sampled by a hash of ``row_id``, or else of their keys and order, so that has to tell them
         apart. Unlike ``sample``, such a filter is pushed down, and the rows that it passes over are never
         parsed. The input is scanned once, or not at all if ``row_count`` shows that it is small.
+        ``least_rows`` asks for larger slices than spreading the work calls for.
         """
         spark = rows.sparkSession
         step = min(_SAMPLES_PER_SLICE, MIN_SLICE_ROWS.get(spark))
@@ -70,7 +72,7 @@ class Slicing:
         with persisted(pilot) if row_count is None else nullcontext():
             if row_count is None:
                 row_count = round(pilot.count() / pilot_rate)
-            slice_rows = _slice_rows(spark, row_count)
+            slice_rows = max(_slice_rows(spark, row_count), least_rows)
             if row_count >= 2 * slice_rows:
                 sample = pilot.where(_is_drawn(step / slice_rows)).collect()
 
@@ -138,6 +140,24 @@ class Slicing:
         return f"from_json('{json.dumps(records)}', 'array<{self.point_type}>')"
 
 
+def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
+    """The table, marked for broadcast if its ``row_count`` narrow rows are within the session's bound."""
+    return F.broadcast(table) if row_count <= MAX_BROADCAST_ROWS.get(table.sparkSession) else table
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, table_rows: int, keys: Sequence[str], row_id: ColumnOrName, how: str = "inner"
+) -> DataFrame:
+    """Join a narrow table of one row per key to rows in which a key may be hot.
+
+    A small table is broadcast. Of a larger one only the hot keys' entries are, and the rest is shuffled.
+    ``row_id`` has to tell the rows of a key apart.
+    """
+    if table_rows <= MAX_BROADCAST_ROWS.get(rows.sparkSession):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return Slicing.plan(rows, keys, row_id=row_id).look_up(rows, table, how)
+
+
 def _group_hash_sql(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(['0', *keys])})"
 

@@ -41,8 +41,8 @@ def stream_behaviour_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliding_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's count, spend and mean in one-hour windows that start every quarter of an hour."""
     folder, source = fresh_folder(spark, "activity"), replay_all(spark, data_dir, "tx_messages")
-    await_all(*features.sliding_activity(spark, source, f"{folder}/windows", f"{folder}/off-time"))
-    return features.activity_table(spark, f"{folder}/windows").read()
+    await_all(features.sliding_activity(spark, source, f"{folder}/windows", f"{folder}/off-time"))
+    return features.activity_table(spark, f"{folder}/windows").read().drop("cents", "excess")
 
 
 def user_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

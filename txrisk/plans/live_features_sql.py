@@ -12,9 +12,11 @@ _ARCHIVE_THEN_NEW_MESSAGES = f"""(
     UNION ALL
     SELECT tx_id, {TRANSACTION_FIELDS}, arrival_ts FROM {MESSAGES} WHERE tx_id NOT IN (SELECT tx_id FROM tx_archive))"""
 
-STREAM_FEATURES_WARM_START = f"""
-    SELECT {_FEATURE_ROW} FROM {featured_on_arrival(valid(_ARCHIVE_THEN_NEW_MESSAGES))}
-    WHERE tx_id NOT IN (SELECT tx_id FROM tx_archive)"""
+WARM_STARTED_VECTORS = f"""(
+    SELECT * FROM {featured_on_arrival(valid(_ARCHIVE_THEN_NEW_MESSAGES))}
+    WHERE tx_id NOT IN (SELECT tx_id FROM tx_archive))"""
+
+STREAM_FEATURES_WARM_START = f"SELECT {_FEATURE_ROW} FROM {WARM_STARTED_VECTORS}"
 
 STREAM_FEATURE_CORRECTIONS = f"SELECT {_FEATURE_ROW} FROM {featured(valid(MESSAGES))}"
 

@@ -22,6 +22,9 @@ MIN_SLICE_ROWS = Setting("spark.txrisk.minSliceRows", 20_000)
 # The most fixed-width rows (24 bytes each) that a lookup may have and still be broadcast.
 MAX_BROADCAST_ROWS = Setting("spark.txrisk.maxBroadcastRows", 2_000_000)
 
+# About the most rows whose features on arrival are worked out at once. A larger table is taken in arrival order.
+MAX_PASS_ROWS = Setting("spark.txrisk.maxPassRows", 1_000_000_000)
+
 # A table that a stream reads back is folded into one commit once it has this many.
 MAX_COMMITS = Setting("spark.txrisk.maxCommits", 32)
 

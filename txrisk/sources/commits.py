@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from txrisk.session import configured
 from txrisk.settings import MAX_COMMITS
 from txrisk.sources.files import FileSystem
 from txrisk.sources.tables import literal_table
@@ -23,6 +24,9 @@ from txrisk.sources.tables import literal_table
 # ``commit=7`` holds step 7; ``commit=3..7`` holds those five steps folded into one and stands in for them.
 _FOLDER = re.compile(r"commit=(?:(-?\d+)\.\.)?(-?\d+)")
 
+# The rows of a sorted table that a scan reads or skips together.
+_PAGE_ROWS = 1_000
+
 
 class _Folder(NamedTuple):
     first: int
@@ -31,10 +35,14 @@ class _Folder(NamedTuple):
 
 
 class CommittedTable:
-    """A table whose rows are those of all its commits, or, used for snapshots, of the latest one."""
+    """A table whose rows are those of all its commits, or, used for snapshots, of the latest one.
+
+    Files are sorted by ``order``, so that a scan which filters on those columns skips most of their pages.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, order: Sequence[str] = ()):
         self.spark = spark
+        self._order = order
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self._files = FileSystem(spark, path)
@@ -60,7 +68,7 @@ class CommittedTable:
         folder = self._folder(self.next_number() if number is None else number)
         if not self._files.exists(folder.path):
             with self.staging(folder.last) as pending:
-                self._conform(rows).write.parquet(pending)
+                self._write(rows, pending)
         return self._scan([folder])
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -92,7 +100,15 @@ class CommittedTable:
             del live[0], sizes[0]
         rows = self._merge(live)
         with self.staging(live[0].first, live[-1].last) as pending:
-            self._conform(condense(rows) if condense else rows).write.parquet(pending)
+            self._write(condense(rows) if condense else rows, pending)
+
+    def rewrite(self, before: int, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace all steps before step ``before`` at once, in a table that has some and no other reader."""
+        live = self._live_folders(before)
+        # Beginning one step earlier gives the new folder a name of its own, even if it replaces a single one.
+        with self.staging(live[0].first - 1, live[-1].last) as pending:
+            self._write(change(self._merge(live)), pending)
+        self._discard_own_except(self._live_folders())
 
     def _folder(self, first: int, last: int | None = None) -> _Folder:
         if last in (None, first):
@@ -115,8 +131,15 @@ class CommittedTable:
             self._files.remove(folder.path)
             self._made_here.remove(folder)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema))
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows = rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema))
+        if not self._order:
+            rows.write.parquet(path)
+            return
+        # Parquet keeps no statistics for timestamps in Spark's default encoding.
+        with configured(rows.sparkSession, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
+            writer = rows.sortWithinPartitions(*self._order).write
+            writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path)
 
     def _merge(self, folders: Sequence[_Folder]) -> DataFrame:
         return self._scan(folders)
@@ -133,8 +156,10 @@ class KeyedTable(CommittedTable):
     A commit writes only the changed rows, however large the table is.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str]):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], order: Sequence[str] = ()
+    ):
+        super().__init__(spark, path, schema, order)
         self.key = list(key)
 
     def upsert(self, rows: DataFrame, number: int) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.functions.money import TOTAL_CENTS_TYPE, to_cents, total_dollars
+from txrisk.functions.money import MONEY, money_sums, total_dollars
 from txrisk.functions.times import utc_hour
 from txrisk.operators.alerts import (
     CONSOLE_LENGTH,
@@ -80,13 +80,14 @@ def alert_trend_hourly(spark: SparkSession, source: Subscription, path: str) ->
     subtotals = CommittedTable(
         spark,
         f"{source.checkpoint}/subtotals",
-        f"hour bigint, user_id string, alerts bigint, high_count bigint, cents {TOTAL_CENTS_TYPE}, "
+        f"hour bigint, user_id string, alerts bigint, high_count bigint, {MONEY}, "
         "scores bigint, score_sum double, score_max double",
+        order=["hour"],
     )
     per_user = [
         F.count("*").alias("alerts"),
         high_risk_count(),
-        F.sum(to_cents("amount")).alias("cents"),
+        *money_sums("amount"),
         F.count(PROBABILITY).alias("scores"),
         F.sum(PROBABILITY).alias("score_sum"),
         F.max(PROBABILITY).alias("score_max"),
@@ -95,13 +96,13 @@ def alert_trend_hourly(spark: SparkSession, source: Subscription, path: str) ->
         F.sum("alerts").alias("alert_count"),
         F.sum("high_count").alias("high_count"),
         F.count_distinct("user_id").alias("user_count"),
-        total_dollars("cents").alias("total_amount"),
+        total_dollars().alias("total_amount"),
         F.try_divide(F.sum("score_sum"), F.sum("scores")).alias("mean_probability"),
         F.max("score_max").alias("max_probability"),
     ]
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        subtotals.fold_if_due(batch_id, lambda rows: rows.sortWithinPartitions("hour"))
+        subtotals.fold_if_due(batch_id)
         added = subtotals.commit(batch.groupBy("hour", "user_id").agg(*per_user), batch_id)
         first, last = added.agg(F.min("hour"), F.max("hour")).first()
         spanned = subtotals.read(before=batch_id + 1).where(F.col("hour").between(first, last))

@@ -1,77 +1,107 @@
 """Streams that relate alerts to each other and to the transactions behind them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.functions.money import to_cents, to_dollars
+from txrisk.functions.columns import holds, quotient
+from txrisk.functions.money import MONEY, money_parts, money_sums, to_dollars
 from txrisk.functions.times import ALLOWED_LATENESS, HOUR, MICROS, MINUTE
+from txrisk.operators.arrival_sums import LONG_AGO
 from txrisk.operators.footprint import narrowed_to
 from txrisk.operators.investigation import MATCH_FIELDS, match_alerts
-from txrisk.schemas import PROBABILITY
-from txrisk.session import configured, persisted
+from txrisk.schemas import ALERT_ROW, PROBABILITY
+from txrisk.session import persisted
 from txrisk.sources.commits import CommittedTable
+from txrisk.sources.tables import literal_table
 from txrisk.sources.topics import Subscription
 from txrisk.streaming.ingestion import read_alerts
 
 # The commit that a stream's leftovers go into once it has ended. No batch id reaches it.
 _END_OF_STREAM = 2**62
 
+_BURST = "user_id string, burst_start timestamp, burst_end timestamp, alert_count bigint"
+
 
 class AlertBursts:
-    """Incidents: runs of one user's alerts that arrive at most ``gap`` seconds apart."""
+    """Incidents: runs of one user's alerts that arrive at most ``gap`` seconds apart.
+
+    ``table`` gets each burst once. An alert that is read after the bursts of its time have been written could only
+    change them, so it goes to the table ``late`` instead.
+    """
 
     def __init__(self, spark: SparkSession, source: Subscription, path: str, gap: int = 30 * MINUTE):
-        self._spark, self._source, self._gap = spark, source, gap
-        self.table = CommittedTable(
-            spark,
-            path,
-            "user_id string, burst_start timestamp, burst_end timestamp, "
-            "alert_count bigint, total_amount double, max_probability double",
-        )
+        self._spark, self._source, self._gap = spark, source, gap * MICROS
+        self.table = CommittedTable(spark, path, f"{_BURST}, total_amount double, max_probability double")
+        self.late = CommittedTable(spark, f"{path}/_late", ALERT_ROW)
+        self._open = CommittedTable(spark, f"{source.checkpoint}/open", f"{_BURST}, {MONEY}, max_probability double")
 
     def start(self, disorder: int = ALLOWED_LATENESS) -> StreamingQuery:
-        """Append each burst once, when broker time has passed its end. Open ones stay in the checkpoint."""
-        sessions = (
-            read_alerts(self._spark, self._source)
-            .where("user_id IS NOT NULL")
-            .withWatermark("arrival_ts", f"{disorder} seconds")
-            .groupBy("user_id", F.session_window("arrival_ts", f"{self._gap} seconds"))
-            .agg(F.count("*").alias("count"), F.sum(to_cents("amount")).alias("sum"), F.max(PROBABILITY).alias("max"))
-        )
-        # Merging within each task first means that a user who floods the topic shuffles bursts, not alerts.
-        with configured(self._spark, {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}):
-            return self._source.for_each_update(self._as_bursts(sessions), self.table.commit, "append")
+        """Append each burst when broker time, which may run back ``disorder`` seconds, has passed its end."""
+
+        def settled(bursts: DataFrame) -> int:
+            """The newest alert is always in an open burst, so those also remember the stream's progress."""
+            newest = bursts.agg(F.max(F.unix_micros("burst_end"))).first()[0]
+            return LONG_AGO if newest is None else newest - disorder * MICROS
+
+        def update(batch: DataFrame, batch_id: int) -> None:
+            earlier = self._open.latest(before=batch_id)
+            is_late = F.unix_micros("arrival_ts") < settled(earlier)
+            with persisted(batch), persisted(self._extended(earlier, batch.where(~is_late))) as bursts:
+                self.late.commit(batch.where(is_late), batch_id)
+                is_over = F.unix_micros("burst_end") + self._gap < settled(bursts)
+                self.table.commit(_with_total(bursts.where(is_over)), batch_id)
+                self._open.snapshot(bursts.where(~is_over), batch_id)
+
+        return self._source.for_each_batch(read_alerts(self._spark, self._source).where("user_id IS NOT NULL"), update)
 
     def still_open(self) -> DataFrame:
-        """The bursts that the next alert could still extend, read from the stream's state."""
-        if not self.table.next_number():
-            return self.table.read()
-        state = self._spark.read.format("statestore").load(self._source.query_checkpoint())
-        return self._as_bursts(state.select("value.*"))
+        """The bursts that the next alert could still extend."""
+        return _with_total(self._open.latest()).select(self.table.schema.names)
 
     def finish(self) -> None:
         """Write the open bursts as well. Only for a topic that has ended for good."""
         self.table.commit(self.still_open(), _END_OF_STREAM)
 
-    def _as_bursts(self, sessions: DataFrame) -> DataFrame:
-        """The aggregates are named as Spark names them in its state, so this serves open and closed alike."""
-        return sessions.select(
-            "user_id",
-            F.col("session_window.start").alias("burst_start"),
-            F.timestamp_micros(F.unix_micros("session_window.end") - self._gap * MICROS).alias("burst_end"),
-            F.col("count").alias("alert_count"),
-            F.coalesce(to_dollars("sum"), F.lit(0.0)).alias("total_amount"),
-            F.col("max").alias("max_probability"),
+    def _extended(self, bursts: DataFrame, alerts: DataFrame) -> DataFrame:
+        """All alerts in a slot as long as the gap belong together, so a user's flood is merged before the shuffle."""
+        singles = alerts.withColumns(money_parts("amount")).selectExpr(
+            "*",
+            "arrival_ts AS burst_start",
+            "arrival_ts AS burst_end",
+            "1 AS alert_count",
+            f"{PROBABILITY} AS max_probability",
         )
+        slots = _merged(singles.withColumn("part", quotient(F.unix_micros("arrival_ts") - LONG_AGO, self._gap + 1)))
+        in_order = Window.partitionBy("user_id").orderBy("burst_start", "burst_end")
+        reached = F.max(F.unix_micros("burst_end")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        opens = ~holds(F.unix_micros("burst_start") - reached <= self._gap)
+        marked = slots.unionByName(bursts).withColumn("opens", opens)
+        return _merged(marked.withColumn("part", F.count_if("opens").over(in_order)))
+
+
+def _merged(bursts: DataFrame) -> DataFrame:
+    """One burst for each user and ``part``."""
+    merged = bursts.groupBy("user_id", "part").agg(
+        F.min("burst_start").alias("burst_start"),
+        F.max("burst_end").alias("burst_end"),
+        F.sum("alert_count").alias("alert_count"),
+        *money_sums(),
+        F.max("max_probability").alias("max_probability"),
+    )
+    return merged.drop("part")
+
+
+def _with_total(bursts: DataFrame) -> DataFrame:
+    return bursts.withColumn("total_amount", F.coalesce(to_dollars(), F.lit(0.0)))
 
 
 class AlertMatcher:
     """Matches a stream of alerts to a stream of archive rows by content, to measure the time to alert.
 
-    A stream-to-stream join would emit every pair of a re-sent alert and a re-sent transaction. Instead, rows
-    wait in a small table: an alert until the transaction stream has passed it, and a transaction until no
-    alert can refer to it any more. Either stream may lag behind the other by any amount.
+    A stream-to-stream join would emit every pair of a re-sent alert and a re-sent transaction. Instead, both streams
+    are appended to a table in arrival order, and each batch reads back just the stretch of time that both have newly
+    passed. Either stream may lag behind the other by any amount, and while it does, the waiting rows are not touched.
     """
 
     def __init__(self, spark: SparkSession, alerts: Subscription, path: str, span: int = HOUR):
@@ -79,34 +109,49 @@ class AlertMatcher:
         self.table = CommittedTable(
             spark, path, "alert_id bigint, candidate_count bigint, tx_id bigint, latency_ms bigint"
         )
-        self._waiting = CommittedTable(
-            spark,
-            f"{alerts.checkpoint}/waiting",
-            "alert_id bigint, tx_id bigint, arrival_ts timestamp, user_id string, timestamp string, amount double",
+        waiting = (
+            "moment bigint, alert_id bigint, tx_id bigint, arrival_ts timestamp, "
+            "user_id string, timestamp string, amount double"
         )
+        self._waiting = CommittedTable(spark, f"{alerts.checkpoint}/waiting", waiting, order=["moment"])
+        progress = "alerts bigint, transactions bigint, settled bigint"
+        self._progress = CommittedTable(spark, f"{alerts.checkpoint}/progress", progress)
 
     def start(self, transactions: DataFrame, disorder: int = ALLOWED_LATENESS) -> StreamingQuery:
-        """Append one row per alert. ``disorder`` is how many seconds broker time may run backwards."""
-        arrival, is_alert = F.unix_micros("arrival_ts"), F.col("alert_id").isNotNull()
+        """Append one row per alert. ``disorder`` is how many seconds broker time may run backwards.
+
+        An alert from further back is matched at once, with those of its transactions that are still kept.
+        """
+        moment, is_alert = F.col("moment"), F.col("alert_id").isNotNull()
+        extremes = [F.min(F.when(is_alert, moment)), *(F.max(F.when(side, moment)) for side in (is_alert, ~is_alert))]
 
         def match(batch: DataFrame, batch_id: int) -> None:
-            with persisted(batch.unionByName(self._waiting.latest(before=batch_id))) as rows:
-                newest = rows.agg(F.max(F.when(is_alert, arrival)), F.max(F.when(~is_alert, arrival))).first()
-                if any(moment is None for moment in newest):
-                    self._waiting.snapshot(rows, batch_id)
-                    return
-                # Each stream's newest row is never settled, so the waiting rows also remember both streams' progress.
-                settled = min(newest) - disorder * MICROS
-                self.table.commit(self._matches(rows.where(arrival < settled)), batch_id)
-                needed_from = F.when(is_alert, settled).otherwise(settled - self._span * MICROS)
-                self._waiting.snapshot(rows.where(arrival >= needed_from), batch_id)
+            added = self._waiting.commit(batch, batch_id)
+            *reached, was_settled = self._reached(before=batch_id)
+            oldest_alert, *newest = added.agg(*extremes).first()
+            reached = [old if new is None else max(old, new) for old, new in zip(reached, newest)]
+            settled = max(was_settled, min(reached) - disorder * MICROS)
+            since = was_settled if oldest_alert is None else min(was_settled, oldest_alert)
+            if since < settled:
+                self._waiting.fold_if_due(batch_id, lambda rows: rows.where(moment >= since - self._span * MICROS))
+                waiting = self._waiting.read(before=batch_id).where(~is_alert | (moment >= was_settled))
+                due = waiting.unionByName(added).where(moment.between(since - self._span * MICROS, settled - 1))
+                self.table.commit(self._matches(due), batch_id)
+            self._progress.snapshot(literal_table(self._spark, [(*reached, settled)], self._progress.schema), batch_id)
 
         both = read_alerts(self._spark, self._alerts).unionByName(transactions, allowMissingColumns=True)
-        return self._alerts.for_each_batch(both.select(*self._waiting.schema.names), match)
+        timed = both.withColumn("moment", F.unix_micros("arrival_ts"))
+        return self._alerts.for_each_batch(timed.select(*self._waiting.schema.names), match)
 
     def finish(self) -> None:
         """Match the alerts that are still waiting. Only for streams that have ended for good."""
-        self.table.commit(self._matches(self._waiting.latest()), _END_OF_STREAM)
+        settled = self._reached()[-1]
+        needed_from = F.when(F.isnull("alert_id"), settled - self._span * MICROS).otherwise(settled)
+        self.table.commit(self._matches(self._waiting.read().where(F.col("moment") >= needed_from)), _END_OF_STREAM)
+
+    def _reached(self, before: int | None = None) -> tuple[int, int, int]:
+        """The newest moment of each stream, and the one before which all alerts have been matched."""
+        return self._progress.latest(before).first() or (LONG_AGO,) * 3
 
     def _matches(self, rows: DataFrame) -> DataFrame:
         alerts, transactions = rows.where("alert_id IS NOT NULL"), rows.where("alert_id IS NULL")

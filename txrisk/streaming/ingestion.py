@@ -1,5 +1,7 @@
 """Streams that turn topics into tables."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,10 +10,17 @@ from txrisk.functions.times import ALLOWED_LATENESS, DAY, MICROS
 from txrisk.operators.cleaning import valid_transactions
 from txrisk.operators.messages import decode_alerts, decode_transactions, typed_alerts, with_record
 from txrisk.schemas import ALERT, ALERT_ROW, TABLES, TRANSACTION_FIELDS
-from txrisk.session import persisted
+from txrisk.session import configured, persisted
 from txrisk.sources.commits import CommittedTable
 from txrisk.sources.topics import Subscription
 
+_STATE_OFF_THE_HEAP = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+}
+
 
 def read_transactions(spark: SparkSession, source: Subscription) -> DataFrame:
     """The transaction topic as a stream of archive rows."""
@@ -57,6 +66,11 @@ def transaction_table(spark: SparkSession, path: str) -> CommittedTable:
     return CommittedTable(spark, path, TABLES["tx_archive"])
 
 
+def unjudged_table(spark: SparkSession, path: str) -> CommittedTable:
+    """The side table of the :func:`drop_resends` that writes to ``path``."""
+    return transaction_table(spark, f"{path}/_unjudged")
+
+
 def drop_resends(
     spark: SparkSession, source: Subscription, path: str, memory: int = DAY, disorder: int = ALLOWED_LATENESS
 ) -> StreamingQuery:
@@ -64,12 +78,16 @@ def drop_resends(
 
     ``dropDuplicatesWithinWatermark`` keeps an arbitrary copy and forgets dropped ones, so this aggregates
     instead, which also thins out a flood of copies before the shuffle. In a window of twice the memory, only
-    the first copy of the second half can be kept, and the last of the first half decides. State is released
-    as broker time passes; ``disorder`` is how many seconds that time may run backwards between batches.
+    the first copy of the second half can be kept, and the last of the first half decides. State lies in RocksDB,
+    off the heap, and is released as broker time passes.
+
+    ``disorder`` is how many seconds that time may run backwards between batches. A row from further back, whose
+    window has been released, can no longer be compared with its copies and goes to the :func:`unjudged_table`.
     """
+    kept, unjudged, messages = transaction_table(spark, path), unjudged_table(spark, path), source.messages(spark)
     in_second_half = F.unix_seconds("arrival_ts") >= F.unix_seconds("span.start") + memory
     copies = (
-        valid_transactions(read_transactions(spark, source))
+        valid_transactions(decode_transactions(messages))
         .withWatermark("arrival_ts", f"{disorder} seconds")
         # A stream fixes the current time once per batch, and keeps it when a batch is run again.
         .withColumn("batch", F.current_timestamp())
@@ -81,7 +99,20 @@ def drop_resends(
             F.max("batch").alias("batch"),
         )
     )
-    kept = copies.where(
+    is_first = F.expr(
         f"first.batch = batch AND (previous IS NULL OR unix_micros(first.arrival_ts) - previous > {memory * MICROS})"
-    ).select("first.tx_id", *TRANSACTION_FIELDS, "first.arrival_ts")
-    return source.for_each_update(kept, transaction_table(spark, path).commit)
+    )
+    verdicts = copies.select(
+        (F.unix_seconds("span.start") + memory).alias("judged_from"),
+        F.when(is_first, F.struct("first.tx_id", *TRANSACTION_FIELDS, "first.arrival_ts")).alias("kept"),
+    )
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        kept.commit(batch.where("kept IS NOT NULL").select("kept.*"), batch_id)
+        # Every window that took a row reports a verdict, so the rows before the oldest one found theirs released.
+        judged_from = batch.agg(F.min("judged_from")).first()[0]
+        missed = batch.where(F.unix_seconds("arrival_ts") < (math.inf if judged_from is None else judged_from))
+        unjudged.commit(valid_transactions(decode_transactions(missed)), batch_id)
+
+    with configured(spark, _STATE_OFF_THE_HEAP):
+        return source.for_each_update(verdicts.unionByName(messages, allowMissingColumns=True), store)

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.functions.times import ALLOWED_LATENESS, DAY, epoch_seconds
+from txrisk.functions.times import ALLOWED_LATENESS, epoch_seconds
 from txrisk.operators.cleaning import with_event_time
 from txrisk.operators.curves import curve_areas, curve_points, score_counts
 from txrisk.operators.messages import with_record
 from txrisk.operators.scores import is_usable
-from txrisk.operators.sketches import FREQUENT_VALUES, merge_frequent_values, score_cell
+from txrisk.operators.sketches import FREQUENT_VALUES, merge_frequent_values, thin_score_counts
 from txrisk.schemas import TRANSACTION
 from txrisk.session import persisted
 from txrisk.sources.commits import CommittedTable, KeyedTable
@@ -29,17 +29,16 @@ def lag_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def monitor_ingestion_lag(
-    spark: SparkSession, source: Subscription, path: str, lateness: int = ALLOWED_LATENESS, keep_open: int = 30 * DAY
+    spark: SparkSession, source: Subscription, path: str, lateness: int = ALLOWED_LATENESS
 ) -> StreamingQuery:
     """Keep a table of throughput and of the delay from event to arrival, per UTC hour of arrival.
 
-    An hour is one small row of state, so it can be kept open long enough for any lagging partition.
+    An hour is one small row of state, so none is ever closed, and a partition may lag by any amount.
     """
     parsed = with_record(source.messages(spark), TRANSACTION).select("arrival_ts", "payload", "record.timestamp")
     hourly = (
         with_event_time(parsed)
         .withColumn("lag", epoch_seconds("arrival_ts") - epoch_seconds("tx_timestamp"))
-        .withWatermark("arrival_ts", f"{keep_open} seconds")
         .groupBy(F.window("arrival_ts", "1 hour"))
         .agg(
             F.count("*").alias("message_count"),
@@ -92,15 +91,20 @@ def curve_area_table(spark: SparkSession, path: str) -> CommittedTable:
 def monitor_curve_areas(spark: SparkSession, scores: Subscription, path: str) -> StreamingQuery:
     """After each batch of a score log, publish each version's estimated ROC-AUC and PR-AUC.
 
-    The state is a fine histogram of the scores, so earlier rows are never read again. The only error is that
-    scores in one cell count as tied.
+    Between batches a bounded summary of the scores is kept (see :func:`thin_score_counts`), so earlier rows are
+    never read again. It follows the scores wherever they crowd together.
     """
-    table = curve_area_table(spark, path)
-
-    def publish(histogram: DataFrame, batch_id: int) -> None:
-        areas = curve_areas(curve_points(histogram, ["model_version"]), ["model_version"])
+    table, keys = curve_area_table(spark, path), ["model_version"]
+    summary_schema = "model_version bigint, threshold double, positives bigint, negatives bigint"
+    summaries = CommittedTable(spark, f"{scores.checkpoint}/summaries", summary_schema)
+    sums = [F.sum(name).alias(name) for name in ("positives", "negatives")]
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        together = score_counts(batch, keys).unionByName(summaries.latest(before=batch_id))
+        with persisted(together.groupBy(*keys, "threshold").agg(*sums)) as counts:
+            summary = summaries.snapshot(thin_score_counts(counts, keys), batch_id)
+        areas = curve_areas(curve_points(summary, keys), keys)
         estimates = (f"if(roc_auc IS NULL, NULL, least({area}, 1D)) AS approx_{area}" for area in ("roc_auc", "pr_auc"))
         table.snapshot(areas.selectExpr("*", *estimates), batch_id)
 
-    histogram = score_counts(scores.messages(spark).where(is_usable()), ["model_version"], score_cell())
-    return scores.for_each_update(histogram, publish, "complete")
+    return scores.for_each_batch(scores.messages(spark).where(is_usable()), publish)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.functions.money import TOTAL_CENTS_TYPE, rounded_mean, to_cents, to_dollars
+from txrisk.functions.money import MONEY, money_parts, money_sums, rounded_mean, to_dollars
 from txrisk.functions.times import DAY, HOUR, THIRTY_DAYS, epoch_seconds, period_number
 from txrisk.operators.cleaning import valid_transactions
-from txrisk.operators.footprint import Footprint
+from txrisk.operators.footprint import Footprint, narrowed_to
 from txrisk.session import persisted
 from txrisk.sources.commits import KeyedTable
 from txrisk.sources.topics import Subscription
@@ -15,7 +15,7 @@ from txrisk.streaming.history import UserHistories
 from txrisk.streaming.ingestion import read_transactions
 
 # Stored with each profile so that it can be merged exactly with later rows.
-BOOKKEEPING = ("total_cents", "last_tx_id")
+BOOKKEEPING = ("cents", "excess", "last_tx_id")
 
 # History meets profiles on user and period, so that a busy user's rows are spread over tasks.
 _JOIN_PERIOD = 3 * DAY
@@ -25,7 +25,7 @@ def profile_table(spark: SparkSession, path: str) -> KeyedTable:
     schema = (
         "user_id string, tx_count bigint, total_amount double, first_seen timestamp, last_seen timestamp, "
         "last_merchant string, last_location string, user_tx_count_1h bigint, user_avg_amount_30d double, "
-        f"total_cents {TOTAL_CENTS_TYPE}, last_tx_id bigint"
+        f"{MONEY}, last_tx_id bigint"
     )
     return KeyedTable(spark, path, schema, ["user_id"])
 
@@ -39,49 +39,50 @@ def maintain_profiles(spark: SparkSession, source: Subscription, path: str) -> S
     profiles, histories = profile_table(spark, path), UserHistories(spark, source.checkpoint)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        histories.tidy(batch_id)
-        with persisted(batch), persisted(_lifetime_facts(batch, profiles.read(before=batch_id))) as facts:
+        with persisted(batch):
             histories.add(batch, batch_id)
-            recent = _features_at_last_seen(facts, histories.table.read(before=batch_id + 1))
-            profiles.upsert(facts.join(recent, "user_id"), batch_id)
+            stored = profiles.newest(narrowed_to(profiles.versions(before=batch_id), batch, ["user_id"]))
+            with persisted(_lifetime_facts(batch, stored)) as facts:
+                footprint = Footprint(facts.select("user_id", F.col("last_seen").alias("tx_timestamp")))
+                history = footprint.with_user_span(histories.behind(footprint, before=batch_id + 1))
+                profiles.upsert(facts.join(_features_at_last_seen(facts, history), "user_id"), batch_id)
 
     return source.for_each_batch(valid_transactions(read_transactions(spark, source)), update)
 
 
 def _lifetime_facts(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored facts of the batch's users merged with their new rows, each taken as a profile of one payment."""
-    single = batch.withColumn("total_cents", to_cents("amount")).selectExpr(
+    single = batch.withColumns(money_parts("amount")).selectExpr(
         "user_id",
         "1L AS tx_count",
-        "total_cents",
+        "cents",
+        "excess",
         "tx_timestamp AS first_seen",
         "tx_timestamp AS last_seen",
         "tx_id AS last_tx_id",
         "merchant AS last_merchant",
         "location AS last_location",
     )
-    touched = stored.join(batch.select("user_id").distinct(), "user_id", "left_semi").select(*single.columns)
     merged = (
-        single.unionByName(touched)
+        single.unionByName(stored.select(*single.columns))
         .groupBy("user_id")
         .agg(
             F.sum("tx_count").alias("tx_count"),
-            F.sum("total_cents").alias("total_cents"),
+            *money_sums(),
             F.min("first_seen").alias("first_seen"),
             F.max(F.struct("last_seen", "last_tx_id", "last_merchant", "last_location")).alias("last"),
         )
     )
-    return merged.select("*", "last.*", to_dollars("total_cents").alias("total_amount")).drop("last")
+    return merged.select("*", "last.*", to_dollars().alias("total_amount")).drop("last")
 
 
 def _features_at_last_seen(facts: DataFrame, history: DataFrame) -> DataFrame:
     last_period = period_number(epoch_seconds("last_seen"), _JOIN_PERIOD)
     periods = F.explode(F.sequence(last_period - THIRTY_DAYS // _JOIN_PERIOD, last_period))
     frames = facts.select("user_id", "last_seen", periods.alias("period"))
-    footprint = Footprint(facts.select("user_id", F.col("last_seen").alias("tx_timestamp")))
+    mean = rounded_mean("cents", "excess", "payments")
     return (
-        history.where(footprint.is_near(back=THIRTY_DAYS))
-        .withColumn("period", period_number(epoch_seconds("tx_timestamp"), _JOIN_PERIOD))
+        history.withColumn("period", period_number(epoch_seconds("tx_timestamp"), _JOIN_PERIOD))
         .join(frames, ["user_id", "period"])
         .withColumn("age", epoch_seconds("last_seen") - epoch_seconds("tx_timestamp"))
         .where(F.col("age") <= THIRTY_DAYS)
@@ -89,7 +90,8 @@ def _features_at_last_seen(facts: DataFrame, history: DataFrame) -> DataFrame:
         .agg(
             F.expr(f"sum(payments) FILTER (WHERE age <= {HOUR}) AS user_tx_count_1h"),
             F.sum("cents").alias("cents"),
+            F.expr("sum(excess * payments) AS excess"),
             F.sum("payments").alias("payments"),
         )
-        .select("user_id", "user_tx_count_1h", rounded_mean("cents", "payments").alias("user_avg_amount_30d"))
+        .select("user_id", "user_tx_count_1h", mean.alias("user_avg_amount_30d"))
     )

@@ -41,14 +41,15 @@ def test_the_manifest_describes_the_day_folders(spark, awkward_dir):
 
 def test_compaction_replaces_the_table_only_with_a_complete_copy(spark, tmp_path, monkeypatch):
     archive = table_of(spark, "tx_archive", awkward.transactions(seed=5, count=30))
-    jobs.compact_by_day(archive.limit(3), str(tmp_path))
-    assert_same_rows(jobs.compact_by_day(archive, str(tmp_path)).drop("event_day"), archive)
+    path = f"{tmp_path}/by-day"
+    for rows in (archive.limit(3), archive, archive):
+        assert_same_rows(jobs.compact_by_day(rows, path).drop("event_day"), rows)
 
     write = jobs.write_partitions
     monkeypatch.setattr(jobs, "write_partitions", lambda rows, *place: write(rows.limit(29), *place))
     with pytest.raises(jobs.RowsLost):
-        jobs.compact_by_day(archive, str(tmp_path))
-    assert sorted(folder.name for folder in tmp_path.glob("commit=*")) == ["commit=0", "commit=1"]
+        jobs.compact_by_day(archive, path)
+    assert_same_rows(spark.read.parquet(path).drop("event_day"), archive)
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "larger_sample_dir"])

@@ -1,6 +1,7 @@
 """Batch jobs around the raw archive: publish, clean, catch up and compact."""
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 from txrisk.functions.money import exact_total
 from txrisk.functions.times import parse_event_time
 from txrisk.operators.cleaning import REJECT_REASONS, validate_messages
+from txrisk.operators.footprint import near_ids
 from txrisk.operators.messages import decode_transactions, encode_transactions
 from txrisk.schemas import TABLES, TRANSACTION_FIELDS
-from txrisk.sources.commits import CommittedTable, KeyedTable
-from txrisk.sources.tables import replace_table, write_partitions
+from txrisk.sources.commits import KeyedTable
+from txrisk.sources.files import FileSystem
+from txrisk.sources.tables import replace_table, scan_table, write_partitions
 from txrisk.sources.topics import Topic
 
 log = logging.getLogger(__name__)
@@ -63,7 +66,8 @@ def merge_messages(messages: DataFrame, archive: KeyedTable) -> None:
     Messages that an earlier merge stored as they are now are skipped, so the job can simply be run again.
     """
     content = F.struct(*TRANSACTION_FIELDS, "arrival_ts")
-    stored = archive.read().select("tx_id", F.col("merge_action").alias("earlier"), content.alias("stored"))
+    within_reach = near_ids(archive.read(), messages.select("message_id"))
+    stored = within_reach.select("tx_id", F.col("merge_action").alias("earlier"), content.alias("stored"))
     action = F.expr("CASE WHEN earlier IS NULL THEN 'inserted' WHEN earlier = 'kept' THEN 'replaced' ELSE earlier END")
     incoming = decode_transactions(messages).join(stored, "tx_id", "left").withColumn("merge_action", action)
     archive.commit(incoming.where((F.col("earlier") == "kept") | ~content.eqNullSafe(F.col("stored"))))
@@ -72,16 +76,21 @@ def merge_messages(messages: DataFrame, archive: KeyedTable) -> None:
 def compact_by_day(archive: DataFrame, path: str) -> DataFrame:
     """Rewrite the archive with one folder per ``event_day``, and return it as read back.
 
-    The new copy replaces the earlier one only after its rows have been counted against the source.
+    The new copy is written beside the table and takes its place only after its rows have been counted against
+    the source. The earlier table is not deleted but renamed to ``<path>.replaced-<id>``, for its owner to expire.
     """
+    spark, path, run_id = archive.sparkSession, path.rstrip("/"), uuid.uuid4().hex
+    files, pending, replaced = FileSystem(spark, path), f"{path}.pending-{run_id}", f"{path}.replaced-{run_id}"
     day = F.when(parse_event_time("timestamp").isNotNull(), F.substring_index("timestamp", " ", 1))
     by_day = archive.withColumn("event_day", day.otherwise(UNKNOWN_DAY))
-    table = CommittedTable(archive.sparkSession, path, by_day.schema)
-    with table.staging(table.next_number()) as pending:
-        written, expected = write_partitions(by_day, pending, "event_day").count(), archive.count()
-        if written != expected:
-            raise RowsLost(f"Wrote {written} of {expected} rows; {path} was left as it was.")
-    return table.latest()
+    written, expected = write_partitions(by_day, pending, "event_day").count(), archive.count()
+    if written != expected:
+        raise RowsLost(f"{pending} got {written} of {expected} rows; {path} was left as it was.")
+    if files.exists(path):
+        files.rename(path, replaced)
+        log.info("The earlier table is now %s.", replaced)
+    files.rename(pending, path)
+    return scan_table(spark, path, by_day.schema)
 
 
 def day_manifest(compacted: DataFrame) -> DataFrame:

@@ -10,8 +10,10 @@ from txrisk import cli
 from txrisk.functions.times import DAY
 from txrisk.models.boosting import Boosting
 from txrisk.models.registry import ModelRegistry
+from txrisk.models.runs import RunTable
 from txrisk.plans.scoring import topic_to_console_run
-from txrisk.schemas import LABEL, PROBABILITY
+from txrisk.schemas import BEHAVIOUR_INPUTS, LABEL, PROBABILITY
+from txrisk.session import KAFKA_CONNECTOR
 from txrisk.sources.tables import open_table, table_path
 from txrisk.sources.topics import FolderTopic
 from txrisk.streaming.console import Console
@@ -24,7 +26,7 @@ CATCH_UP = "--starting earliest --until-caught-up --checkpoint ~/checkpoints"
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):
     """Runs a command in the tests' session, with ``~`` standing for the test's own folder."""
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    monkeypatch.setattr(cli, "build_session", lambda name, config: spark)
     return lambda command: cli.main(command.replace("~", str(tmp_path)).split())
 
 
@@ -84,6 +86,40 @@ def test_upkeep_commands(spark, run, tmp_path):
         assert spark.read.parquet(f"{tmp_path}/{result}").count() == 2
 
 
+def test_five_features_from_training_to_service_and_back(spark, run, awkward_dir, tmp_path):
+    archive, feed = f"--archive {table_path(awkward_dir, 'tx_archive')}", Feed(spark, tmp_path)
+    tracking = "--models ~/models --runs ~/runs --experiment five --n-estimators 1"
+    assert run(f"behaviour {archive} --features ~/vectors --quarantine ~/bad") == 0
+    assert run(f"train --behaviour --features ~/vectors {tracking} --run-name first") == 0
+    feed.send(payment(1, 60 * DAY, merchant="Shop"), payment(2, 60 * DAY, None))
+    assert run(f"serve {archive} --topic ~/topic --output ~/live --alerts ~/alerts {tracking} {CATCH_UP}") == 0
+
+    runs = RunTable(spark, f"{tmp_path}/runs")
+    assert runs.read().count() == 1 and runs.load_model("five", "first").inputs == BEHAVIOUR_INPUTS
+    scored = scored_table(spark, f"{tmp_path}/live/scored").read()
+    assert scored.select("tx_id", "distinct_merchants_24h", "model_version").collect() == [(1, 1, 1)]
+    assert spark.read.parquet(f"{tmp_path}/live/topic-quarantine").first().reject_reason == "bad_amount"
+    places = "--models ~/models --scored ~/live/scored --output ~/revisions --corrections ~/corrections"
+    assert [run(f"rollback {places} --model-version {version}") for version in (1, 9)] == [0, 1]
+
+
+@pytest.mark.parametrize(
+    ("options", "config"),
+    [
+        ("--topic kafka://a:9092/payments", {"spark.jars.packages": KAFKA_CONNECTOR}),
+        ("--topic kafka://a:9092/payments --connector one.jar,two.jar", {"spark.jars": "one.jar,two.jar"}),
+        ("--topic kafka://a:9092/payments --connector=", {}),
+        ("--topic folder", {}),
+    ],
+)
+def test_the_connector_is_loaded_for_kafka_only(monkeypatch, options, config):
+    sessions = []
+    monkeypatch.setattr(cli, "build_session", lambda name, config: sessions.append(config))
+    monkeypatch.setattr(cli, "_publish", lambda spark, args: None)
+    assert cli.main(f"publish --archive archive {options}".split()) == 0
+    assert sessions == [config]
+
+
 def test_a_failed_stage_stops_the_later_ones(spark, run, tmp_path, caplog):
     FolderTopic(f"{tmp_path}/topic").publish(spark.sql("SELECT 1L AS message_id, binary('{}') AS payload"))
     assert run("run-all --topic ~/topic --output ~/system") == 1

@@ -1,6 +1,7 @@
 """Tables with commits, topics, replays and the shared folder."""
 
 from types import SimpleNamespace
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -97,6 +98,19 @@ def test_addresses_choose_the_transport():
     assert topics.topic_at("hdfs://lake/payments") == topics.FolderTopic("hdfs://lake/payments")
 
 
+def test_kafka_is_read_and_written_with_the_topics_options(spark):
+    topic, session, messages = topics.KafkaTopic("a:9092", "payments", 500), MagicMock(), MagicMock()
+    topic.stream(session, "earliest", "unused")
+    topic.publish(messages)
+
+    reader, writer = session.readStream.format, messages.select().write.format
+    server = {"kafka.bootstrap.servers": "a:9092"}
+    assert reader.call_args.args == writer.call_args.args == ("kafka",)
+    subscription = {"subscribe": "payments", "startingOffsets": "earliest", "maxOffsetsPerTrigger": "500"}
+    assert reader().options.call_args.kwargs == server | subscription | {"includeHeaders": "true"}
+    assert writer().options.call_args.kwargs == server | {"topic": "payments"}
+
+
 def test_kafka_records_carry_the_id_in_a_header_or_fall_back_on_their_position(spark):
     messages = literal_table(spark, [(7, b"{}"), (None, b"[]")], "message_id bigint, payload binary")
     sent = topics.to_kafka_records(messages)

@@ -6,23 +6,24 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.functions.risk import ALERT_THRESHOLD
 from txrisk.functions.rules import Rules
 from txrisk.jobs import archive, features, training
-from txrisk.jobs.scoring import score_archive
-from txrisk.jobs.system import run_system
+from txrisk.jobs.scoring import backtest_models, roll_back, score_archive
+from txrisk.jobs.system import run_system, serve_behaviour_model
 from txrisk.models.boosting import Boosting, NoTrainingData
 from txrisk.models.registry import ModelRegistry, ModelUnavailable
-from txrisk.models.runs import RunTable
+from txrisk.models.runs import DEFAULT_EXPERIMENT, RunTable
 from txrisk.operators.alerts import CONSOLE_LENGTH
-from txrisk.schemas import TABLES
-from txrisk.session import build_session
+from txrisk.operators.labels import with_labels
+from txrisk.schemas import BEHAVIOUR_INPUTS, BEHAVIOUR_ROW, MODEL_INPUTS, TABLES
+from txrisk.session import KAFKA_CONNECTOR, build_session, connector_config
 from txrisk.sources.tables import scan_table
-from txrisk.sources.topics import Subscription, await_all, topic_at
+from txrisk.sources.topics import KafkaTopic, Subscription, await_all, topic_at
 from txrisk.streaming import scoring
 from txrisk.streaming.console import Console
 from txrisk.streaming.features import stream_features
@@ -39,7 +40,10 @@ _PLACES = {
     "runs": "the table of training runs",
     "output": "where the result is stored",
     "quarantine": "where rejected rows are stored",
+    "scored": "the table that the score command writes",
+    "corrections": "the topic for alerts that are raised or retracted afterwards",
 }
+_TOPICS = ("topic", "alerts", "corrections")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -47,8 +51,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("txrisk").setLevel(logging.INFO)
+    needs_kafka = any(isinstance(topic_at(getattr(args, place, "")), KafkaTopic) for place in _TOPICS)
+    config = connector_config(args.connector) if needs_kafka else {}
     try:
-        args.run(build_session(f"txrisk {args.command}"), args)
+        args.run(build_session(f"txrisk {args.command}", config=config), args)
     except (ModelUnavailable, NoTrainingData, archive.RowsLost) as problem:
         log.error("%s", problem)
         return 1
@@ -98,10 +104,36 @@ def _live_features(spark: SparkSession, args: Namespace) -> None:
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train and evaluate the fraud model, record the run and let the model go live."""
-    labelled = scan_table(spark, args.features, TABLES["training_rows"])
-    registry, runs = ModelRegistry(spark, args.models), RunTable(spark, args.runs)
     job = training.retrain_and_promote if args.only_if_better else training.train_fraud_model
-    job(labelled, registry, runs, _settings(Boosting(), args))
+    inputs = BEHAVIOUR_INPUTS if args.behaviour else MODEL_INPUTS
+    registry = ModelRegistry(spark, args.models)
+    job(_labelled(spark, args), registry, _runs(spark, args), _settings(Boosting(), args), inputs)
+
+
+def _backtest(spark: SparkSession, args: Namespace) -> None:
+    """Evaluate every stored model on each month of the feature table, and rank each month's runs."""
+    runs = RunTable(spark, args.runs)
+    backtest_models(_labelled(spark, args), ModelRegistry(spark, args.models), runs, args.experiment)
+    ranking = runs.ranked().select("experiment_name", "run_rank", "run_name", "metrics")
+    ranking.orderBy("experiment_name", "run_rank").show(truncate=False)
+
+
+def _promote(spark: SparkSession, args: Namespace) -> None:
+    """Put a stored model version in service from now on."""
+    ModelRegistry(spark, args.models).promote(args.model_version)
+
+
+def _roll_back(spark: SparkSession, args: Namespace) -> None:
+    """Put an earlier model version back in service, and correct the alerts that newer ones decided."""
+    registry, scored = ModelRegistry(spark, args.models), scoring.scored_table(spark, args.scored).read()
+    roll_back(registry, args.model_version, args.moment, scored, args.output, topic_at(args.corrections))
+
+
+def _serve(spark: SparkSession, args: Namespace) -> None:
+    """Train on the archive's five behavioural features unless that has been done, then score the topic."""
+    inputs = _archived(spark, args), _subscription(args.topic, args)
+    outputs = ModelRegistry(spark, args.models), _runs(spark, args), args.output, topic_at(args.alerts)
+    await_all(serve_behaviour_model(*inputs, *outputs, _settings(training.BEHAVIOUR_BOOSTING, args)))
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
@@ -110,9 +142,11 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     outputs = args.output, topic_at(args.alerts), args.threshold
     if args.mode == "rollover":
         query = scoring.score_stream_with_rollover(spark, source, registry, *outputs, behaviour=args.behaviour)
+    elif args.mode == "placeholders":
+        query = scoring.score_stream_placeholders(spark, source, registry.load(args.model_version), *outputs)
     else:
-        job = scoring.score_stream_placeholders if args.mode == "placeholders" else scoring.score_stream
-        query = job(spark, source, registry.load(args.model_version), *outputs)
+        past = _archived(spark, args) if args.archive else None
+        query = scoring.score_stream(spark, source, registry.load(args.model_version), *outputs, archive=past)
     await_all(query)
 
 
@@ -159,6 +193,9 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         for place in places:
             added.add_argument(f"--{place}", required=True, help=_PLACES[place])
+        if set(places) & set(_TOPICS):
+            hint = "for Kafka: Maven coordinates or jar files; empty if Spark has it already (default: %(default)s)"
+            added.add_argument("--connector", default=KAFKA_CONNECTOR, help=hint)
         return added
 
     command("publish", _publish, "archive", "topic")
@@ -178,8 +215,24 @@ def _parser() -> ArgumentParser:
 
     train = command("train", _train, "features", "models", "runs")
     train.add_argument("--only-if-better", action="store_true", help="go live only by beating the live model")
+    _add_run_names(train)
     _add_settings(train, Boosting())
 
+    backtest = command("backtest", _backtest, "features", "models", "runs")
+    backtest.add_argument("--experiment", default="backtest", help="the name before each month (default: %(default)s)")
+    for reader in (train, backtest):
+        reader.add_argument("--behaviour", action="store_true", help="the table has all five behavioural features")
+
+    command("promote", _promote, "models").add_argument("--model-version", type=int, required=True)
+    rollback = command("rollback", _roll_back, "models", "scored", "output", "corrections")
+    rollback.add_argument("--model-version", type=int, required=True, help="the version to restore")
+    rollback.add_argument("--moment", type=_moment, default=datetime.now(UTC), help="ISO time, by default UTC and now")
+
+    serve = command("serve", _serve, "archive", "topic", "models", "runs", "output", "alerts")
+    _add_run_names(serve)
+    _add_stream_options(serve)
+    _add_settings(serve, training.BEHAVIOUR_BOOSTING)
+
     score = command("score", _score, "topic", "models", "output", "alerts")
     score.add_argument(
         "--mode",
@@ -188,6 +241,7 @@ def _parser() -> ArgumentParser:
         help="real features with one model (default), the same with each new live model, or no history at all",
     )
     score.add_argument("--behaviour", action="store_true", help="for rollover: compute all five behavioural features")
+    score.add_argument("--archive", help="for history: start with the users' histories in this archive")
     _add_model_options(score)
     _add_stream_options(score)
 
@@ -222,6 +276,11 @@ def _add_batch_limit(command: ArgumentParser) -> None:
     command.add_argument("--batch-limit", type=int, help="most messages (Kafka) or files (folder) in one batch")
 
 
+def _add_run_names(command: ArgumentParser) -> None:
+    command.add_argument("--experiment", default=DEFAULT_EXPERIMENT, help="to record the run in (default: %(default)s)")
+    command.add_argument("--run-name", help="to record the run under")
+
+
 def _add_model_options(command: ArgumentParser) -> None:
     command.add_argument("--model-version", type=int, help="instead of the live model")
     command.add_argument("--threshold", type=float, default=ALERT_THRESHOLD, help="alert above (default: %(default)s)")
@@ -249,6 +308,21 @@ def _archived(spark: SparkSession, args: Namespace) -> DataFrame:
     return scan_table(spark, args.archive, TABLES["tx_archive"])
 
 
+def _labelled(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.behaviour:
+        return with_labels(scan_table(spark, args.features, BEHAVIOUR_ROW))
+    return scan_table(spark, args.features, TABLES["training_rows"])
+
+
+def _runs(spark: SparkSession, args: Namespace) -> RunTable:
+    return RunTable(spark, args.runs, args.experiment, args.run_name)
+
+
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def _plan(name: str) -> Callable[[SparkSession, str], DataFrame]:
     module, _, function = name.rpartition(".")
     try:

@@ -38,13 +38,17 @@ class Training:
     test_metrics: dict[str, float | None]
 
 
-def fraud_weight(labelled: DataFrame) -> float:
-    """The weight of a fraud row. Reports the class balance, and stops the job if there are no rows."""
+def checked_balance(labelled: DataFrame) -> Row:
+    """Reports the class balance, and stops the job if there are no rows."""
     balance = class_weight(labelled).first()
     if not balance.row_count:
         raise NoTrainingData("The training table is empty, so no model was trained or saved.")
     log.info("Class balance: %s", balance.asDict())
-    # Without legitimate rows the ratio is 0, which would leave nothing to learn from.
+    return balance
+
+
+def fraud_weight(balance: Row) -> float:
+    """The weight of a fraud row. Without legitimate rows the ratio is 0, which would leave nothing to learn from."""
     return balance.scale_pos_weight or 1.0
 
 
@@ -56,8 +60,8 @@ def train_fraud_model(
     inputs: Sequence[str] = MODEL_INPUTS,
 ) -> Training:
     """Fit on a stratified 80% of the rows, evaluate on the rest, save the model as live and record the run."""
-    weight = fraud_weight(labelled)
-    divided = stratified_split(labelled, seed=settings.random_state)
+    balance = checked_balance(labelled)
+    weight, divided = fraud_weight(balance), stratified_split(labelled, seed=settings.random_state, balance=balance)
     model = train_classifier(divided.where("split = 'train'"), weight, settings, inputs)
     scored = materialize(score(divided, model), "scored")
 
@@ -65,7 +69,8 @@ def train_fraud_model(
     metrics = evaluate(held_out).first().asDict()
     log.info("Test rows: %s\n%s", metrics, "\n".join(map(str, classification_report(held_out).collect())))
     model = registry.save(model)
-    runs.record(Run("train", _params(settings, weight, inputs=",".join(inputs)), metrics, model.version))
+    params = _params(settings, weight, inputs=",".join(inputs))
+    runs.record(Run("train", params, metrics, model.version, registry.folder))
     return Training(model, scored, metrics)
 
 
@@ -77,7 +82,7 @@ def validate_out_of_time(
     Class weight and bins come from the earlier rows alone. Rows without a time belong to neither period.
     """
     past, later = labelled.where(F.col("tx_timestamp") < cutoff), labelled.where(F.col("tx_timestamp") >= cutoff)
-    weight = fraud_weight(past)
+    weight = fraud_weight(checked_balance(past))
     scored = materialize(score(later, train_classifier(past, weight, settings)), "scored")
     params = _params(settings, weight, cutoff=cutoff.isoformat())
     runs.record(Run("out_of_time", params, evaluate(scored).first().asDict()))
@@ -96,8 +101,8 @@ def retrain_and_promote(
     Returns the rows with their ``split``, both models' probabilities and the decision.
     """
     champion = registry.load()
-    weight = fraud_weight(labelled)
-    divided = stratified_split(labelled, seed=settings.random_state)
+    balance = checked_balance(labelled)
+    weight, divided = fraud_weight(balance), stratified_split(labelled, seed=settings.random_state, balance=balance)
     fitted = train_classifier(divided.where("split = 'train'"), weight, settings, inputs)
     challenger = registry.save(fitted, live=False)
 
@@ -108,9 +113,10 @@ def retrain_and_promote(
     defending, challenging = (results[name] for name in scores)
     promoted = round(challenging["pr_auc"] or 0, METRIC_DIGITS) > round(defending["pr_auc"] or 0, METRIC_DIGITS)
 
+    defence, challenge = {"challenger": challenger.version, "replaced": promoted}, {"promoted": promoted}
     runs.record(
-        Run("champion", {"challenger": challenger.version, "replaced": promoted}, defending, champion.version),
-        Run("challenger", _params(settings, weight, promoted=promoted), challenging, challenger.version),
+        Run("champion", defence, defending, champion.version, registry.folder),
+        Run("challenger", _params(settings, weight, **challenge), challenging, challenger.version, registry.folder),
     )
     if promoted:
         registry.promote(challenger.version)
@@ -130,7 +136,7 @@ def tune_hyperparameters(
     Returns each candidate's out-of-fold score for each row. Ties go to fewer trees, then to less depth. A
     model with fewer trees is the beginning of one with more, so one fit per depth and fold serves all counts.
     """
-    weight = fraud_weight(labelled)
+    weight = fraud_weight(checked_balance(labelled))
     divided = stratified_folds(labelled, folds, settings.random_state)
 
     def out_of_fold(depth: int, fold: int) -> DataFrame:

@@ -14,7 +14,7 @@ from txrisk.functions.rules import Rules
 from txrisk.functions.times import MINUTE, epoch_seconds, period_number, utc_date
 from txrisk.models import ensemble
 from txrisk.models.ensemble import TreeEnsemble, leaf_values, score
-from txrisk.operators.features import batch_ordinal, proxy_average, trailing_features
+from txrisk.operators.features import batch_ordinal, history_free_features, model_features
 from txrisk.operators.labels import with_rule_flags
 from txrisk.schemas import LABEL, PROBABILITY
 from txrisk.session import ship_with_tasks
@@ -76,8 +76,8 @@ def permutation_importance(labelled: DataFrame, model: TreeEnsemble, seed: int =
 def serving_skew(valid: DataFrame, model: TreeEnsemble, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Per arrival day, how decisions change when placeholders (on one-minute batches) replace true features."""
     minute = period_number(epoch_seconds("arrival_ts"), MINUTE)
-    featured = trailing_features(valid).withColumn("proxy_average", proxy_average("amount"))
-    placeholders = {"user_tx_count_1h": "ordinal", "user_avg_amount_30d": "proxy_average"}
+    featured = model_features(valid, model.needs_behaviour)
+    placeholders = {"user_tx_count_1h": "ordinal", **history_free_features()}
     scored = batch_ordinal(featured, "ordinal", minute, basis=valid).withColumns(
         {"true_score": model.probability(), "proxy_score": model.probability(placeholders)}
     )

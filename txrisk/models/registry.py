@@ -1,10 +1,12 @@
 """Versioned storage that hands models from training to scoring."""
 
 from dataclasses import replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from txrisk.functions.times import to_micros
 from txrisk.models.ensemble import NODE_COLUMNS, TreeEnsemble
 from txrisk.schemas import MODEL_INPUTS, TABLES
 from txrisk.sources.commits import CommittedTable
@@ -23,8 +25,9 @@ class ModelUnavailable(LookupError):
 class ModelRegistry:
     """The ``model_versions`` and ``model_nodes`` tables of a folder.
 
-    A version's ``registered_at`` is when it went live, and null while it is only a candidate. The live model
-    is the highest version that has gone live. Nothing is ever overwritten.
+    ``model_versions`` is a log to which entries are only added. An entry's ``registered_at`` is when its version went
+    live, and null while that is only a candidate. Entries made here are numbered, and the latest of them decides
+    which model is live. In a registry without such entries, the live model is the highest version that went live.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -32,22 +35,18 @@ class ModelRegistry:
         self.folder = folder
 
     def versions(self) -> dict[int, Row]:
-        """The description of every stored version, with ``live_from`` in epoch microseconds."""
-        listed = self._scan("model_versions").withColumn("live_from", F.unix_micros("registered_at"))
-        rows = listed.drop("registered_at").orderBy("model_version", "live_from").take(MAX_VERSIONS + 1)
-        if len(rows) > MAX_VERSIONS:
-            raise ValueError(f"{self.folder} lists more than {MAX_VERSIONS} model versions.")
-        return {row.model_version: row for row in rows}
+        """The latest entry of every stored version, with ``live_from`` in epoch microseconds."""
+        return dict(sorted({entry.model_version: entry for entry in self._entries()}.items()))
 
     def schedule(self) -> list[tuple[int, int]]:
-        """``(live_from, version)`` for the versions that went live, in that order."""
-        return sorted((row.live_from, version) for version, row in self.versions().items() if row.live_from is not None)
+        """``(live_from, version)`` for every period of service, in order."""
+        return [(entry.live_from, entry.model_version) for entry in _periods(self._entries())]
 
     def load(self, version: int | None = None) -> TreeEnsemble:
         """The given version, or else the live model."""
-        versions = self.versions()
-        if version is None:
-            version = max((number for number, row in versions.items() if row.live_from is not None), default=None)
+        entries = self._entries()
+        versions = {entry.model_version: entry for entry in entries}
+        version = _live_version(entries) if version is None else version
         if version not in versions:
             wanted = "live model" if version is None else f"model version {version}"
             raise ModelUnavailable(f"There is no {wanted} in {self.folder}. Train and save one first.")
@@ -73,18 +72,37 @@ class ModelRegistry:
         nodes = ((version, *node) for node in model.nodes[list(NODE_COLUMNS)].itertuples(index=False))
         node_table.commit(literal_table(self.spark, nodes, node_table.schema).coalesce(1), version)
         saved = replace(model, version=version)
-        self._list(saved, live)
+        self._list(saved, datetime.now(UTC) if live else None)
         return saved
 
-    def promote(self, version: int) -> None:
-        """Let a stored candidate go live now."""
-        self._list(self.load(version), live=True)
+    def promote(self, version: int, moment: datetime | None = None) -> None:
+        """Put a stored version in service from a moment on, by default from now: a candidate, or an earlier model.
+
+        The periods of service before that moment stay as they were. Doing the same again changes nothing.
+        """
+        model, moment, periods = self.load(version), moment or datetime.now(UTC), _periods(self._entries())
+        last = periods[-1] if periods and periods[-1].entry_no is not None else None
+        if not (last and last.model_version == version and last.live_from <= to_micros(moment)):
+            self._list(model, moment)
+
+    def start_from(self, other: "ModelRegistry") -> None:
+        """Fill a new registry with all of another one, such as a folder that may only be read."""
+        self._writable("model_nodes").commit(other._scan("model_nodes"), 0)
+        last_entry = max((entry.entry_no or 0 for entry in other._entries()), default=0)
+        self._writable("model_versions").commit(other._scan("model_versions"), last_entry)
+
+    def _entries(self) -> list[Row]:
+        listed = self._scan("model_versions").withColumn("live_from", F.unix_micros("registered_at"))
+        entries = listed.drop("registered_at").orderBy("entry_no", "live_from", "model_version").take(MAX_VERSIONS + 1)
+        if len(entries) > MAX_VERSIONS:
+            raise ValueError(f"{self.folder} lists more than {MAX_VERSIONS} model versions.")
+        return entries
 
-    def _list(self, model: TreeEnsemble, live: bool) -> None:
+    def _list(self, model: TreeEnsemble, live_from: datetime | None) -> None:
+        log = self._writable("model_versions")
         settings = (len(model.trees), model.max_depth, model.learning_rate, model.base_margin)
-        entry = (model.version, None, *settings, list(model.inputs), len(model.nodes))
-        row = literal_table(self.spark, [entry], TABLES["model_versions"])
-        self._writable("model_versions").commit(row.withColumn("registered_at", F.current_timestamp()) if live else row)
+        entry = (model.version, live_from, *settings, list(model.inputs), len(model.nodes), log.next_number())
+        log.commit(literal_table(self.spark, [entry], log.schema))
 
     def _writable(self, name: str) -> CommittedTable:
         return CommittedTable(self.spark, table_path(self.folder, name), TABLES[name])
@@ -94,3 +112,20 @@ class ModelRegistry:
         if not FileSystem(self.spark, path).exists(path):
             return literal_table(self.spark, [], TABLES[name])
         return self.spark.read.schema(TABLES[name]).option("recursiveFileLookup", True).parquet(path)
+
+
+def _periods(entries: list[Row]) -> list[Row]:
+    """The entries that begin a period of service. Each cancels what earlier ones had planned from its moment on."""
+    periods = []
+    for entry in (entry for entry in entries if entry.live_from is not None):
+        while periods and periods[-1].live_from >= entry.live_from:
+            periods.pop()
+        periods.append(entry)
+    return periods
+
+
+def _live_version(entries: list[Row]) -> int | None:
+    now = to_micros(datetime.now(UTC))
+    decided = [entry for entry in _periods(entries) if entry.entry_no is not None and entry.live_from <= now]
+    inherited = (entry.model_version for entry in entries if entry.entry_no is None and entry.live_from is not None)
+    return decided[-1].model_version if decided else max(inherited, default=None)

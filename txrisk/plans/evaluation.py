@@ -1,12 +1,13 @@
 """Judging model versions by their logged scores, and watching for drift."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.formats import round_metric
 from txrisk.functions.risk import is_probability
 from txrisk.functions.times import utc_week
-from txrisk.jobs.scoring import HEADLINE_METRICS, record_logged_runs
+from txrisk.jobs.scoring import HEADLINE_METRICS, RECORDED_SETTINGS, backtest_models, record_logged_runs
+from txrisk.models.registry import ModelRegistry
 from txrisk.models.runs import METRIC_DIGITS, RunTable
 from txrisk.operators import calibration, curves, drift, scores
 from txrisk.operators.features import trailing_features
@@ -60,13 +61,22 @@ def record_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged version's settings and four headline metrics, as read back from a new run table."""
     runs = RunTable(spark, fresh_folder(spark, "runs"))
     record_logged_runs(open_table(spark, data_dir, "score_log"), open_table(spark, data_dir, "model_versions"), runs)
-    settings = {"n_estimators": "int", "max_depth": "int", "learning_rate": "double"}
-    return runs.read().select(
-        "model_version",
-        *(F.col("params")[name].cast(kind).alias(name) for name, kind in settings.items()),
+    return runs.read().select("model_version", *_recorded_figures())
+
+
+def compare_experiment_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored model judged on each labelled month, and ranked within the month, from a new run table."""
+    runs = RunTable(spark, fresh_folder(spark, "runs"))
+    backtest_models(open_table(spark, data_dir, "training_rows"), ModelRegistry(spark, data_dir), runs)
+    return runs.ranked().select("experiment_name", "run_name", "model_version", *_recorded_figures(), "run_rank")
+
+
+def _recorded_figures() -> list[Column]:
+    return [
+        *(F.col("params")[name].cast(kind).alias(name) for name, kind in RECORDED_SETTINGS.items()),
         F.col("metrics")["row_count"].cast("bigint").alias("row_count"),
         *(F.col("metrics")[name].alias(name) for name in HEADLINE_METRICS),
-    )
+    ]
 
 
 def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,27 @@
 """Scoring with the stored models, live and after the fact, and acting on the scores."""
 
+from datetime import UTC, datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions import risk
 from txrisk.jobs import scoring as jobs
-from txrisk.jobs.system import run_system
+from txrisk.jobs import system
+from txrisk.jobs.training import BEHAVIOUR_BOOSTING
 from txrisk.models import diagnostics
 from txrisk.models.boosting import Boosting
-from txrisk.models.ensemble import score
+from txrisk.models.ensemble import TreeEnsemble, score
 from txrisk.models.explanations import typical_inputs, with_effects
 from txrisk.models.registry import ModelRegistry
-from txrisk.operators.features import trailing_features
-from txrisk.operators.messages import alert_payload, with_record
+from txrisk.models.runs import RunTable
+from txrisk.operators.features import model_features
+from txrisk.operators.labels import with_labels
+from txrisk.operators.messages import with_record
 from txrisk.operators.scores import without_replays
 from txrisk.plans.features import valid_payments
-from txrisk.schemas import ALERT, LABEL, MODEL_INPUTS, PROBABILITY, TRAILING_FEATURES
+from txrisk.schemas import ALERT, BEHAVIOUR_INPUTS, LABEL, MODEL_INPUTS, PROBABILITY, TRAILING_FEATURES
 from txrisk.sources.replay import replay_all, replay_topic
 from txrisk.sources.tables import open_table
 from txrisk.sources.topics import FolderTopic, await_all
@@ -59,10 +65,38 @@ def score_stream_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame
     return scored.select("tx_id", *TRAILING_FEATURES, "model_version", PROBABILITY, "is_fraud")
 
 
+def rollback_model(
+    spark: SparkSession, data_dir: str, moment: datetime = datetime(2025, 4, 10, tzinfo=UTC)
+) -> DataFrame:
+    """Scoring during which the newest model is withdrawn for its predecessor, which then reviews its decisions."""
+    replay, folder = replay_topic(spark, data_dir, "tx_messages"), fresh_folder(spark, "rollback")
+    registry, scored = ModelRegistry(spark, f"{folder}/models"), scoring.scored_table(spark, f"{folder}/scored")
+    registry.start_from(ModelRegistry(spark, data_dir))
+    alerts, corrections = FolderTopic(f"{folder}/alerts"), FolderTopic(f"{folder}/corrections")
+    revisions, versions = jobs.revision_table(spark, f"{folder}/revisions"), list(registry.versions())
+    # The scorer is still a little behind at the rollback, so that is repeated once it has caught up.
+    for release in (partial(replay.release_before, moment), replay.release):
+        await_all(scoring.score_stream_with_rollover(spark, release().subscription(), registry, scored.path, alerts))
+        if len(versions) > 1:
+            jobs.roll_back(registry, versions[-2], moment, scored.read(), revisions.path, corrections)
+    decisions = scored.read().select("tx_id", "model_version", PROBABILITY)
+    return decisions.join(revisions.read().drop("restored_version"), "tx_id", "left")
+
+
+def serve_behaviour_model(spark: SparkSession, data_dir: str, settings: Boosting = BEHAVIOUR_BOOSTING) -> DataFrame:
+    """New transactions with all five features, scored by a model that was trained on the archive they continue."""
+    folder, archive = fresh_folder(spark, "serving"), open_table(spark, data_dir, "tx_archive")
+    registry, runs = ModelRegistry(spark, f"{folder}/models"), RunTable(spark, f"{folder}/runs", run_name="behaviour")
+    source, alerts = replay_all(spark, data_dir, "tx_messages"), FolderTopic(f"{folder}/alerts")
+    await_all(system.serve_behaviour_model(archive, source, registry, runs, folder, alerts, settings))
+    scored = scoring.scored_table(spark, f"{folder}/scored").read()
+    return scored.select("tx_id", "user_id", *BEHAVIOUR_INPUTS, PROBABILITY, "risk_level")
+
+
 def topic_to_console_run(spark: SparkSession, data_dir: str, settings: Boosting = Boosting()) -> DataFrame:
     """Run the whole system on the topic; returns each valid row's features and label beside its live score."""
     topic = replay_topic(spark, data_dir, "tx_messages").release().topic
-    run = run_system(spark, topic, fresh_folder(spark, "system"), settings=settings)
+    run = system.run_system(spark, topic, fresh_folder(spark, "system"), settings=settings)
     decisions = run.scored.select("tx_id", PROBABILITY, risk.is_alert().alias("is_alert"))
     return run.features.select("tx_id", *MODEL_INPUTS, LABEL).join(decisions, "tx_id")
 
@@ -76,20 +110,26 @@ def score_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def serving_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the alerts that placeholder features would miss or add compared with true ones."""
     model = ModelRegistry(spark, data_dir).load()
-    return diagnostics.serving_skew(valid_payments(spark, data_dir, "arrival_ts"), model)
+    return diagnostics.serving_skew(valid_payments(spark, data_dir, "arrival_ts", "merchant", "location"), model)
+
+
+def _featured_for(model: TreeEnsemble, spark: SparkSession, data_dir: str) -> DataFrame:
+    details = ("merchant", "location")
+    return model_features(valid_payments(spark, data_dir, *details), model.needs_behaviour).drop(*details)
 
 
 def rules_versus_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each rule and the live model flag in the archive that the others do not."""
     model = ModelRegistry(spark, data_dir).load()
-    return diagnostics.rules_versus_model(trailing_features(valid_payments(spark, data_dir)), model)
+    return diagnostics.rules_versus_model(_featured_for(model, spark, data_dir), model)
 
 
 def explain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived transactions that the live model alerts on, with each input's part in the decision."""
     model = ModelRegistry(spark, data_dir).load()
-    typical = typical_inputs(open_table(spark, data_dir, "training_rows"), model.inputs)
-    alerts = score(trailing_features(valid_payments(spark, data_dir)), model).where(risk.is_alert())
+    featured = _featured_for(model, spark, data_dir)
+    labelled = with_labels(featured) if model.needs_behaviour else open_table(spark, data_dir, "training_rows")
+    alerts, typical = score(featured, model).where(risk.is_alert()), typical_inputs(labelled, model.inputs)
     return with_effects(alerts, model, typical).drop("is_fraud")
 
 
@@ -98,14 +138,18 @@ def logged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the logged scores that alert; returns every row's route and, for alerts, the message."""
-    scored = logged_scores(spark, data_dir)
-    jobs.write_alerts(scored, FolderTopic(fresh_folder(spark, "alerts")))
-    return scored.select(
+    """Publish the logged scores that alert; returns every row's route and, for alerts, the message as read back.
+
+    Several versions may alert on one transaction, so a message is identified by both.
+    """
+    scored = logged_scores(spark, data_dir).withColumn("message_id", F.xxhash64("tx_id", "model_version"))
+    topic = FolderTopic(fresh_folder(spark, "alerts"))
+    jobs.write_alerts(scored, topic, message_id="message_id")
+    return scored.join(topic.scan(spark), "message_id", "left").select(
         "tx_id",
         "model_version",
-        F.when(risk.is_alert(), "alert").otherwise("clean").alias("route"),
-        F.when(risk.is_alert(), alert_payload().cast("string")).alias("payload"),
+        F.when(F.isnull("payload"), "clean").otherwise("alert").alias("route"),
+        F.col("payload").cast("string"),
     )
 
 

@@ -4,6 +4,7 @@ from txrisk.plans.shared_sql import (
     ARCHIVE,
     IS_PROBABILITY,
     MESSAGES,
+    NEWEST_VERSION,
     SCORES,
     TRANSACTION_FIELDS,
     dollars,
@@ -38,6 +39,18 @@ SCORE_STREAM_MODEL_ROLLOVER = f"""
     FROM {scored(_LIVE_INPUTS, _VERSION_ON_ARRIVAL)}
     WHERE user_tx_count_1h IS NOT NULL"""
 
+_PREDECESSOR = f"(SELECT max(model_version) FROM model_versions WHERE model_version < {NEWEST_VERSION})"
+_VERSION_WITH_ROLLBACK = f"coalesce(if(arrival_ts >= '2025-04-10', {_PREDECESSOR}, NULL), {_VERSION_ON_ARRIVAL})"
+
+ROLLBACK_MODEL = f"""
+    SELECT *, CASE WHEN revised_probability > 0.5 AND fraud_probability <= 0.5 THEN 'raise'
+                   WHEN revised_probability <= 0.5 AND fraud_probability > 0.5 THEN 'retract' END AS correction
+    FROM (SELECT tx_id, a.model_version, a.fraud_probability,
+                 if(a.model_version = {NEWEST_VERSION}, b.fraud_probability, NULL) AS revised_probability
+          FROM {scored(_LIVE_INPUTS, _VERSION_WITH_ROLLBACK)} a
+          JOIN {scored(_LIVE_INPUTS, _PREDECESSOR)} b USING (tx_id)
+          WHERE a.user_tx_count_1h IS NOT NULL)"""
+
 SCORE_ARCHIVE = f"""
     SELECT tx_id, user_tx_count_1h, user_avg_amount_30d, fraud_probability, is_fraud
     FROM {scored(featured(timed(ARCHIVE)))}"""

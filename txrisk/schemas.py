@@ -43,7 +43,8 @@ FEATURE_ROW = (
     "tx_id bigint, user_id string, tx_timestamp timestamp, amount double, "
     "user_tx_count_1h bigint, user_avg_amount_30d double"
 )
-BEHAVIOUR_ROW = f"{FEATURE_ROW}, user_spend_1h double, distinct_merchants_24h bigint, distinct_locations_24h bigint"
+FURTHER_BEHAVIOUR = "user_spend_1h double, distinct_merchants_24h bigint, distinct_locations_24h bigint"
+BEHAVIOUR_ROW = f"{FEATURE_ROW}, {FURTHER_BEHAVIOUR}"
 
 # The standard tables of a data folder.
 TABLES = {
@@ -58,10 +59,10 @@ TABLES = {
         f"tx_id bigint, model_version bigint, arrival_ts timestamp, {_TRANSACTION_COLUMNS}, "
         "fraud_probability double, is_fraud int, is_fraudulent_claim int"
     ),
-    # ``inputs`` and ``node_count`` are optional: models stored by other tools read as null there.
+    # The last three columns are optional: models stored by other tools read as null there.
     "model_versions": (
         "model_version bigint, registered_at timestamp, n_estimators int, max_depth int, "
-        "learning_rate double, base_margin double, inputs array<string>, node_count bigint"
+        "learning_rate double, base_margin double, inputs array<string>, node_count bigint, entry_no bigint"
     ),
     "model_nodes": (
         "model_version bigint, tree_no int, node_no int, feature string, threshold double, "

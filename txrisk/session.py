@@ -4,9 +4,12 @@ import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+import pyspark
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+KAFKA_CONNECTOR = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__version__}"
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -26,6 +29,13 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def connector_config(connector: str = KAFKA_CONNECTOR) -> dict[str, str]:
+    """The setting that loads a broker's connector from Maven coordinates or jar files; none for empty text."""
+    if not connector:
+        return {}
+    return {"spark.jars" if connector.endswith(".jar") else "spark.jars.packages": connector}
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

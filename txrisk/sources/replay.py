@@ -2,8 +2,10 @@
 
 import math
 import time
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txrisk.settings import REPLAY_BATCHES
 from txrisk.sources.files import FileSystem
@@ -23,7 +25,7 @@ class Replay:
     """
 
     def __init__(self, rows: DataFrame):
-        spark = rows.sparkSession
+        spark = self._spark = rows.sparkSession
         self.folder = fresh_folder(spark, "replay")
         self._files = FileSystem(spark, self.folder)
 
@@ -39,7 +41,15 @@ class Replay:
 
     def release(self, share: float = 1.0) -> "Replay":
         """Let this share of the messages that are still held back arrive on the topic."""
-        count = max(1, int(len(self._held) * share))
+        return self._release_files(max(1, int(len(self._held) * share)))
+
+    def release_before(self, moment: datetime) -> "Replay":
+        """Let the files arrive that hold only messages from before a moment."""
+        held = self._spark.read.schema(self.topic.schema).parquet(f"{self.folder}/held")
+        later = held.where(F.col("arrival_ts") >= moment).select("_metadata.file_name").distinct().count()
+        return self._release_files(len(self._held) - later)
+
+    def _release_files(self, count: int) -> "Replay":
         arriving, self._held = self._held[:count], self._held[count:]
         self._files.make_folder(self.topic.path)
         for name in arriving:

@@ -34,11 +34,16 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. Publishing the same ``batch_id`` twice delivers it once."""
+    """A topic kept as Parquet files. Publishing the same ``batch_id`` twice delivers it once.
+
+    Messages arrive when they are published. With ``keep_times`` they keep the ``arrival_ts`` that they come with,
+    so that a replay of history in large batches leaves them in their true order.
+    """
 
     path: str
     files_per_batch: int | None = None
     schema: StructType | str = MESSAGE
+    keep_times: bool = False
 
     def scan(self, spark: SparkSession) -> DataFrame:
         """Every message so far, as a table."""
@@ -56,7 +61,8 @@ class FolderTopic:
         return messages.where(F.col("arrival_ts") > F.timestamp_micros(F.lit(backlog_end)))
 
     def publish(self, messages: DataFrame, batch_id: int | None = None) -> None:
-        stamped = messages.withColumns({"arrival_ts": F.current_timestamp(), "message_key": F.lit(None)})
+        arrival = F.col("arrival_ts") if self.keep_times else F.current_timestamp()
+        stamped = messages.withColumns({"arrival_ts": arrival, "message_key": F.lit(None)})
         CommittedTable(messages.sparkSession, self.path, self.schema).commit(stamped, batch_id)
 
     def _backlog_end(self, spark: SparkSession, checkpoint: str) -> int | None:
@@ -67,7 +73,7 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. It needs Spark's ``spark-sql-kafka-0-10`` package on the class path.
+    """A Kafka topic. The session needs the connector: see :func:`txrisk.session.connector_config`.
 
     Spark delivers to Kafka at least once, so each record has a ``message_id`` header by which a reader
     can tell a redelivery.

@@ -41,6 +41,7 @@ def prose(rng: random.Random, words: int, vocabulary: int = 5000) -> str:
 
 def assert_carries_other_columns(operator: Callable[[DataFrame], DataFrame], rows: DataFrame) -> None:
     """Further columns come through untouched under any name, except that a new column replaces its namesake."""
+    rows = rows.selectExpr("*", "struct(timestamp_micros(1) AS at, map('k', array(1.5)) AS nested) AS typed")
     plain = operator(rows)
     added = [name for name in plain.columns if name not in rows.columns]
     carried = [name for name in WORKING_NAMES if name.lower() not in added]

@@ -18,11 +18,13 @@ MESSAGES = [{"role": "user", "content": "Q"}, {"role": "assistant", "content": [
 
 
 def test_each_layout_becomes_the_same_kind_of_turns(spark):
+    speakers = [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]
+    with_context = [("user", "Q\n\nC"), ("assistant", "A")]
     cases = [
         ({"messages": MESSAGES, "meta": {"tags": [1]}}, "messages", EXCHANGE),
-        ({"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]}, "conversations", EXCHANGE),
+        ({"conversations": speakers}, "conversations", EXCHANGE),
         ({"instruction": "Q", "input": "", "output": "A"}, "instruction_output", EXCHANGE),
-        ({"instruction": "Q", "context": "C", "response": "A"}, "instruction_response", [("user", "Q\n\nC"), EXCHANGE[1]]),
+        ({"instruction": "Q", "context": "C", "response": "A"}, "instruction_response", with_context),
         ({"prompt": "Q", "completion": "A", "messages": None}, "prompt_completion", EXCHANGE),
         ({"completion": "A", "prompt": "Q"}, "prompt_completion", EXCHANGE),
         ({"system": "S", "question": "Q", "answer": "A"}, "question_answer", [("system", "S"), *EXCHANGE]),

@@ -39,7 +39,8 @@ def test_hits_equal_a_search_for_every_window(spark, max_pattern_bytes):
 
 
 def test_spans_point_into_the_original_text_and_windows_stay_within_a_field(spark):
-    items = docs_of(spark, [("q1", "Où est le café?", "Two plus two")], "item_id string, question string, answer string")
+    schema = "item_id string, question string, answer string"
+    items = docs_of(spark, [("q1", "Où est le café?", "Two plus two")], schema)
     text = "🙂 -- Où   EST, le\ncafé; le café two, atwo plus two, TWO_PLUS_TWO"
     row = find_contamination(docs_of(spark, [(1, text)]), items, ["question", "answer"], window=3).first()
     assert [text[span.start : span.end] for span in row.hit_spans] == ["Où   EST, le\ncafé", "TWO_PLUS_TWO"]

@@ -44,9 +44,10 @@ def outcome(result):
 def test_deletions_equal_those_of_listing_every_run(spark):
     rng = random.Random(8)
     lines = ["home", "Home", "home\r", "about", "é", "", " "]
-    texts = ["\n".join(rng.choice([*lines, f"own {rng.random()}"]) for _ in range(rng.randrange(12))) for _ in range(60)]
+    texts = ["\n".join(rng.choices([*lines, f"own {no}"], k=rng.randrange(12))) for no in range(60)]
     long = "\n".join(f"line {no}" if no % 900 > 2 else lines[no % 900] for no in range(20_000))
-    rows = [*enumerate([*texts, *texts[:5], "a\n" * 9, long]), *ODD_ROWS, (None, texts[1]), *[(70, "p\nq\nr\np\nq\nr")] * 2]
+    twice = [(70, "p\nq\nr\np\nq\nr")] * 2
+    rows = [*enumerate([*texts, *texts[:5], "a\n" * 9, long]), *ODD_ROWS, (None, texts[1]), *twice]
     result = remove_repeated_lines(docs_of(spark, rows), 3)
     assert_same_rows(outcome(result), brute_force(rows, 3))
     assert "Python" not in result._jdf.queryExecution().toString()

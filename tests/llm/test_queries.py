@@ -78,7 +78,8 @@ def test_each_stage_of_the_pipeline_removes_just_what_it_should(spark, sample_di
     assert_same_rows(distinct, [row[:2] for row in test_exact_dedup.brute_force(readable) if row[-1]])
     assert_same_rows(dissimilar, [row[:2] for row in test_jaccard_join.brute_force(distinct, 5, 0.8) if row[-1]])
     assert_same_rows(clean, [row for row in dissimilar if not test_decontamination.brute_force(row[1], items, 10)[2]])
-    encoded = corpus_pipeline.tokenize(spark, spark.createDataFrame(kept[-1], docs.schema).union(odd.selectExpr("*", "1", "2")), sample_dir)
+    with_odd_rows = spark.createDataFrame(kept[-1], docs.schema).unionByName(odd, allowMissingColumns=True)
+    encoded = corpus_pipeline.tokenize(spark, with_odd_rows, sample_dir)
     assert_same_rows(encoded.select("doc_id", "round_trips"), [(row[0], True) for row in [*clean, *ODD_ROWS]])
 
 

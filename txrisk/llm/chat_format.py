@@ -99,7 +99,7 @@ def format_chats(
     size = F.octet_length("header").cast("long") + F.octet_length("body") + len(footer.encode())
     written = store(written.withColumn("size", F.coalesce(size, F.lit(0))), "chat-turns")
 
-    placed = running(written, ["conv_id"], [*order, "at"], {"until": "size"}).withColumn("since", F.expr("until - size"))
+    placed = running(written, ["conv_id"], [*order, "at"], {"until": "size"}).selectExpr("*", "until - size AS since")
     text = F.when(F.col("size") > 0, F.struct("since", F.concat("header", "body", F.lit(footer)).alias("text")))
     span = F.array(F.col("since") + F.octet_length("header"), F.col("until") - len(footer.encode()))
     parts = placed.groupBy("conv_id", quotient(F.col("since"), part_bytes).alias("part")).agg(
@@ -109,7 +109,7 @@ def format_chats(
         F.sort_array(F.collect_list(F.when(F.col("learned"), span))).alias("spans"),
         F.min("since").alias("origin"),
     )
-    loss_spans = F.expr("transform(spans, span -> struct(int(span[0] - origin) AS start, int(span[1] - origin) AS end))")
+    loss_spans = F.expr("transform(spans, s -> struct(int(s[0] - origin) AS start, int(s[1] - origin) AS end))")
     return parts.withColumn("loss_spans", loss_spans).drop("spans", "origin")
 
 

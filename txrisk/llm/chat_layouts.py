@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.columns import computed_once
-from txrisk.llm.frames import look_up, or_empty, set_aside, store_counting
+from txrisk.llm.frames import or_empty, set_aside, store_counting
+from txrisk.operators.slicing import look_up
 
 
 @dataclass(frozen=True)

@@ -12,9 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.llm.frames import look_up, or_empty, set_aside, store, store_counting
+from txrisk.llm.frames import or_empty, set_aside, store, store_counting
 from txrisk.llm.quotient_filter import QuotientFilter
 from txrisk.llm.tallies import SHARD_ENTRIES, shard_count
+from txrisk.operators.slicing import look_up
 from txrisk.session import shuffle_partitions
 from txrisk.settings import MAX_BROADCAST_ROWS
 

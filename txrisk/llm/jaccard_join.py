@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from txrisk.llm import shingles
 from txrisk.llm.blocks import Blocks, Columns
-from txrisk.llm.frames import broadcast_if_small, corpus_order, look_up, set_aside, store, store_counting
+from txrisk.llm.frames import corpus_order, set_aside, store, store_counting
 from txrisk.operators.components import connected_components
-from txrisk.operators.slicing import Slicing
+from txrisk.operators.slicing import Slicing, broadcast_if_small, look_up
 from txrisk.settings import Setting
 
 # The sets of one prefix shingle that a task takes. A more frequent shingle is salted.

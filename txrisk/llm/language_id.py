@@ -23,6 +23,8 @@ from txrisk.sources.tables import literal_table
 
 UNDETERMINED = "und"
 
+Families = tuple[tuple[str, ...], ...]
+
 # ISO 639-1 codes of closely related languages. Any other label is a family of its own.
 FAMILIES = {
     "Baltic": ("lt", "lv"),
@@ -50,7 +52,7 @@ _LETTER_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for b
 class LanguageIdentifier:
     """The languages by family, and one row of ``weights`` for each of their :func:`_duels`."""
 
-    families: tuple[tuple[str, ...], ...]
+    families: Families
     weights: np.ndarray
 
 
@@ -125,7 +127,7 @@ def has_letter(text: str) -> Column:
     return F.col(text).rlike(r"\p{L}")
 
 
-def _grouped(labels: list[str], families: Mapping[str, tuple[str, ...]]) -> tuple[tuple[str, ...], ...]:
+def _grouped(labels: list[str], families: Mapping[str, tuple[str, ...]]) -> Families:
     relatives = {lang: tuple(members) for members in families.values() for lang in members}
     groups = {}
     for label in labels:
@@ -133,7 +135,7 @@ def _grouped(labels: list[str], families: Mapping[str, tuple[str, ...]]) -> tupl
     return tuple(map(tuple, groups.values()))
 
 
-def _duels(families: tuple[tuple[str, ...], ...]) -> list[tuple[tuple[str, ...], tuple[str, ...]]]:
+def _duels(families: Families) -> list[tuple[tuple[str, ...], tuple[str, ...]]]:
     """The languages on either side of each machine: all pairs of families, then the pairs within each."""
     within = [((first,), (second,)) for family in families for first, second in combinations(family, 2)]
     return [*combinations(families, 2), *within]
@@ -150,7 +152,8 @@ def _sample(examples: DataFrame, sizes: Mapping[str, int], limit: int) -> DataFr
         for vector in (_features(text.as_py()) for text in texts.cast(pa.large_binary())):
             indices.append(np.flatnonzero(vector).astype(np.int32))
             values.append(vector[indices[-1]])
-        return as_structs(indices=pa.array(indices, pa.list_(pa.int32())), values=pa.array(values, pa.list_(pa.float32())))
+        indices, values = pa.array(indices, pa.list_(pa.int32())), pa.array(values, pa.list_(pa.float32()))
+        return as_structs(indices=indices, values=values)
 
     drawn = examples.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5).join(shares, "lang").where("draw <= share")
     featured = drawn.distinct().select("lang", "draw", sparse_features("text").alias("features"))
@@ -197,7 +200,7 @@ def fit_svm(
     return weights
 
 
-def _predict(vector: np.ndarray, families: tuple[tuple[str, ...], ...], machines: list[np.ndarray]) -> tuple[str, float]:
+def _predict(vector: np.ndarray, families: Families, machines: list[np.ndarray]) -> tuple[str, float]:
     family, family_confidence = _tournament(len(families), machines[0] @ vector)
     language, confidence = _tournament(len(families[family]), machines[1 + family] @ vector)
     return families[family][language], family_confidence * confidence

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.columns import computed_once
-from txrisk.llm.frames import corpus_order, look_up, set_aside, store, store_counting
+from txrisk.llm.frames import corpus_order, set_aside, store, store_counting
 from txrisk.llm.prefix_doubling import suffix_array
 from txrisk.operators.ordered import running
+from txrisk.operators.slicing import look_up
 
 
 def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:

@@ -68,7 +68,8 @@ def _common_prefixes(suffixes: DataFrame) -> DataFrame:
     finished = []
     while True:
         levels = _equal_names("at_key", "other_key")
-        skipped = F.when(F.expr("at_key = other_key"), F.expr("room - lcp")).otherwise(F.pow(2, levels - 1).cast("long"))
+        named_alike = F.floor(F.pow(2, levels - 1))
+        skipped = F.when(F.expr("at_key = other_key"), F.expr("room - lcp")).otherwise(named_alike)
         pairs = pairs.withColumns({"lcp": F.col("lcp") + skipped, "levels": levels})
         pairs = pairs.selectExpr("rank", "at", "other", "room", "lcp", "levels > 1 AND lcp < room AS open")
         pairs, open_count = store_counting(pairs, "common-prefixes", F.count_if("open"))

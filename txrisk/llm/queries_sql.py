@@ -21,13 +21,17 @@ windows AS (
 docs AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
 placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs),
 ahead AS (
-    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS words
+    SELECT doc_id, place,
+           list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS words
     FROM placed
 ),
 phrases AS (
-    SELECT doc_id, place, size, array_to_string(words[1:size], ' ') AS phrase FROM ahead, (SELECT DISTINCT size FROM windows)
+    SELECT doc_id, place, size, array_to_string(words[1:size], ' ') AS phrase
+    FROM ahead, (SELECT DISTINCT size FROM windows)
+),
+hits AS (
+    SELECT doc_id, item_id, unnest(range(place, place + size)) AS place FROM phrases JOIN windows USING (size, phrase)
 ),
-hits AS (SELECT doc_id, item_id, unnest(range(place, place + size)) AS place FROM phrases JOIN windows USING (size, phrase)),
 found AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
            string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS item_ids
@@ -40,7 +44,9 @@ FROM docs LEFT JOIN found USING (doc_id)
 
 NEAR_COPY_GROUPS = f"""
 WITH RECURSIVE docs AS (SELECT doc_id, {_SPACED_WORDS} AS words FROM documents),
-placed AS (SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs),
+placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs
+),
 shingles AS (
     SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER ahead, lead(word, 2) OVER ahead) AS shingle
     FROM placed WINDOW ahead AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(n_words - 2, 1)
@@ -54,8 +60,8 @@ reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM docs UNION SELECT doc_id, target FROM reached JOIN links ON source = other
 ),
 components AS (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id)
-SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id, count(*) OVER (PARTITION BY component_id) AS component_size,
-       doc_id = component_id AS kept
+SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id,
+       count(*) OVER (PARTITION BY component_id) AS component_size, doc_id = component_id AS kept
 FROM components LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id)
 """
 

@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from txrisk.llm import tallies
 from txrisk.llm.arrays import as_lists, as_structs, bytes_of, distinct, in_one_piece, mix, ranges
 from txrisk.llm.blocks import Blocks, Columns, block_of, table_builder
-from txrisk.llm.frames import corpus_order, look_up, store, store_counting
+from txrisk.llm.frames import corpus_order, store, store_counting
 from txrisk.llm.suffix_arrays import longest_previous_factors, sort_suffixes
+from txrisk.operators.slicing import look_up
 
 # Windows are anchored this many at a time, which keeps the hashes in the processor's cache and bounds a passage.
 _WINDOWS_PER_STEP = 32_768

@@ -1,6 +1,7 @@
 """Every ready-made query that has a SQL statement returns the same rows as that statement."""
 
 import importlib
+import os
 import pkgutil
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -29,8 +30,9 @@ QUERIES = stated_queries()
 
 
 @pytest.fixture(scope="module")
-def folders(awkward_dir, empty_dir, sample_dir) -> dict[str, str]:
-    return {"awkward": awkward_dir, "empty": empty_dir, "sample": sample_dir}
+def folders(awkward_dir, empty_dir, request) -> dict[str, str]:
+    sample = {"sample": request.getfixturevalue("sample_dir")} if "TEST_DATA_DIR" in os.environ else {}
+    return {"awkward": awkward_dir, "empty": empty_dir, **sample}
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +55,6 @@ def results(spark, folders, request) -> Iterator[dict[tuple[str, str], Future]]:
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("rows", ["awkward", "empty", "sample"])
-def test_same_rows_as_the_statement(results, folders, name, rows):
-    _, statement = QUERIES[name]
-    assert_same_table(results[name, rows].result(), run_sql(statement, folders[rows]))
+def test_same_rows_as_the_statement(results, request, name, rows):
+    (_, statement), folder = QUERIES[name], request.getfixturevalue(f"{rows}_dir")
+    assert_same_table(results[name, rows].result(), run_sql(statement, folder))

@@ -104,7 +104,7 @@ def _live_features(spark: SparkSession, args: Namespace) -> None:
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train and evaluate the fraud model, record the run and let the model go live."""
-    job = training.retrain_and_promote if args.only_if_better else training.train_fraud_model
+    job = args.job or training.train_fraud_model
     inputs = BEHAVIOUR_INPUTS if args.behaviour else MODEL_INPUTS
     registry = ModelRegistry(spark, args.models)
     job(_labelled(spark, args), registry, _runs(spark, args), _settings(Boosting(), args), inputs)
@@ -214,7 +214,12 @@ def _parser() -> ArgumentParser:
     _add_stream_options(live_features)
 
     train = command("train", _train, "features", "models", "runs")
-    train.add_argument("--only-if-better", action="store_true", help="go live only by beating the live model")
+    kinds = train.add_mutually_exclusive_group()
+    for option, job, hint in [
+        ("--only-if-better", training.retrain_and_promote, "go live only by beating the live model"),
+        ("--blend", training.train_model_ensemble, "blend the trees with a random forest and a logistic regression"),
+    ]:
+        kinds.add_argument(option, dest="job", action="store_const", const=job, help=hint)
     _add_run_names(train)
     _add_settings(train, Boosting())
 

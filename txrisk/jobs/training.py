@@ -13,6 +13,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from txrisk.functions.risk import log_loss, logit
+from txrisk.models.blending import train_blend
 from txrisk.models.boosting import Boosting, NoTrainingData, train_classifier
 from txrisk.models.ensemble import TreeEnsemble, score
 from txrisk.models.registry import ModelRegistry
@@ -74,6 +76,36 @@ def train_fraud_model(
     return Training(model, scored, metrics)
 
 
+def train_model_ensemble(
+    labelled: DataFrame,
+    registry: ModelRegistry,
+    runs: RunTable,
+    settings: Boosting = Boosting(),
+    inputs: Sequence[str] = MODEL_INPUTS,
+) -> DataFrame:
+    """Fit three kinds of model on 60% of the rows and their blend on 20%, judge them on the rest, and save them as one.
+
+    Returns the rows with their ``split`` and all four probabilities, from the model as loaded again.
+    """
+    balance = checked_balance(labelled)
+    weight = fraud_weight(balance)
+    divided = stratified_split(labelled, seed=settings.random_state, balance=balance, blend_percent=20)
+    fitted = train_blend(divided.where("split = 'train'"), divided.where("split = 'blend'"), weight, settings, inputs)
+    model = registry.load(registry.save(fitted).version)
+    scores = model.members() | {PROBABILITY: model.probability()}
+    scored = materialize(divided.withColumns(scores), "scored")
+
+    held_out = scored.where("split = 'test'").unpivot(LABEL, list(scores), "model", PROBABILITY)
+    losses = held_out.groupBy("model").agg(F.avg(log_loss(logit(PROBABILITY, 1e-15), LABEL)).alias("log_loss"))
+    results = evaluate(held_out, ["model"]).join(losses, "model").collect()
+    metrics = {
+        f"{row.model.removesuffix('probability')}{name}".removeprefix("fraud_"): row[name]
+        for row, name in product(results, ("pr_auc", "roc_auc", "log_loss"))
+    }
+    runs.record(Run("ensemble", _params(settings, weight, blend=model.blend), metrics, model.version, registry.folder))
+    return scored
+
+
 def validate_out_of_time(
     labelled: DataFrame, cutoff: datetime, runs: RunTable, settings: Boosting = Boosting()
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Versioned storage that hands models from training to scoring."""
 
+import json
 from dataclasses import replace
 from datetime import UTC, datetime
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.times import to_micros
+from txrisk.models.blending import BlendedModel
 from txrisk.models.ensemble import NODE_COLUMNS, TreeEnsemble
 from txrisk.schemas import MODEL_INPUTS, TABLES
 from txrisk.sources.commits import CommittedTable
@@ -59,7 +61,8 @@ class ModelRegistry:
         if nodes.empty or entry.node_count not in (None, len(nodes)):
             raise ModelUnavailable(f"Model version {version} in {self.folder} is incomplete: trees are missing.")
         inputs = tuple(entry.inputs or MODEL_INPUTS)
-        return TreeEnsemble(inputs, nodes, entry.base_margin, entry.max_depth, entry.learning_rate, version)
+        described = inputs, nodes, entry.base_margin, entry.max_depth, entry.learning_rate, version
+        return BlendedModel(*described, **json.loads(entry.blending)) if entry.blending else TreeEnsemble(*described)
 
     def save(self, model: TreeEnsemble, live: bool = True) -> TreeEnsemble:
         """Store the model as a new version, and return it with its number.
@@ -101,7 +104,10 @@ class ModelRegistry:
     def _list(self, model: TreeEnsemble, live_from: datetime | None) -> None:
         log = self._writable("model_versions")
         settings = (len(model.trees), model.max_depth, model.learning_rate, model.base_margin)
-        entry = (model.version, live_from, *settings, list(model.inputs), len(model.nodes), log.next_number())
+        blending = None
+        if isinstance(model, BlendedModel):
+            blending = json.dumps({"forest_from": model.forest_from, "linear": model.linear, "blend": model.blend})
+        entry = (model.version, live_from, *settings, list(model.inputs), len(model.nodes), log.next_number(), blending)
         log.commit(literal_table(self.spark, [entry], log.schema))
 
     def _writable(self, name: str) -> CommittedTable:

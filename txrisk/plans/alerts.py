@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txrisk.functions.risk import HIGH_RISK_THRESHOLD
 from txrisk.operators import alerts, investigation
+from txrisk.operators.association import propagate_risk
 from txrisk.operators.messages import decode_alerts
 from txrisk.plans.features import valid_payments
 from txrisk.sources.replay import Replay, captured_messages, replay_all, replay_topic
@@ -97,3 +99,9 @@ def common_purchase_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchants by how often their customers raise a first alert in the following week: where cards may leak."""
     valid = valid_payments(spark, data_dir, "merchant")
     return investigation.common_purchase_points(captured_alerts(spark, data_dir), valid)
+
+
+def propagate_alert_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's and merchant's risk by association with the users who have high-risk alerts."""
+    flagged = captured_alerts(spark, data_dir).where(f"fraud_probability > {HIGH_RISK_THRESHOLD}D")
+    return propagate_risk(open_table(spark, data_dir, "tx_archive"), flagged)

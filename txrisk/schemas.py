@@ -59,10 +59,11 @@ TABLES = {
         f"tx_id bigint, model_version bigint, arrival_ts timestamp, {_TRANSACTION_COLUMNS}, "
         "fraud_probability double, is_fraud int, is_fraudulent_claim int"
     ),
-    # The last three columns are optional: models stored by other tools read as null there.
+    # The last four columns are optional: models stored by other tools read as null there.
     "model_versions": (
         "model_version bigint, registered_at timestamp, n_estimators int, max_depth int, "
-        "learning_rate double, base_margin double, inputs array<string>, node_count bigint, entry_no bigint"
+        "learning_rate double, base_margin double, "
+        "inputs array<string>, node_count bigint, entry_no bigint, blending string"
     ),
     "model_nodes": (
         "model_version bigint, tree_no int, node_no int, feature string, threshold double, "

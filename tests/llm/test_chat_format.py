@@ -59,7 +59,7 @@ def digests(rows):
         said = "".join(f"{role or ''}\n{text or ''}\n" for *_, role, text in own)
         learned = "".join(text or "" for *_, role, text in own if role == "assistant")
         sha256 = [hashlib.sha256(text.encode()).hexdigest() for text in (said, learned)]
-        yield conv_id, len(own), sha256[0], len(learned), sha256[1]
+        yield conv_id, len(own), sha256[0], len(learned), sha256[1], 0
 
 
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|im_start|>", "<|im_end|>")], ids=str)

@@ -124,6 +124,7 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     parsed = formatted.select(
         "conv_id",
         "part",
+        "n_unmapped",
         F.size(turns).alias("n_turns"),
         F.array_join(F.transform(turns, lambda t: F.concat_ws("\n", t.role, t.text, F.lit(""))), "").alias("said"),
         F.array_join(template.masked("text", "loss_spans"), "").alias("learned"),
@@ -136,4 +137,5 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
         F.sum(F.length("learned")).alias("loss_chars"),
         F.sha2(F.array_join(in_order["learned"], ""), 256).alias("loss_sha256"),
         F.sum("chars").alias("formatted_chars"),
+        F.sum("n_unmapped").alias("n_unmapped"),
     )

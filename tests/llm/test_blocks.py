@@ -1,8 +1,10 @@
 import random
+import threading
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from tests.llm.corpora import ODD_ROWS, docs_of, prose
 from txrisk.llm import tallies
 from txrisk.llm.arrays import as_lists, hashes_of, split_words
 from txrisk.llm.blocks import BLOCK_BYTES, Blocks, block_of
+from txrisk.llm.read_ahead import read_ahead
 
 
 @settings(deadline=None)
@@ -48,3 +51,18 @@ def test_each_block_learns_the_totals_of_its_words_while_the_texts_stay_in_place
     sizes = blocks.rows.groupBy("block").agg(F.sum("row_bytes") - F.max_by("row_bytes", "row_no")).collect()
     assert len(sizes) > 10 and all(size < BLOCK_BYTES.get(spark) for _, size in sizes)
     assert not spark.catalog.listTables()
+
+
+def test_input_keeps_flowing_while_its_consumer_is_stuck():
+    drained = threading.Event()
+
+    def numbers():
+        yield from range(20)
+        drained.set()
+        raise OSError("made-up failure")
+
+    items = read_ahead(numbers(), patience=0.001)
+    assert next(items) == 0 and drained.wait(10)
+    assert [next(items) for _ in range(19)] == list(range(1, 20))
+    with pytest.raises(OSError, match="made-up failure"):
+        next(items)

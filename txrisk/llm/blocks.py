@@ -26,6 +26,8 @@ BLOCK_BYTES = Setting("spark.txrisk.llm.blockBytes", 8 << 20)
 
 # What a row counts for besides its text, so that a block of empty texts ends too.
 _ROW_BYTES = 64
+# Blocks fall into buckets at random. With more buckets than partitions, no task gets a long queue of them.
+_BUCKETS_PER_PARTITION = 4
 
 Columns = pa.Table | Mapping[str, object]
 
@@ -56,6 +58,10 @@ class Blocks:
         """Offer the passes a derived column. It is computed when read, not stored."""
         return replace(self, rows=self.rows.withColumn(name, value))
 
+    def without_text(self) -> "Blocks":
+        """Leave ``text`` out of what :meth:`annotate` returns, which spares it the way through Python."""
+        return replace(self, input_columns=tuple(name for name in self.input_columns if name != "text"))
+
     def apply(
         self, work: Callable[..., Columns], reads: list[str], schema: StructType | str, side: DataFrame | None = None
     ) -> DataFrame:
@@ -86,9 +92,18 @@ class Blocks:
 
 
 def table_builder(schema: StructType | str) -> Callable[[Columns], pa.Table]:
-    """A function for tasks that turns named columns into an Arrow table with exactly the types Spark expects."""
+    """A function with which tasks finish a step: it gives named columns exactly the Arrow types that Spark expects.
+
+    It also hands back the step's scratch memory, which an idle Python worker would otherwise keep.
+    """
     expected = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-    return lambda columns: pa.table([columns[name] for name in expected.names], schema=expected)
+
+    def as_table(columns: Columns) -> pa.Table:
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+        return pa.table([columns[name] for name in expected.names], schema=expected)
+
+    return as_table
 
 
 def block_of(docs: pa.Table) -> int:
@@ -117,7 +132,8 @@ def _bucketed(rows: DataFrame, key: str) -> DataFrame:
     """The rows as a bucketed table in the shared folder. The catalog knows it only while it is being opened."""
     spark = rows.sparkSession
     name = f"txrisk_blocks_{uuid.uuid4().hex}"
-    buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    buckets = min(_BUCKETS_PER_PARTITION * shuffle_partitions(spark), most_buckets)
     with sparing_disk(spark):
         rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=fresh_folder(spark, "blocks"))
     try:

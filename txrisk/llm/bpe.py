@@ -20,9 +20,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 from txrisk.llm import tallies
-from txrisk.llm.arrays import as_binary, as_lists, bytes_of, distinct, hashes_of, in_one_piece, offsets_of
+from txrisk.llm.arrays import Words, as_binary, as_lists, bytes_of, distinct, hashes_of, in_one_piece
 from txrisk.llm.blocks import Blocks, Columns, block_of, table_builder
 from txrisk.llm.frames import or_empty, set_aside, store
+from txrisk.llm.read_ahead import read_ahead
 from txrisk.sources.tables import literal_table
 
 # Unicode's White_Space characters, which the tokenizer means by \s.
@@ -30,6 +31,9 @@ _SPACE = r"\t-\r \x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205
 # The bytes that a byte-level vocabulary spells as themselves. The others are spelled from U+0100 on, in order.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
+# No UTF-8 text has this byte.
+_WORD_END = 0xFF
+
 # Bounds the tokenizer and the table of pieces, which are both broadcast.
 _MAX_FILE_BYTES = 64 << 20
 _TEXT_BYTES_PER_DISTINCT_WORD = 16
@@ -53,7 +57,8 @@ def load_tokenizer(name: str = "byte_bpe_50k.json", folder: str | None = None) -
 
     spec = json.loads(tokenizer.to_str())
     splits_plainly = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items()
-    if spec["normalizer"] or spec["model"].get("dropout") or not splits_plainly <= (spec["pre_tokenizer"] or {}).items():
+    splitter = spec["pre_tokenizer"] or {}
+    if spec["normalizer"] or spec["model"].get("dropout") or not splits_plainly <= splitter.items():
         raise ValueError(f"{name} is not a plain byte-level BPE tokenizer.")
     for token in spec["added_tokens"]:
         stands_apart = token["content"][0] in string.punctuation and not re.search(r"\s", token["content"])
@@ -62,34 +67,37 @@ def load_tokenizer(name: str = "byte_bpe_50k.json", folder: str | None = None) -
     return tokenizer
 
 
-def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: Tokenizer, packed: bool = False, keep_text: bool = True) -> DataFrame:
     """Add ``token_ids`` to rows with a ``text``: what the tokenizer gives for it, with no special tokens added.
 
     A special token that is spelled out in a text becomes its id. A null or empty text has no ids. Rows need no
-    identity, so repeated rows and null ids are encoded like any others.
+    identity, so repeated rows and null ids are encoded like any others. ``packed`` adds the same ids as
+    ``token_bytes``, in little-endian 32-bit integers, ready to be appended to a training shard. Turning
+    ``keep_text`` off is cheaper than dropping the text afterwards.
     """
-    blocks = Blocks.of(docs, "text").with_column("words", split_words(or_empty("text"), tokenizer))
+    # As one value with separators, a text's words take a quarter of the memory that an array of them would.
+    words = F.array_append(split_words(or_empty("text"), tokenizer), "")
+    separated = F.call_function("array_join", words, F.lit(bytes([_WORD_END])).cast("string")).cast("binary")
+    blocks = Blocks.of(docs, "text").with_column("words", separated)
     shard_count = tallies.shard_count(blocks.spark, blocks.size / _TEXT_BYTES_PER_DISTINCT_WORD)
     id_type = np.min_scalar_type(max(tokenizer.get_vocab().values()))
     shared = blocks.spark.sparkContext.broadcast(tokenizer)
 
-    def distinct_words(block: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        words, positions = distinct(pc.list_flatten(block["words"]).cast(pa.binary()))
-        return words, positions, tallies.shards_of(hashes_of(words), shard_count)
-
     def ask(block: pa.Table) -> Columns:
-        words, _, shards = distinct_words(block)
-        return tallies.ask(block_of(block), words, shards)
+        vocabulary = _words_in(block["words"]).vocabulary
+        return tallies.ask(block_of(block), vocabulary, tallies.shards_of(hashes_of(vocabulary), shard_count))
 
     def lay_out(block: pa.Table, replies: pa.Table) -> Columns:
-        _, positions, shards = distinct_words(block)
-        word_offsets, ids = bytes_of(tallies.received(replies, shards).take(positions))
-        offsets = word_offsets[offsets_of(pc.list_value_length(block["words"]).to_numpy())] // id_type.itemsize
-        return {"token_ids": as_lists(offsets, ids.view(id_type).astype(np.int32))}
+        vocabulary, positions, word_offsets = _words_in(block["words"])
+        ids_by_word = tallies.received(replies, tallies.shards_of(hashes_of(vocabulary), shard_count))
+        byte_offsets, ids = bytes_of(ids_by_word.take(positions))
+        offsets, ids = byte_offsets[word_offsets] // id_type.itemsize, ids.view(id_type).astype("<i4")
+        return {"token_ids": as_lists(offsets, ids), "token_bytes": as_binary(offsets * 4, ids.view(np.uint8))}
 
     questions = blocks.apply(ask, ["words"], tallies.questions_schema("binary"))
     replies = tallies.answer(questions, lambda words, _: _encode_words(words, shared.value, id_type), "binary")
-    return blocks.annotate(lay_out, ["words"], "token_ids array<int>", replies)
+    schema = "token_ids array<int>, token_bytes binary" if packed else "token_ids array<int>"
+    return (blocks if keep_text else blocks.without_text()).annotate(lay_out, ["words"], schema, replies)
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -105,7 +113,7 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     others = [name for name in rows.columns if name != "token_ids"]
 
     def reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for groups in _whole_documents(batches):
+        for groups in _whole_documents(read_ahead(batches)):
             borders = np.append(np.flatnonzero(groups["head"].is_valid()), len(groups))
             no_ids, *columns = groups["head"].take(borders[:-1]).flatten()
             ids = in_one_piece(groups["ids"])
@@ -140,6 +148,13 @@ def split_words(text: Column, tokenizer: Tokenizer) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"(?:{word})(?:\p{{Cn}}[^{_SPACE}]*+)?+|{gap}"), 0)
 
 
+def _words_in(separated: pa.ChunkedArray) -> Words:
+    offsets, data = bytes_of(separated)
+    ends = np.flatnonzero(data == _WORD_END)
+    words = as_binary(np.append(0, ends - np.arange(len(ends))), data[data != _WORD_END])
+    return Words(*distinct(words), np.searchsorted(ends, offsets))
+
+
 def _encode_words(words: pa.Array, tokenizer: Tokenizer, id_type: np.dtype) -> pa.Array:
     """Each word's ids, as the bytes of an array of ``id_type``."""
     parts = []

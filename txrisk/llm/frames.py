@@ -16,13 +16,14 @@ from txrisk.sources.workspace import materialize
 def set_aside(rows: DataFrame, *needed: str) -> tuple[DataFrame, Callable[..., DataFrame]]:
     """Rename all but the ``needed`` columns, so that none can clash with an operator's own.
 
-    The function that comes back takes the operator's result and the names of its new columns. It returns the
-    input's columns under their old names, followed by the new ones, which replace any namesakes.
+    The function that comes back takes the operator's result and the names of its new columns. It returns those of
+    the input's columns that are left under their old names, followed by the new ones, which replace any namesakes.
     """
     names = {name if name in needed else f"_extra_{index}": name for index, name in enumerate(rows.columns)}
 
     def restore(result: DataFrame, *added: str) -> DataFrame:
-        kept = (F.col(safe).alias(name) for safe, name in names.items() if name.lower() not in added)
+        left = {safe: name for safe, name in names.items() if safe in result.columns}
+        kept = (F.col(safe).alias(name) for safe, name in left.items() if name.lower() not in added)
         return result.select(*kept, *added)
 
     return rows.toDF(*names), restore

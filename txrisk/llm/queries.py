@@ -3,9 +3,6 @@
 Where an operator yields texts or ids, the report gives their digests, so that two runs are cheap to compare.
 """
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,11 +96,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and digest of each document's token ids, and the digest of the text that they decode to."""
     tokenizer = bpe.load_tokenizer()
-    encoded = bpe.encode(_texts(spark, data_dir), tokenizer).drop("text")
+    encoded = bpe.encode(_texts(spark, data_dir), tokenizer, packed=True, keep_text=False)
+    encoded = encoded.select("doc_id", "token_ids", F.sha2("token_bytes", 256).alias("ids_sha256"))
     return bpe.decode(encoded, tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_ids_sha256, "string")("token_ids").alias("ids_sha256"),
+        "ids_sha256",
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -115,7 +113,3 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of a document's id leaves this remainder. A document without an id is in no fold."""
     return holds(F.crc32(F.col("doc_id").cast("string")) % of == fold)
-
-
-def _ids_sha256(token_ids: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in token_ids], pa.string())

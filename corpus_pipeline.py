@@ -43,12 +43,12 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``token_ids`` and ``n_tokens``, and whether they decode to its text (null: empty)."""
     tokenizer = bpe.load_tokenizer()
-    texts = set_aside(docs, "doc_id", "text")[0].select("doc_id", "text")
-    return bpe.decode(bpe.encode(texts, tokenizer), tokenizer).select(
+    texts = set_aside(docs, "doc_id", "text")[0].select("doc_id", "text", F.sha2(or_empty("text"), 256).alias("digest"))
+    return bpe.decode(bpe.encode(texts, tokenizer, keep_text=False), tokenizer).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == or_empty("text")).alias("round_trips"),
+        (F.sha2("decoded", 256) == F.col("digest")).alias("round_trips"),
     )
 
 

@@ -5,6 +5,7 @@ back to the block. Bucketing makes that last join free for the texts: they are w
 The stored table also fixes block and row numbers, so a task that is run again sees the very same rows.
 """
 
+import math
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
@@ -42,12 +43,16 @@ class Blocks:
     input_columns: tuple[str, ...]
 
     @classmethod
-    def of(cls, docs: DataFrame, *needed: str) -> "Blocks":
-        """Store documents. Only the ``needed`` columns, which include ``text``, keep their names in the meantime."""
+    def of(cls, docs: DataFrame, *needed: str, fill: float = 1.0) -> "Blocks":
+        """Store documents. Only the ``needed`` columns, which include ``text``, keep their names in the meantime.
+
+        An operator that needs much memory per byte of text can ``fill`` its blocks to a smaller share.
+        """
         rows, restore = set_aside(docs, *needed)
         size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
         numbered = rows.withColumns({"row_no": F.monotonically_increasing_id(), "row_bytes": size})
-        stored = _bucketed(numbered.withColumn("block", _block_number(BLOCK_BYTES.get(docs.sparkSession))), "block")
+        block_bytes = math.ceil(fill * BLOCK_BYTES.get(docs.sparkSession))
+        stored = _bucketed(numbered.withColumn("block", _block_number(block_bytes)), "block")
         return cls(stored, stored.agg(F.sum("row_bytes")).first()[0] or 0, restore, tuple(rows.columns))
 
     @property

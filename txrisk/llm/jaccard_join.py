@@ -98,7 +98,8 @@ class _Join:
         exact = Fraction(threshold).limit_denominator(10**6)
         if words < 1 or not 0 < exact <= 1:
             raise ValueError("A shingle has at least one word, and the threshold lies above 0 and at most at 1.")
-        blocks = Blocks.of(docs, "doc_id", "text")
+        # Shingles hardly repeat within a block, so a larger one would cost memory and save no traffic.
+        blocks = Blocks.of(docs, "doc_id", "text", fill=0.4)
         profiles = store(shingles.profiles(blocks, words, exact), "profiles")
         hopeful = profiles.where("digest IS NOT NULL")
         sets, set_count = store_counting(hopeful.groupBy("digest").agg(F.min("row_no").alias("set_id")), "sets")

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.columns import computed_once
 from txrisk.llm.frames import corpus_order, set_aside, store, store_counting
-from txrisk.llm.prefix_doubling import suffix_array
-from txrisk.operators.ordered import running
+from txrisk.llm.prefix_doubling import suffix_array, with_last_before
 from txrisk.operators.slicing import look_up
 
 
@@ -76,10 +75,11 @@ def _recurring_lines(rows: DataFrame) -> DataFrame:
 def _later_copies(recurring: DataFrame, min_lines: int) -> DataFrame:
     """Where a later copy of a run begins (``at``), and its ``length``."""
     continues = F.col("lcp") >= min_lines
-    suffixes = suffix_array(recurring)
-    placed = suffixes.join(recurring.select("at", F.struct("document", "line_no").alias("place")), "at")
-    members = running(placed, [], ["rank"], {"interval_no": (~continues).cast("long")}, basis=suffixes)
-    members = store(members, "lcp-intervals")
+    opens = F.when(~continues, F.col("rank"))
+    suffixes = with_last_before(suffix_array(recurring), "opened", opens)
+    intervals = suffixes.select("at", "lcp", F.coalesce(opens, "opened").alias("interval_no"))
+    places = recurring.select("at", F.struct("document", "line_no").alias("place"))
+    members = store(intervals.join(places, "at"), "lcp-intervals")
 
     length = F.min(F.when(continues, F.col("lcp"))).alias("length")
     runs = members.groupBy("interval_no").agg(F.min_by("at", "place").alias("earliest"), length).dropna()

@@ -12,13 +12,15 @@ most. Equal pairs are merged before they are sorted and looked up by :class:`Sli
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from txrisk.llm.frames import store, store_counting
-from txrisk.operators.ordered import with_previous
 from txrisk.operators.slicing import Slicing
 
+# ``monotonically_increasing_id`` counts a partition's rows in these lower bits.
+_ROW_BITS = 33
+
 
 def suffix_array(symbols: DataFrame) -> DataFrame:
     """``at``, ``rank`` and ``lcp`` for rows with the whole numbers ``at``, ``end`` and ``symbol``.
@@ -30,32 +32,50 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
     return _common_prefixes(store(ranked, "suffix-array"))
 
 
+def with_last_before(suffixes: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add the last ``value`` other than null that a suffix of lower rank has.
+
+    A rank's upper bits tell the range partition that gave it out. Each of those is one window, which is handed
+    the last value of the ones before it, so only one row per partition is broadcast.
+    """
+    pieces = suffixes.withColumns({"piece": F.shiftright("rank", _ROW_BITS), name: value})
+
+    def last_before(window: WindowSpec) -> Column:
+        return F.last(name, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    closings = pieces.groupBy("piece").agg(F.max_by(name, F.when(F.isnotnull(name), F.col("rank"))).alias(name))
+    openings = closings.select("piece", last_before(Window.orderBy("piece")).alias("opening"))
+    within = pieces.withColumn(name, last_before(Window.partitionBy("piece").orderBy("rank")))
+    handed = within.join(F.broadcast(openings), "piece")
+    return handed.withColumn(name, F.coalesce(name, "opening")).drop("piece", "opening")
+
+
 def _sort_keys(symbols: DataFrame) -> DataFrame:
     suffixes = symbols.select("at", "end", F.array("symbol").alias("key"), F.lit(True).alias("tied"))
     sequence = Window.partitionBy("end").orderBy("at")
     whole_sequence = sequence.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    finished, compared = [], 1
+    passes, compared = [], 1
     while True:
         further = F.coalesce(F.lead("key", compared).over(sequence), F.array())
         suffixes = suffixes.withColumns({"further": further, "needed": F.max("tied").over(whole_sequence)})
         suffixes, tied_count = store_counting(suffixes, "suffixes", F.count_if("tied"))
-        finished.append(suffixes.where("NOT needed").select("at", "end", "key"))
+        passes.append(suffixes)
         if not tied_count:
-            return reduce(DataFrame.unionByName, finished)
+            return reduce(DataFrame.unionByName, passes).where("NOT needed").select("at", "end", "key")
 
         compared *= 2
         tied = suffixes.where("tied")
         pairs = tied.groupBy("key", "further").count().orderBy("key", "further")
         names = store(pairs.withColumn("name", F.monotonically_increasing_id()), "names")
         named = Slicing.plan(tied, ["key", "further"], row_id="at", row_count=tied_count).look_up(tied, names)
-        still_tied = (F.col("count") > 1) & (F.col("end") - F.col("at") >= compared)
+        still_tied = F.expr("count > 1 AND end - at >= shiftleft(1L, size(key))")
         renamed = named.select("at", "end", F.array_append("key", F.col("name")).alias("key"), still_tied.alias("tied"))
         suffixes = renamed.unionByName(suffixes.where("needed AND NOT tied").select(renamed.columns))
 
 
 def _common_prefixes(suffixes: DataFrame) -> DataFrame:
     """Compare neighbours by their keys: skip the longest prefix with equal names, and go on behind it."""
-    neighbours = with_previous(suffixes, [], ["rank"], ["at", "end", "key"])
+    neighbours = with_last_before(suffixes, "previous", F.struct("at", "end", "key"))
     pairs = neighbours.selectExpr(
         "rank",
         "at",
@@ -65,7 +85,7 @@ def _common_prefixes(suffixes: DataFrame) -> DataFrame:
         "key AS at_key",
         "previous.key AS other_key",
     )
-    finished = []
+    passes = []
     while True:
         levels = _equal_names("at_key", "other_key")
         named_alike = F.floor(F.pow(2, levels - 1))
@@ -73,9 +93,9 @@ def _common_prefixes(suffixes: DataFrame) -> DataFrame:
         pairs = pairs.withColumns({"lcp": F.col("lcp") + skipped, "levels": levels})
         pairs = pairs.selectExpr("rank", "at", "other", "room", "lcp", "levels > 1 AND lcp < room AS open")
         pairs, open_count = store_counting(pairs, "common-prefixes", F.count_if("open"))
-        finished.append(pairs.where("NOT open").select("at", "rank", "lcp"))
+        passes.append(pairs)
         if not open_count:
-            return reduce(DataFrame.unionByName, finished)
+            return reduce(DataFrame.unionByName, passes).where("NOT open").select("at", "rank", "lcp")
 
         pairs = pairs.where("open")
         for side in ("at", "other"):

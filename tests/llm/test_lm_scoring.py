@@ -1,3 +1,4 @@
+import functools
 import math
 import random
 from collections import Counter, defaultdict
@@ -42,10 +43,11 @@ def brute_force(rows, order):
 
     training = [text for _, text, learn in rows if learn]
     model, counts = PlainPpm(training, order), Counter(token for text in training for token in tokens(text))
+    probability = functools.cache(model.probability)
     for row in rows:
         known, steps = [counts[token] for token in tokens(row[1])], model.steps(row[1])
         base = math.fsum(math.log10((count + 1) / (counts.total() + len(counts) + 1)) for count in known)
-        score = math.fsum(math.log10(model.probability(*step)) for step in steps)
+        score = math.fsum(math.log10(probability(*step)) for step in steps)
         yield *row, len(known), sum(map(bool, known)), counts.total(), base, score, -score / math.log10(2) / len(steps)
 
 
@@ -67,7 +69,8 @@ def test_scores_equal_those_of_the_plain_model(spark):
 
 
 @pytest.mark.parametrize("order", [2, 6])
-def test_many_blocks_and_shards_give_the_same_scores(spark, as_if_huge, order):
+def test_many_blocks_shards_and_twigs_give_the_same_scores(spark, as_if_huge, monkeypatch, order):
+    monkeypatch.setattr("txrisk.llm.lm_scoring._GRAMS_PER_TWIG", 20)
     assert_same_rows(score_documents(docs_of(spark, corpus(), MARKED), "learn", order), brute_force(corpus(), order))
 
 

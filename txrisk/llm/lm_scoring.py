@@ -1,7 +1,7 @@
 """Score documents by their code length under a byte-level PPM model, and under a word-count baseline.
 
 Both models are pretrained on all the documents that are marked for it. Their counts grow with the corpus and are never
-gathered in one place: the context trie is worked out branch by branch, and each block of documents receives the
+gathered in one place: the context trie is worked out in small parts, and each block of documents receives the
 probabilities of just the grams and words that it contains.
 """
 
@@ -19,6 +19,7 @@ from txrisk.llm.blocks import Blocks, Columns, block_of
 from txrisk.llm.frames import store
 
 _TEXT_BYTES_PER_DISTINCT_KEY = 12
+_GRAMS_PER_TWIG = 2_000
 _SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
 
 
@@ -35,7 +36,7 @@ def score_documents(docs: DataFrame, training: str, order: int = 4) -> DataFrame
     A null text is empty, and a null mark is false. Repeated rows each count in training and get equal scores.
     With nothing to learn from, all bytes are equally likely and ``base_score`` is 0.
 
-    A task holds one branch of the trie, which has at most ``256 ** (order - 1)`` grams whatever the corpus.
+    The trie is dealt out by subtrees, which have at most ``256 ** (order - 2)`` grams whatever the corpus.
     """
     if not ppm.BRANCH_DEPTH <= order <= 6:
         raise ValueError("The order lies between 2 and 6.")
@@ -93,17 +94,32 @@ def score_documents(docs: DataFrame, training: str, order: int = 4) -> DataFrame
 
 
 def _probabilities(gram_counts: DataFrame, order: int) -> DataFrame:
-    """Each distinct gram's log10 probability as its ``value``. The trie's top two levels have a fixed size."""
-    pair = F.shiftright("key", 8 * (order - 1))
-    pair_counts = np.zeros((ppm.ALPHABET, ppm.ALPHABET), np.int64)
-    for number, total in gram_counts.groupBy(pair).agg(F.sum("total")).collect():
-        pair_counts[number % ppm.ALPHABET, number // ppm.ALPHABET] = total
-    top = gram_counts.sparkSession.sparkContext.broadcast(pair_counts)
-
-    def predict(grams: pa.Table) -> pa.Table:
-        log10s = ppm.log10_probabilities(grams["key"].to_numpy(), grams["total"].to_numpy(), order, top.value)
-        return pa.table({"shard": grams["shard"], "key": grams["key"], "value": log10s})
-
-    branch = F.shiftright("key", 8 * (order - ppm.BRANCH_DEPTH)) % ppm.ALPHABET**ppm.BRANCH_DEPTH
-    branches = gram_counts.withColumn("branch", branch).groupBy("branch")
-    return branches.applyInArrow(predict, "shard int, key long, value double")
+    """Each distinct gram's log10 probability as its ``value``.
+
+    There are at most 65,536 branches, and as many counts above them, so both can be broadcast. The subtrees of a
+    large branch, such as that of a common word ending, are dealt to several *twigs*.
+    """
+    spark, size = gram_counts.sparkSession, ppm.ALPHABET
+    branch = F.shiftright("key", 8 * (order - ppm.BRANCH_DEPTH)) % size**ppm.BRANCH_DEPTH
+    grams = gram_counts.withColumns({"branch": branch, "symbol": F.shiftright("key", 8 * order)})
+    stems = grams.groupBy("branch", "symbol").agg(F.sum("total").alias("total"), F.count("*").alias("n"))
+    stems = store(stems, "stems")
+
+    pair_counts = np.zeros((size, size), np.int64)
+    for before, symbol, total in stems.groupBy(F.shiftright("branch", 8), "symbol").sum("total").collect():
+        pair_counts[before, symbol] = total
+    top = spark.sparkContext.broadcast((pair_counts, pair_counts.sum(axis=0)))
+
+    def predict(leaves: pa.Table, stem: pa.Table) -> pa.Table:
+        by_last_byte, at_root = top.value
+        at_branch = np.bincount(stem["symbol"].to_numpy(), stem["total"].to_numpy(), size)
+        above = (at_branch, by_last_byte[stem["branch"][0].as_py() >> 8], at_root)
+        log10s = ppm.log10_probabilities(leaves["key"].to_numpy(), leaves["total"].to_numpy(), order, above)
+        return pa.table({"shard": leaves["shard"], "key": leaves["key"], "value": log10s})
+
+    twigs = F.broadcast(stems.groupBy("branch").agg(F.expr(f"least(ceil(sum(n) / {_GRAMS_PER_TWIG}), {size}) AS n")))
+    third_byte = F.shiftright("key", 8 * max(order - ppm.BRANCH_DEPTH - 1, 0)) % size
+    leaves = grams.join(twigs, "branch").select("branch", (third_byte % F.col("n")).alias("twig"), *gram_counts.columns)
+    copies = stems.drop("n").join(twigs, "branch").withColumn("twig", F.expr("explode(sequence(0, n - 1))"))
+    paired = leaves.groupBy("branch", "twig").cogroup(copies.groupBy("branch", "twig"))
+    return paired.applyInArrow(predict, "shard int, key long, value double")

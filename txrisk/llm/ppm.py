@@ -2,11 +2,11 @@
 
 A *gram* is a byte, its symbol, with the ``order`` bytes before it, read as one little-endian number: the symbol is
 the highest byte and the nearest context byte comes next. The grams are the leaves of the context trie, whose path
-from the root reads a context backwards. All contexts that end in the same two bytes therefore form one *branch*,
-which can be worked out alone, given the counts of the two levels above it.
+from the root reads a context backwards. All contexts that end in the same two bytes therefore form one *branch*.
+Below it, each third byte begins a subtree that can be worked out alone, given the counts of the three nodes above.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -31,15 +31,16 @@ def grams_of(texts: ArrowColumn, order: int) -> tuple[np.ndarray, np.ndarray]:
     return offsets + texts_before, grams.view(np.int64)
 
 
-def log10_probabilities(grams: np.ndarray, counts: np.ndarray, order: int, pair_counts: np.ndarray) -> np.ndarray:
-    """The probability of each gram's symbol in its context, for the distinct grams of one branch.
+def log10_probabilities(grams: np.ndarray, counts: np.ndarray, order: int, above: Sequence[np.ndarray]) -> np.ndarray:
+    """The probability of each gram's symbol in its context, for the distinct grams of whole subtrees of one branch.
 
-    ``counts`` says how often each was seen in training, which may be never. ``pair_counts[a, b]`` is how often byte
-    ``b`` followed ``a``. Prediction starts in the longest context and escapes to shorter ones until the symbol is
-    known. An escape weighs as much as the number of symbols on offer, and rules them out for the shorter contexts.
+    ``counts`` says how often each was seen in training, which may be never. ``above`` has the counts of all symbols
+    at the branch's node, at its parent and at the root. Prediction starts in the longest context and escapes to
+    shorter ones until the symbol is known. An escape weighs as much as the number of symbols on offer, and rules
+    them out for the shorter contexts.
     """
     result, pending = np.zeros(len(grams)), np.ones(len(grams), bool)
-    for offer in _offers(grams, counts, order, pair_counts):
+    for offer in _offers(grams, counts, order, above):
         count, total, variety = np.broadcast_arrays(*offer)
         asked = pending & (total > 0)
         result[asked] += np.log10(np.where(count > 0, count, variety)[asked] / (total + variety)[asked])
@@ -47,7 +48,7 @@ def log10_probabilities(grams: np.ndarray, counts: np.ndarray, order: int, pair_
     return result
 
 
-def _offers(grams: np.ndarray, counts: np.ndarray, order: int, pair_counts: np.ndarray) -> Iterator[tuple]:
+def _offers(grams: np.ndarray, counts: np.ndarray, order: int, above: Sequence[np.ndarray]) -> Iterator[tuple]:
     """Walk from each gram's leaf to the root and one step beyond, where all bytes are equally likely.
 
     Each node yields the count of the gram's symbol, and the total count and number of the symbols on offer:
@@ -56,7 +57,7 @@ def _offers(grams: np.ndarray, counts: np.ndarray, order: int, pair_counts: np.n
     symbols, contexts = np.divmod(grams, ALPHABET**order)
     # The node before, and a mark on one gram for each symbol that it has seen.
     child, marks = np.zeros(len(grams), np.int64), np.zeros(len(grams), bool)
-    for depth in range(order, BRANCH_DEPTH - 1, -1):
+    for depth in range(order, BRANCH_DEPTH, -1):
         node = np.unique(contexts >> 8 * (order - depth), return_inverse=True)[1]
         _, first, edge = np.unique(node * ALPHABET + symbols, return_index=True, return_inverse=True)
         count = _sum_within(edge, counts)
@@ -65,8 +66,10 @@ def _offers(grams: np.ndarray, counts: np.ndarray, order: int, pair_counts: np.n
         yield count, total, _sum_within(node, seen) - _sum_within(child, marks)
         child, marks = node, seen
 
-    excluded = np.bincount(symbols, counts, ALPHABET) > 0
-    for by_symbol in (pair_counts[contexts[0] >> 8 * (order - 1)], pair_counts.sum(axis=0)):
+    stem, *shorter = above
+    count, excluded = stem[symbols], stem > 0
+    yield count, stem.sum() - _sum_within(child, marks * count), excluded.sum() - _sum_within(child, marks)
+    for by_symbol in shorter:
         yield by_symbol[symbols], by_symbol[~excluded].sum(), np.count_nonzero(by_symbol[~excluded])
         excluded = by_symbol > 0
     yield np.ones(len(grams)), np.count_nonzero(~excluded), 0

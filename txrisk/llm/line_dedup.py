@@ -31,7 +31,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
         raise ValueError("A run has at least one line.")
     rows, restore = set_aside(docs, "doc_id", "text")
     rows = rows.withColumn("document", corpus_order(F.xxhash64("text").alias("version")))
-    recurring = store(_recurring_lines(rows), "recurring-lines")
+    recurring = store(_recurring_lines(rows, min_lines), "recurring-lines")
     deletions = _runs_by_document(recurring, _later_copies(recurring, min_lines))
     deletions = store_counting(deletions, "deleted-lines", F.sum(F.size("runs") + 1))
 
@@ -49,23 +49,26 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     return restore(result, "n_lines", "n_removed", "removed_runs")
 
 
-def _recurring_lines(rows: DataFrame) -> DataFrame:
-    """The lines that occur more than once, as sequences for :func:`suffix_array`, with their places."""
-    numbered = F.transform(F.split("text", "\n"), lambda line, no: F.struct(no.alias("no"), line.alias("content")))
-    filled = F.posexplode(F.filter(numbered, lambda line: line.content.rlike(r"\S"))).alias("index", "line")
-    digest = F.unhex(F.substring(F.sha2("line.content", 256), 1, 32)).alias("digest")
-    lines = rows.select("document", filled).select("document", "index", F.col("line.no").alias("line_no"), digest)
-    lines = store(lines, "lines")
+def _recurring_lines(rows: DataFrame, min_lines: int) -> DataFrame:
+    """The stretches of recurring lines that can hold a run, as sequences for :func:`suffix_array`."""
+    filled = rows.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    filled = filled.where(F.col("line").rlike(r"\S")).withColumn("index", F.monotonically_increasing_id())
+    digest = F.unhex(F.substring(F.sha2("line", 256), 1, 32)).alias("digest")
+    lines = store(filled.select("document", "index", "line_no", digest), "lines")
 
     ids = lines.groupBy("digest").count().where("count > 1")
     ids = store_counting(ids.select("digest", F.monotonically_increasing_id().alias("symbol")), "line-ids")
-    recurring = look_up(lines, *ids, ["digest"], F.monotonically_increasing_id()).drop("digest").distinct()
+    # Of rows that are one document, the first has the smallest index for every line.
+    recurring = look_up(lines, *ids, ["digest"], "index").groupBy("document", "line_no", "symbol")
 
     upwards = Window.partitionBy("document").orderBy(F.desc("index"))
     ends_stretch = ~F.lag("index").over(upwards).eqNullSafe(F.col("index") + 1)
     return (
-        recurring.withColumn("last", F.when(ends_stretch, F.col("index")))
+        recurring.agg(F.min("index").alias("index"))
+        .withColumn("last", F.when(ends_stretch, F.col("index")))
         .withColumn("last", F.min("last").over(upwards))
+        .withColumn("length", F.count("*").over(Window.partitionBy("document", "last")))
+        .where(F.col("length") >= min_lines)
         .sortWithinPartitions("document", "index")
         .withColumn("at", F.monotonically_increasing_id())
         .selectExpr("document", "line_no", "symbol", "at", "at + last - index + 1 AS end")

@@ -16,6 +16,7 @@ from txrisk.functions.formats import round_metric
 from txrisk.functions.money import ExcessDigits, rounded_mean, to_cents, to_dollars, to_excess
 from txrisk.functions.times import DAY, HOUR, THIRTY_DAYS, WEEK, epoch_seconds
 from txrisk.operators.ordered import with_position, with_previous
+from txrisk.operators.slicing import Slicing
 from txrisk.operators.trailing import Distinct, Sum, trailing
 
 HORIZONS = {"1h": HOUR, "24h": DAY, "7d": WEEK, "30d": THIRTY_DAYS}
@@ -45,7 +46,11 @@ def _with_second(rows: DataFrame) -> DataFrame:
 
 
 def _measured(
-    rows: DataFrame, measures: Mapping[str, Sum | Distinct], *features: ColumnOrName, per: str = "user_id"
+    rows: DataFrame,
+    measures: Mapping[str, Sum | Distinct],
+    *features: ColumnOrName,
+    per: str = "user_id",
+    slicing: Slicing | None = None,
 ) -> DataFrame:
     """The rows plus ``features``, which are expressions over the trailing ``measures`` of the row's user.
 
@@ -56,14 +61,19 @@ def _measured(
     excess = digits.split(to_excess("amount"))
     weights = {"_cents": to_cents("amount"), "_counted": is_finite("amount").cast("int"), **excess}
     measures = {**measures, **{name + digit: Sum(digit, span) for name, span in spends.items() for digit in excess}}
-    measured = trailing(_with_second(rows).withColumns(weights), [per], "_second", measures, "tx_id")
+    measured = trailing(_with_second(rows).withColumns(weights), [per], "_second", measures, "tx_id", slicing)
     excesses = {f"{name}_excess": digits.join(name) for name in spends}
     return measured.withColumns(excesses).select(*rows.columns, *features)
 
 
-def _with_previous_payment(featured: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    order = ["_second", "tx_id"]
-    return with_previous(_with_second(featured), ["user_id"], order, [column], basis=_with_second(rows))
+def _measured_with_previous(
+    rows: DataFrame, measures: Mapping[str, Sum | Distinct], feature: ColumnOrName, column: str
+) -> DataFrame:
+    """:func:`_measured`, plus ``column`` of the user's payment before in ``previous``. One sample slices both."""
+    keys, order, timed = ["user_id"], ["_second", "tx_id"], _with_second(rows)
+    slicing = Slicing.plan(timed, keys, order, "tx_id")
+    featured = _measured(rows, measures, feature, slicing=slicing.without_tie_breakers())
+    return with_previous(_with_second(featured), keys, order, [column], timed, slicing)
 
 
 def trailing_count(rows: DataFrame, seconds: int = HOUR, name: str = "user_tx_count_1h") -> DataFrame:
@@ -96,10 +106,10 @@ def trailing_horizons(rows: DataFrame, horizons: Mapping[str, int] = HORIZONS) -
 
 def user_velocity(rows: DataFrame, seconds: int = HOUR, name: str = "user_spend_1h") -> DataFrame:
     """Add the user's trailing spend, and ``seconds_since_previous`` in the order of time, then ``tx_id``."""
-    spending = _measured(rows, {"_total": _spend(seconds)}, to_dollars("_total", "_total_excess").alias(name))
+    spend = to_dollars("_total", "_total_excess").alias(name)
+    paced = _measured_with_previous(rows, {"_total": _spend(seconds)}, spend, "_second")
     pause = F.col("_second") - F.col("previous._second")
-    paced = _with_previous_payment(spending, rows, "_second")
-    return paced.select(*spending.columns, pause.alias("seconds_since_previous"))
+    return paced.select(*rows.columns, name, pause.alias("seconds_since_previous"))
 
 
 def merchant_diversity(rows: DataFrame, seconds: int = DAY, name: str = "distinct_merchants_24h") -> DataFrame:
@@ -112,10 +122,10 @@ def geographic_variance(rows: DataFrame, seconds: int = DAY, name: str = "distin
 
     Locations are names without coordinates, so variance is measured by variety and change, not distance.
     """
-    located = _measured(rows, {name: Distinct("location", seconds)}, name)
     before = F.col("previous.location")
-    return _with_previous_payment(located, rows, "location").select(
-        *located.columns,
+    return _measured_with_previous(rows, {name: Distinct("location", seconds)}, name, "location").select(
+        *rows.columns,
+        name,
         before.alias("previous_location"),
         holds(F.col("location") != before).alias("location_changed"),
     )

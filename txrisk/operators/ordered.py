@@ -78,10 +78,14 @@ def with_previous(
     order: Sequence[str],
     columns: Sequence[str],
     basis: DataFrame | None = None,
+    slicing: Slicing | None = None,
 ) -> DataFrame:
-    """Add the struct ``previous`` with ``columns`` of the row before; it is null for a group's first row."""
+    """Add the struct ``previous`` with ``columns`` of the row before; it is null for a group's first row.
+
+    A ``slicing`` by ``keys`` and ``order`` saves the scan that would find one.
+    """
     basis = rows if basis is None else basis
-    slicing = Slicing.plan(basis, keys, order)
+    slicing = slicing or Slicing.plan(basis, keys, order)
     values = F.struct(*columns)
 
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)

@@ -10,7 +10,7 @@ import json
 import math
 from collections.abc import Sequence
 from contextlib import nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 from operator import itemgetter
 
@@ -40,7 +40,7 @@ class Slicing:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    point_type: str
+    cut_types: tuple[str, ...]
     cuts: tuple[tuple, ...]
     estimated_rows: int
     slice_rows: int
@@ -81,8 +81,18 @@ class Slicing:
             members = list(group)
             if len(members) >= 2 * step:
                 cuts.update(members[step::step])
-        point_type = ",".join(f"f{index}:{kind}" for index, (_, kind) in enumerate(pilot.dtypes[:-1]))
-        return cls(tuple(keys), tuple(order), f"struct<{point_type}>", tuple(sorted(cuts)), row_count, slice_rows)
+        cut_types = tuple(kind for _, kind in pilot.dtypes[:-1])
+        return cls(tuple(keys), tuple(order), cut_types, tuple(sorted(cuts)), row_count, slice_rows)
+
+    def without_tie_breakers(self) -> "Slicing":
+        """The cuts by the first ``order`` column alone, so that one sample serves both sort orders."""
+        cuts = tuple(sorted({cut[:2] for cut in self.cuts}))
+        return replace(self, order=self.order[:1], cut_types=self.cut_types[:2], cuts=cuts)
+
+    @property
+    def point_type(self) -> str:
+        fields = ",".join(f"f{index}:{kind}" for index, kind in enumerate(self.cut_types))
+        return f"struct<{fields}>"
 
     @property
     def slice_count(self) -> int:

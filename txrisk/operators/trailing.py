@@ -52,13 +52,16 @@ class _Flow:
     delay: int
 
 
-def trailing(rows: DataFrame, keys: Sequence[str], time: str, measures: Measures, row_id: str) -> DataFrame:
+def trailing(
+    rows: DataFrame, keys: Sequence[str], time: str, measures: Measures, row_id: str, slicing: Slicing | None = None
+) -> DataFrame:
     """Add each measure over the row's trailing frame in its group; 0 if the frame holds no values.
 
     ``time`` is a whole number and never null. Both ends of a frame count, so rows of equal time see each
-    other. The rows are shuffled once, however many measures there are.
+    other. The rows are shuffled once, however many measures there are. A ``slicing`` by ``keys`` and ``time``
+    saves the scan that would find one.
     """
-    slicing = Slicing.plan(rows, keys, [time], row_id)
+    slicing = slicing or Slicing.plan(rows, keys, [time], row_id)
     events = rows.withColumn("_wanted", F.lit(True))
     if slicing.cuts:
         totals = _sliced_totals(events, slicing, measures, row_id)

@@ -43,13 +43,13 @@ class Blocks:
     input_columns: tuple[str, ...]
 
     @classmethod
-    def of(cls, docs: DataFrame, *needed: str, fill: float = 1.0) -> "Blocks":
-        """Store documents. Only the ``needed`` columns, which include ``text``, keep their names in the meantime.
+    def of(cls, docs: DataFrame, *needed: str, content: str = "text", fill: float = 1.0) -> "Blocks":
+        """Store documents. Only the ``needed`` columns, which include their ``content``, keep their names meanwhile.
 
         An operator that needs much memory per byte of text can ``fill`` its blocks to a smaller share.
         """
         rows, restore = set_aside(docs, *needed)
-        size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
+        size = F.coalesce(F.octet_length(content), F.lit(0)).cast("long") + _ROW_BYTES
         numbered = rows.withColumns({"row_no": F.monotonically_increasing_id(), "row_bytes": size})
         block_bytes = math.ceil(fill * BLOCK_BYTES.get(docs.sparkSession))
         stored = _bucketed(numbered.withColumn("block", _block_number(block_bytes)), "block")
@@ -59,13 +59,9 @@ class Blocks:
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
-    def with_column(self, name: str, value: Column) -> "Blocks":
-        """Offer the passes a derived column. It is computed when read, not stored."""
-        return replace(self, rows=self.rows.withColumn(name, value))
-
-    def without_text(self) -> "Blocks":
-        """Leave ``text`` out of what :meth:`annotate` returns, which spares it the way through Python."""
-        return replace(self, input_columns=tuple(name for name in self.input_columns if name != "text"))
+    def without(self, column: str) -> "Blocks":
+        """Leave a column out of what :meth:`annotate` returns, which spares it the way back from Python."""
+        return replace(self, input_columns=tuple(name for name in self.input_columns if name != column))
 
     def apply(
         self, work: Callable[..., Columns], reads: list[str], schema: StructType | str, side: DataFrame | None = None

@@ -1,8 +1,8 @@
 """Byte-level BPE through a table of distinct words.
 
-Spark splits the texts into words. Each block of documents sends its distinct words to the shards of the word table,
-where every distinct word of the corpus is encoded once. The ids return to the block and are laid out by the words'
-positions. Decoding joins the ids with the table of pieces. Neither texts nor token sequences are shuffled.
+Spark splits the texts into words and stores them. Each block of documents sends its distinct words to the shards of the
+word table, where every distinct word of the corpus is encoded once. The ids return to the block and are laid out by the
+words' positions. Decoding joins the ids with the table of pieces. Neither texts nor token sequences are shuffled.
 """
 
 import json
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
+from txrisk.functions.columns import computed_once
 from txrisk.llm import tallies
 from txrisk.llm.arrays import Words, as_binary, as_lists, bytes_of, distinct, hashes_of, in_one_piece
 from txrisk.llm.blocks import Blocks, Columns, block_of, table_builder
@@ -78,7 +79,9 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, packed: bool = False, keep_tex
     # As one value with separators, a text's words take a quarter of the memory that an array of them would.
     words = F.array_append(split_words(or_empty("text"), tokenizer), "")
     separated = F.call_function("array_join", words, F.lit(bytes([_WORD_END])).cast("string")).cast("binary")
-    blocks = Blocks.of(docs, "text").with_column("words", separated)
+    rows, restore = set_aside(docs, "text")
+    split = rows.withColumn("words", computed_once(separated))
+    blocks = Blocks.of(split if keep_text else split.drop("text"), "words", content="words")
     shard_count = tallies.shard_count(blocks.spark, blocks.size / _TEXT_BYTES_PER_DISTINCT_WORD)
     id_type = np.min_scalar_type(max(tokenizer.get_vocab().values()))
     shared = blocks.spark.sparkContext.broadcast(tokenizer)
@@ -97,7 +100,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, packed: bool = False, keep_tex
     questions = blocks.apply(ask, ["words"], tallies.questions_schema("binary"))
     replies = tallies.answer(questions, lambda words, _: _encode_words(words, shared.value, id_type), "binary")
     schema = "token_ids array<int>, token_bytes binary" if packed else "token_ids array<int>"
-    return (blocks if keep_text else blocks.without_text()).annotate(lay_out, ["words"], schema, replies)
+    encoded = blocks.without("words").annotate(lay_out, ["words"], schema, replies)
+    return restore(encoded, *StructType.fromDDL(schema).names)
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:

@@ -120,6 +120,28 @@ def test_a_refresh_equals_a_rebuild_and_can_be_repeated(spark, tmp_path, broadca
     assert_same_rows(table.read().select("tx_id", *TRAILING_FEATURES), rebuilt.select("tx_id", *TRAILING_FEATURES))
 
 
+def test_a_refresh_recomputes_only_the_surroundings_of_each_users_new_rows(spark, tmp_path, monkeypatch):
+    now, month = 100 * DAY + 7, THIRTY_DAYS
+    moments = [now - 2 * month, now - month - 1, now - month, now, now + month, now + month + 1]
+    stored = [payment(tx_id, second) for tx_id, second in enumerate(moments)]
+    # A wrong clock and another user's late row enclose the two oldest rows, which neither of them touches.
+    wrong_clock = payment(11, 0, timestamp="1969-12-31 23:59:59")
+    incoming = [payment(10, now, 40.0), wrong_clock, payment(12, now - 2 * month, user_id="B")]
+    table = jobs.refreshable_features(spark, str(tmp_path))
+    jobs.initialise_features(table_of(spark, "tx_archive", stored), table)
+    recomputed = []
+
+    def recording(rows):
+        recomputed.extend(row.tx_id for row in rows.select("tx_id").collect())
+        return features.trailing_features(rows)
+
+    monkeypatch.setattr(jobs, "trailing_features", recording)
+    jobs.refresh_features(table_of(spark, "tx_archive", incoming), table)
+    assert sorted(recomputed) == [2, 3, 4, 10, 11, 12]
+    written = table.latest().select("tx_id", *TRAILING_FEATURES)
+    assert_same_rows(written, [(3, 2, 20.0), (4, 1, 20.0), (10, 2, 20.0), (11, 1, 10.0), (12, 1, 10.0)])
+
+
 def test_a_backfill_looks_back_and_touches_only_its_days(spark, tmp_path):
     rows = [payment(1, 0, 10.0), payment(2, DAY, 20.0), payment(3, 2 * DAY, 30.0)]
     jobs.build_daily_features(table_of(spark, "tx_archive", rows), str(tmp_path))

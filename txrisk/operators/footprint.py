@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.functions.columns import holds
 from txrisk.functions.times import DAY, epoch_seconds, period_number
 from txrisk.operators.slicing import broadcast_if_small, look_up
 from txrisk.settings import MAX_BROADCAST_ROWS
@@ -75,6 +76,28 @@ class Footprint(Periods):
         spans = self._moments.groupBy("_user", "_day").agg(*self._span("day_first", "day_last"))
         return self._attach(rows.select("*", *self._user_and_day(second)), spans, ["_user", "_day"], "left")
 
+    def around(self, rows: DataFrame, span: int) -> DataFrame:
+        """The rows within ``span`` seconds of a batch row of their user. Those at or after one are ``in_reach``.
+
+        In periods of that length two moments decide for all of a user's rows: the user's last batch row before the
+        period, and the first one from its start on. So a wrong clock brings in only its own surroundings.
+        """
+        keys, moment, second = ["_user", "_period"], F.col("second"), epoch_seconds("tx_timestamp")
+        own, is_before = period_number(moment, span), moment < F.col("_period") * span
+        nearest = (
+            self._moments.withColumn("_period", F.explode(F.sequence(own - 1, own + 1)))
+            .groupBy(*keys)
+            .agg(F.max(F.when(is_before, moment)).alias("_before"), F.min(F.when(~is_before, moment)).alias("_since"))
+        )
+        placed = {"_user": F.xxhash64("user_id"), "_period": period_number(second, span)}
+        near = rows.where(self.is_near(span, span)).withColumns(placed)
+        return (
+            look_up(near, nearest, 3 * self._most_spans, keys, F.monotonically_increasing_id())
+            .withColumn("in_reach", holds((F.col("_before") >= second - span) | (F.col("_since") <= second)))
+            .where(F.col("in_reach") | (F.col("_since") <= second + span))
+            .drop(*keys, "_before", "_since")
+        )
+
     @cached_property
     def _most_spans(self) -> int:
         """The batch's rows bound its pairs of user and day. Those are only counted if that bound is too loose."""

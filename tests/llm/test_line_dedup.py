@@ -2,6 +2,8 @@ import os.path
 import random
 from itertools import groupby
 
+import pytest
+
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, assert_carries_other_columns, docs_of
 from txrisk.llm.line_dedup import remove_repeated_lines
@@ -23,11 +25,12 @@ def test_the_suffix_array_equals_a_plain_sort(spark):
 
 
 def brute_force(rows, size):
+    """Every longer run, with its blank lines, is covered by overlapping ones of ``size + 1`` lines."""
     seen, results = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
         lines, gone = text.split("\n") if text else [], set()
         filled = [no for no, line in enumerate(lines) if line.strip()]
-        for run in (filled[at : at + size] for at in range(len(filled) - size + 1)):
+        for run in (filled[at : at + n] for n in (size, size + 1) for at in range(len(filled) - n + 1)):
             if (content := tuple(lines[no] for no in run)) in seen:
                 gone.update(range(run[0], run[-1] + 1))
             seen.add(content)
@@ -41,21 +44,39 @@ def outcome(result):
     return [(*row[:-1], list(map(tuple, row.removed_runs))) for row in result.collect()]
 
 
-def test_deletions_equal_those_of_listing_every_run(spark):
+@pytest.mark.parametrize("min_lines", [1, 3])
+def test_deletions_equal_those_of_listing_every_run(spark, min_lines):
     rng = random.Random(8)
     lines = ["home", "Home", "home\r", "about", "é", "", " "]
     texts = ["\n".join(rng.choices([*lines, f"own {no}"], k=rng.randrange(12))) for no in range(60)]
     long = "\n".join(f"line {no}" if no % 900 > 2 else lines[no % 900] for no in range(20_000))
     twice = [(70, "p\nq\nr\np\nq\nr")] * 2
     rows = [*enumerate([*texts, *texts[:5], "a\n" * 9, long]), *ODD_ROWS, (None, texts[1]), *twice]
-    result = remove_repeated_lines(docs_of(spark, rows), 3)
-    assert_same_rows(outcome(result), brute_force(rows, 3))
+    result = remove_repeated_lines(docs_of(spark, rows), min_lines)
+    assert_same_rows(outcome(result), brute_force(rows, min_lines))
     assert "Python" not in result._jdf.queryExecution().toString()
 
 
 def test_a_run_in_most_documents_stays_only_in_the_first(spark, as_if_huge):
     rows = [(no, f"menu\n\nsearch\nstory {no % 30}\nend {no}" if no % 4 else "menu") for no in range(120)]
-    assert_same_rows(outcome(remove_repeated_lines(docs_of(spark, rows))), brute_force(rows, 2))
+    assert_same_rows(outcome(remove_repeated_lines(docs_of(spark, rows), 2)), brute_force(rows, 2))
+    assert_same_rows(outcome(remove_repeated_lines(docs_of(spark, rows))), brute_force(rows, 1))
+
+
+def test_a_lone_frequent_line_and_a_long_paragraph_stay_only_once(spark):
+    paragraph = " ".join(f"word{no}" for no in range(60))
+    rows = [(no, f"start {no}\nmenu\nend {no}") for no in range(40)]
+    rows += [(40, f"before\n{paragraph}"), (41, f"{paragraph}\nafter"), (42, paragraph)]
+    expected = [(*rows[0], 3, 0, []), *((no, f"start {no}\nend {no}", 3, 1, [(1, 2)]) for no in range(1, 40))]
+    expected += [(*rows[40], 2, 0, []), (41, "after", 2, 1, [(0, 1)]), (42, "", 1, 1, [(0, 1)])]
+    assert_same_rows(outcome(remove_repeated_lines(docs_of(spark, rows))), expected)
+
+
+def test_a_blank_line_goes_only_if_its_neighbours_were_together_before(spark):
+    rows = [(0, "a\n\nb"), (1, "a"), (2, "a\n\nb\nc"), (3, "b\n\na\nd")]
+    expected = [(0, "a\n\nb", 3, 0, []), (1, "", 1, 1, [(0, 1)]), (2, "c", 4, 3, [(0, 3)])]
+    expected.append((3, "\nd", 4, 2, [(0, 1), (2, 3)]))
+    assert_same_rows(outcome(remove_repeated_lines(docs_of(spark, rows), 1)), expected)
 
 
 def test_empty_tables_and_other_columns(spark):

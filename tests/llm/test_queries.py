@@ -9,7 +9,14 @@ import pytest
 
 import corpus_pipeline
 from tests.compare import assert_same_rows, assert_same_table
-from tests.llm import test_decontamination, test_exact_dedup, test_jaccard_join, test_lm_scoring, test_substring_dedup
+from tests.llm import (
+    test_decontamination,
+    test_exact_dedup,
+    test_jaccard_join,
+    test_line_dedup,
+    test_lm_scoring,
+    test_substring_dedup,
+)
 from tests.llm.corpora import ODD_ROWS, docs_of
 from txrisk.llm import bpe, queries, queries_sql
 from txrisk.llm.tables import TABLES, open_table
@@ -42,6 +49,13 @@ def test_repeated_substrings(spark, sample_dir, texts):
     assert_same_rows(queries.repeated_substrings(spark, sample_dir), expected)
 
 
+def test_deduplicated_lines(spark, sample_dir, texts):
+    expected = []
+    for doc_id, kept, n_lines, n_removed, runs in test_line_dedup.brute_force(texts, 1):
+        expected.append((doc_id, n_lines, n_removed, len(runs), kept))
+    assert_same_rows(queries.deduplicated_lines(spark, sample_dir), expected)
+
+
 def test_language_model_scores(spark, sample_dir, texts):
     scores = queries.language_model_scores(spark, sample_dir).collect()
     held_out = {row.doc_id for row in scores if row.held_out}

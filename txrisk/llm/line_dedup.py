@@ -15,7 +15,7 @@ from txrisk.llm.prefix_doubling import suffix_array, with_last_before
 from txrisk.operators.slicing import look_up
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     """Delete from each ``text`` the runs of at least ``min_lines`` lines that also start earlier in the corpus.
 
     Earlier means in a row with a smaller ``doc_id``, or higher up in the same text. Lines end at line feeds and are
@@ -77,9 +77,20 @@ def _recurring_lines(rows: DataFrame, min_lines: int) -> DataFrame:
 
 def _later_copies(recurring: DataFrame, min_lines: int) -> DataFrame:
     """Where a later copy of a run begins (``at``), and its ``length``."""
-    continues = F.col("lcp") >= min_lines
+    suffixes = suffix_array(recurring)
+    copies = _later_in_intervals(recurring, suffixes, min_lines)
+    if min_lines > 1:
+        return copies
+    # Single lines do not overlap, so it takes the pairs to tell whether the blank lines between two lie inside a run.
+    pairs = _later_in_intervals(recurring, suffixes, 2)
+    return copies.unionByName(pairs).groupBy("at").agg(F.max("length").alias("length"))
+
+
+def _later_in_intervals(recurring: DataFrame, suffixes: DataFrame, shared: int) -> DataFrame:
+    """Of suffixes with the same first ``shared`` lines, all but the earliest, and the ``length`` common to them all."""
+    continues = F.col("lcp") >= shared
     opens = F.when(~continues, F.col("rank"))
-    suffixes = with_last_before(suffix_array(recurring), "opened", opens)
+    suffixes = with_last_before(suffixes, "opened", opens)
     intervals = suffixes.select("at", "lcp", F.coalesce(opens, "opened").alias("interval_no"))
     places = recurring.select("at", F.struct("document", "line_no").alias("place"))
     members = store(intervals.join(places, "at"), "lcp-intervals")

@@ -61,8 +61,8 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of two or more lines that the corpus has had before."""
-    return remove_repeated_lines(_texts(spark, data_dir), min_lines=2).select(
+    """Each document without the lines, alone or in runs, that the corpus has had before."""
+    return remove_repeated_lines(_texts(spark, data_dir), min_lines=1).select(
         "doc_id", "n_lines", "n_removed", F.size("removed_runs").cast("long").alias("n_runs"), "text"
     )
 

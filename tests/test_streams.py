@@ -310,6 +310,25 @@ def test_a_quiet_alert_stream_causes_no_rewrites_and_a_late_alert_is_matched_onc
     assert_same_rows(matcher.table.read(), [(100, 1, 0, 2000), (101, 1, 1, 1000), (102, 1, 2, 0)])
 
 
+def test_an_alert_whose_hour_reaches_discarded_transactions_is_set_aside(spark, feed, out, tmp_path):
+    payments, matcher = Feed(spark, tmp_path / "payments"), AlertMatcher(spark, feed.source, out)
+    transactions = ingestion.read_transactions(spark, payments.source)
+    for day in range(3):
+        payments.send(payment(day, day * DAY))
+        feed.send(payment(100 + day, day * DAY))
+        if day == 1:
+            await_all(matcher.start(transactions))
+    with configured(spark, {MAX_COMMITS.key: 1}):
+        crash_and_restart(lambda: AlertMatcher(spark, feed.source, out).start(transactions), after_writing=out)
+
+    feed.send(payment(200, 0, arrives=HOUR), payment(201, 0, arrives=HOUR + 1), payment(202, DAY, arrives=DAY + 2))
+    await_all(matcher.start(transactions))
+    matcher.finish()
+    on_time = [(100 + day, 1, day, 0) for day in range(3)]
+    assert_same_rows(matcher.table.read(), [*on_time, (201, 0, None, None), (202, 1, 1, 2000)])
+    assert matcher.late.read().select("alert_id", "user_id", "amount").collect() == [(200, "A", 10.0)]
+
+
 def test_heavy_hitters_are_found_with_few_counters(spark, feed, out):
     batches = [
         ["early"] * 90 + ["steady"] * 25 + [f"a{number}" for number in range(85)],

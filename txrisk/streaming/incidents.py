@@ -102,6 +102,9 @@ class AlertMatcher:
     A stream-to-stream join would emit every pair of a re-sent alert and a re-sent transaction. Instead, both streams
     are appended to a table in arrival order, and each batch reads back just the stretch of time that both have newly
     passed. Either stream may lag behind the other by any amount, and while it does, the waiting rows are not touched.
+
+    Settled transactions are discarded from time to time. An alert whose ``span`` reaches back to the newest discarded
+    one could miss a candidate, so it goes to the table ``late`` instead of ``table``.
     """
 
     def __init__(self, spark: SparkSession, alerts: Subscription, path: str, span: int = HOUR):
@@ -109,6 +112,7 @@ class AlertMatcher:
         self.table = CommittedTable(
             spark, path, "alert_id bigint, candidate_count bigint, tx_id bigint, latency_ms bigint"
         )
+        self.late = CommittedTable(spark, f"{path}/_late", ALERT_ROW)
         waiting = (
             "moment bigint, alert_id bigint, tx_id bigint, arrival_ts timestamp, "
             "user_id string, timestamp string, amount double"
@@ -116,32 +120,38 @@ class AlertMatcher:
         self._waiting = CommittedTable(spark, f"{alerts.checkpoint}/waiting", waiting, order=["moment"])
         progress = "alerts bigint, transactions bigint, settled bigint"
         self._progress = CommittedTable(spark, f"{alerts.checkpoint}/progress", progress)
+        self._discarded = CommittedTable(spark, f"{alerts.checkpoint}/discarded", "moment bigint")
 
     def start(self, transactions: DataFrame, disorder: int = ALLOWED_LATENESS) -> StreamingQuery:
         """Append one row per alert. ``disorder`` is how many seconds broker time may run backwards.
 
-        An alert from further back is matched at once, with those of its transactions that are still kept.
+        An alert from further back is matched at once, or goes to ``late`` if a candidate may have been discarded.
         """
         moment, is_alert = F.col("moment"), F.col("alert_id").isNotNull()
-        extremes = [F.min(F.when(is_alert, moment)), *(F.max(F.when(side, moment)) for side in (is_alert, ~is_alert))]
+        maxima = [F.max(F.when(side, moment)) for side in (is_alert, ~is_alert)]
 
         def match(batch: DataFrame, batch_id: int) -> None:
             added = self._waiting.commit(batch, batch_id)
             *reached, was_settled = self._reached(before=batch_id)
-            oldest_alert, *newest = added.agg(*extremes).first()
+            is_late = is_alert & holds(moment <= self._discarded_until(batch_id) + self._span * MICROS)
+            oldest = F.min(F.when(is_alert & ~is_late, moment))
+            late_count, oldest_alert, *newest = added.agg(F.count_if(is_late), oldest, *maxima).first()
+            if late_count:
+                self.late.commit(batch.where(is_late), batch_id)
             reached = [old if new is None else max(old, new) for old, new in zip(reached, newest)]
             settled = max(was_settled, min(reached) - disorder * MICROS)
             since = was_settled if oldest_alert is None else min(was_settled, oldest_alert)
             if since < settled:
-                self._waiting.fold_if_due(batch_id, lambda rows: rows.where(moment >= since - self._span * MICROS))
+                needed_from = since - self._span * MICROS
+                self._waiting.fold_if_due(batch_id, lambda rows: self._discard(rows, needed_from, batch_id))
                 waiting = self._waiting.read(before=batch_id).where(~is_alert | (moment >= was_settled))
-                due = waiting.unionByName(added).where(moment.between(since - self._span * MICROS, settled - 1))
+                due = waiting.unionByName(added.where(~is_late)).where(moment.between(needed_from, settled - 1))
                 self.table.commit(self._matches(due), batch_id)
             self._progress.snapshot(literal_table(self._spark, [(*reached, settled)], self._progress.schema), batch_id)
 
         both = read_alerts(self._spark, self._alerts).unionByName(transactions, allowMissingColumns=True)
         timed = both.withColumn("moment", F.unix_micros("arrival_ts"))
-        return self._alerts.for_each_batch(timed.select(*self._waiting.schema.names), match)
+        return self._alerts.for_each_batch(timed.select("moment", "tx_id", *self.late.schema.names), match)
 
     def finish(self) -> None:
         """Match the alerts that are still waiting. Only for streams that have ended for good."""
@@ -153,6 +163,17 @@ class AlertMatcher:
         """The newest moment of each stream, and the one before which all alerts have been matched."""
         return self._progress.latest(before).first() or (LONG_AGO,) * 3
 
+    def _discarded_until(self, before: int) -> int:
+        """The moment of the newest transaction that an earlier batch has discarded."""
+        return (self._discarded.latest(before).first() or (LONG_AGO,))[0]
+
+    def _discard(self, rows: DataFrame, needed_from: int, batch_id: int) -> DataFrame:
+        """The rows still needed. What goes is noted first, because a batch that runs again does not fold again."""
+        gone = rows.where(F.isnull("alert_id") & (F.col("moment") < needed_from))
+        until = F.greatest(F.max("moment"), F.lit(self._discarded_until(batch_id)))
+        self._discarded.snapshot(gone.agg(until.alias("moment")), batch_id)
+        return rows.where(F.col("moment") >= needed_from)
+
     def _matches(self, rows: DataFrame) -> DataFrame:
         alerts, transactions = rows.where("alert_id IS NOT NULL"), rows.where("alert_id IS NULL")
         return match_alerts(alerts, narrowed_to(transactions, alerts, MATCH_FIELDS), self._span)

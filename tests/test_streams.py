@@ -192,6 +192,24 @@ def test_a_small_batch_costs_little_of_a_long_history(spark, tmp_path, monkeypat
     assert swept[0] <= 32
 
 
+def test_one_users_late_row_does_not_bring_in_the_distant_past_of_others(spark, tmp_path, monkeypatch):
+    histories = UserHistories(spark, str(tmp_path))
+    past = [payment(day, day * DAY, 999.0) for day in range(30)]
+    past += [payment(30, 30 * DAY - 1, 999.0), payment(31, 30 * DAY, 30.0), payment(32, 0, 50.0, user_id="late")]
+    histories.start_from(table_of(spark, "tx_archive", past))
+    arriving = [payment(40, 60 * DAY, 10.0), payment(41, 29 * DAY, 10.0, arrives=60 * DAY, user_id="late")]
+    expanded, expand = [], arrival_features._sum_changes
+
+    def counting(payments, flows):
+        expanded.append(payments.where("tx_id = 0").count())
+        return expand(payments, flows)
+
+    monkeypatch.setattr(arrival_features, "_sum_changes", counting)
+    with histories.features(valid_transactions(table_of(spark, "tx_archive", arriving)), 0) as featured:
+        assert_same_rows(featured.select("tx_id", *TRAILING_FEATURES), [(40, 1, 20.0), (41, 1, 30.0)])
+    assert sum(expanded) == 2
+
+
 def test_neither_a_wrong_clock_nor_a_lagging_partition_loses_a_row(spark, feed, out, tmp_path):
     def start():
         return features.sliding_activity(spark, feed.source, out, f"{tmp_path}/side", size=60, slide=60)

@@ -165,6 +165,15 @@ def test_absurd_amounts_are_exact_on_the_stream_too(spark, feed, out):
     assert [row.user_avg_amount_30d for row in stored] == [mean for _, mean in ABSURD_AMOUNTS]
 
 
+@pytest.mark.parametrize("amount", [6e13, -6e13])
+def test_a_history_of_more_cents_than_64_bits_hold_stays_exact(spark, tmp_path, amount):
+    histories = UserHistories(spark, str(tmp_path))
+    histories.start_from(table_of(spark, "tx_archive", [payment(number, 0, amount) for number in range(1999)]))
+    batch = valid_transactions(table_of(spark, "tx_archive", [payment(2000, 1, 0.0)]))
+    with histories.features(batch, 0) as featured:
+        assert featured.select(*TRAILING_FEATURES).collect() == [(2000, amount / 2000 * 1999)]
+
+
 def rows_scanned(rows) -> int:
     """How many rows the Parquet reader delivers for a plan without a shuffle."""
     rows.collect()

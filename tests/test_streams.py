@@ -174,6 +174,22 @@ def test_a_history_of_more_cents_than_64_bits_hold_stays_exact(spark, tmp_path,
         assert featured.select(*TRAILING_FEATURES).collect() == [(2000, amount / 2000 * 1999)]
 
 
+def test_history_files_get_their_order_from_a_single_sort_key(spark, tmp_path, monkeypatch):
+    archive = table_of(spark, "tx_archive", [payment(day, day * DAY + 5) for day in (3, -30_000, 1, 30_000)])
+    sorts, sort = [], type(archive).sortWithinPartitions
+
+    def recording(rows, *keys):
+        sorts.append([kind for _, kind in rows.select(*keys).dtypes])
+        return sort(rows, *keys)
+
+    monkeypatch.setattr(type(archive), "sortWithinPartitions", recording)
+    histories = UserHistories(spark, str(tmp_path))
+    histories.start_from(archive)
+    stored = histories.table.read().selectExpr("whole_day", "unix_seconds(tx_timestamp)").collect()
+    assert sorts == [["bigint"]]
+    assert len(stored) == 8 and stored == sorted(stored)
+
+
 def rows_scanned(rows) -> int:
     """How many rows the Parquet reader delivers for a plan without a shuffle."""
     rows.collect()

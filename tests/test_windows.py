@@ -16,7 +16,7 @@ from txrisk.operators.ordered import running, with_previous
 from txrisk.operators.slicing import SLICE, Slicing
 from txrisk.operators.trailing import Distinct, Sum, trailing
 from txrisk.session import configured
-from txrisk.settings import MIN_SLICE_ROWS
+from txrisk.settings import MIN_SLICE_ROWS, WINDOW_TASK_ROWS
 from txrisk.sources.tables import literal_table
 
 SCHEMA = "id bigint, key string, time bigint, weight bigint, tag string"
@@ -93,6 +93,15 @@ def test_no_task_gets_most_of_a_single_key(spark, time):
     assert max(size for _, size in tasks) < 60_000 / 4
 
 
+@pytest.mark.parametrize("size", [20_000, 60_000])
+def test_more_rows_make_more_tasks_rather_than_larger_ones(spark, size):
+    rows = spark.range(size).selectExpr("id", "if(id % 10 = 0, -1, id div 40) AS key", "id AS time", "'a' AS tag")
+    with configured(spark, {MIN_SLICE_ROWS.key: 100, WINDOW_TASK_ROWS.key: 1000}):
+        counted = trailing(rows, ["key"], "time", {"tags": Distinct("tag", 60)}, "id")
+        sizes = [tags for _, tags in counted.groupBy(F.spark_partition_id()).sum("tags").collect()]
+    assert sum(sizes) == size and max(sizes) < 3000
+
+
 @settings(max_examples=50, deadline=None, database=None, derandomize=True)
 @given(st.integers(0, 70).flatmap(lambda size: st.permutations(range(size))))
 def test_dominated_sums(ranks):

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from txrisk.operators import trailing as frames
 from txrisk.operators.arrival_sums import dominated_sums
 from txrisk.operators.components import connected_components
 from txrisk.operators.ordered import running, with_previous
@@ -102,6 +103,40 @@ def test_more_rows_make_more_tasks_rather_than_larger_ones(spark, size):
     assert sum(sizes) == size and max(sizes) < 3000
 
 
+@pytest.mark.parametrize("time", ["id", "id + id div 30000 * 1000000"], ids=["steady", "with_a_pause"])
+def test_rows_that_leave_a_long_frame_do_not_pile_up_in_one_task(spark, monkeypatch, time):
+    deal, dealt = frames._dealt, []
+    monkeypatch.setattr(frames, "_dealt", lambda *args: dealt.append(deal(*args)) or dealt[-1])
+    rows = spark.range(60_000).selectExpr("id", "if(id % 5 = 0, -1, id div 40) AS key", f"{time} AS time", "1 AS one")
+    with configured(spark, {MIN_SLICE_ROWS.key: 100, WINDOW_TASK_ROWS.key: 1000}):
+        trailing(rows, ["key"], "time", {"total": Sum("one", 100_000)}, "id")
+    sizes = [size for _, size in dealt[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) > 60_000 and max(sizes) < 2500
+
+
+def test_slices_in_tasks_of_their_own_keep_their_measures_and_one_shuffle(spark, events, capsys):
+    rows = literal_table(spark, events, SCHEMA)
+    measures = {f"sum_{span}": Sum("weight", span) for span in (0, 10, 70)} | {"tags": Distinct("tag", 10)}
+    whole = trailing(rows, ["key"], "time", measures, "id").collect()
+    with configured(spark, {MIN_SLICE_ROWS.key: 4, WINDOW_TASK_ROWS.key: 16}):
+        cut = trailing(rows, ["key"], "time", measures, "id")
+    cut.explain()
+    below_the_windows = capsys.readouterr().out.split("Exchange ")[1]
+    assert below_the_windows.startswith("shufflepartitionidpassthrough")
+    assert_same_rows(cut, map(tuple, whole))
+
+
+def test_a_large_file_is_scanned_by_tasks_of_bounded_size(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    spark.range(0, 200_000, 1, 1).select(F.xxhash64("id")).write.option("parquet.block.size", 8192).parquet(path)
+    table = spark.read.parquet(path)
+    with configured(spark, {WINDOW_TASK_ROWS.key: 1000, "spark.sql.files.openCostInBytes": 1}):
+        with frames.bounded_scans(table):
+            sizes = [size for _, size in table.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 200_000 and max(sizes) < 8000
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
 @settings(max_examples=50, deadline=None, database=None, derandomize=True)
 @given(st.integers(0, 70).flatmap(lambda size: st.permutations(range(size))))
 def test_dominated_sums(ranks):
